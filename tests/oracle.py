@@ -1,0 +1,45 @@
+"""Compare a Spark job's result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ["searches", "result_pages", "listing_cards", "listing_batches", "listing_history", "orders", "pages"]
+
+
+def duckdb_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def assert_same_rows(df, folder: str, sql: str):
+    cols, expected = duckdb_rows(folder, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = Counter(tuple(_norm(v) for v in row) for row in df.collect())
+    want = Counter(tuple(_norm(v) for v in row) for row in expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
