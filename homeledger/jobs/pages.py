@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.functions.html import Match
 from homeledger.operators import crawl as ops
 from homeledger.operators import extraction as X
-from homeledger.sources.tables import read_result_pages, read_table, table_path
+from homeledger.sources import tables
+from homeledger.sources.tables import read_table, table_path
 
 # Site root of the result-page URLs the URL job builds, and how many pages it plans per search.
 SEARCH_BASE_URL = "https://homes.example.test/search/homes"
@@ -15,10 +16,10 @@ SEARCH_MAX_PAGES = 5
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_result_pages(spark, table_path(folder, "result_pages"))
+    return tables.read_result_pages(spark, table_path(folder, "result_pages"))
 
 
-def read_result_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+def read_result_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored result page under the declared schema, as the source of ingestion."""
     return _pages(spark, folder)
 

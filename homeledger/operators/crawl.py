@@ -100,10 +100,27 @@ def crawl(pages: DataFrame, selectors: X.ListingPageSelectors = X.DEFAULT_SELECT
     persisted (memory, spilling to disk) to parse every page only once.
     """
     latest = latest_page_fetches(pages)
-    parsed = X.parse_result_pages(latest, selectors, with_cards=with_cards).persist(StorageLevel.MEMORY_AND_DISK)
+    return crawl_parsed(X.parse_result_pages(latest, selectors, with_cards=with_cards))
+
+
+def crawl_parsed(parsed: DataFrame) -> Crawl:
+    """Bound each search's crawl over parsed pages holding one fetch per page."""
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     return Crawl(parsed, crawl_bounds(parsed.select("search_id", "page_no", "has_next")))
 
 
+def latest_parsed(parsed: DataFrame) -> DataFrame:
+    """Apply the latest-fetch rule to parsed pages that still carry their ``html``.
+
+    Used when pages were parsed as they arrived: the winner's parsed fields
+    travel with it, and the HTML is dropped afterwards.
+    """
+    rest = [c for c in parsed.columns if c not in ("search_id", "page_no", "fetched_at", "html", "url")]
+    best = F.max(F.struct("fetched_at", "html", "url", *rest)).alias("best")
+    out = parsed.groupBy("search_id", "page_no").agg(best)
+    return out.select("search_id", "page_no", "best.url", "best.fetched_at", *[F.col("best")[c].alias(c) for c in rest])
+
+
 def crawl_prefix(c: Crawl) -> DataFrame:
     """Kept pages with their next-link flag and no_pagination error."""
     return X.next_page_flags(c.kept)

@@ -145,7 +145,7 @@ def parse_result_pages(
     ``with_cards=False`` when only page-level flags are needed.
     """
     keep = tuple(keep)
-    source = pages.select(*keep, "html")
+    source = pages.select(*keep, *([] if "html" in keep else ["html"]))
     key_fields = [source.schema[c] for c in keep]
     out_schema = T.StructType(key_fields + PAGE_FIELDS)
 

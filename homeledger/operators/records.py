@@ -100,14 +100,18 @@ def split_rejects(cards: DataFrame) -> DataFrame:
     )
 
 
-def clean_cards(cards: DataFrame) -> DataFrame:
-    """Every cleaned field of a raw card, plus its first error code (null when valid)."""
+def clean_cards(cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every cleaned field of a raw card, plus its first error code (null when valid).
+
+    ``extra`` names input columns carried through unchanged after the positions.
+    """
     listed, date_error = C.date_from_text("date_text")
     price, price_error = C.price_from_text("price_text")
     beds, baths, living, room_error = C.room_counts_from_labels("room_texts")
     error = F.coalesce(F.when(F.col("id").isNull(), F.lit("missing_id")), date_error, price_error, room_error)
     return cards.select(
         *POSITION_COLUMNS,
+        *extra,
         "id",
         F.coalesce("listing_title", F.lit("")).alias("listing_title"),
         F.coalesce("description", F.lit("")).alias("description"),
