@@ -29,26 +29,31 @@ NON_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "classes")
+    __slots__ = ("tag", "attrs", "children", "kids", "classes")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
+        self.kids: list[Element] = []
         cls = attrs.get("class")
         self.classes = cls.split() if cls is not None else None
 
+    def append(self, el: "Element") -> None:
+        self.children.append(el)
+        self.kids.append(el)
+
     def get(self, name: str) -> str | None:
         return self.attrs.get(name)
 
     def iter_descendants(self):
         """Descendant elements in document order (the element itself excluded)."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Element)]))
+        stack = self.kids[::-1]
         while stack:
             node = stack.pop()
             yield node
-            kids = [c for c in node.children if isinstance(c, Element)]
-            stack.extend(reversed(kids))
+            if node.kids:
+                stack.extend(node.kids[::-1])
 
     def text(self) -> str:
         """Text of all descendants joined with no separator, script and style left out."""
@@ -71,7 +76,7 @@ class _TreeBuilder(HTMLParser):
         self.open_counts: dict[str, int] = {}
 
     def _push(self, el: Element):
-        self.stack[-1].children.append(el)
+        self.stack[-1].append(el)
         self.stack.append(el)
         self.open_counts[el.tag] = self.open_counts.get(el.tag, 0) + 1
 
@@ -90,7 +95,7 @@ class _TreeBuilder(HTMLParser):
             d[k] = "" if v is None else v
         el = Element(tag, d)
         if tag in VOID_ELEMENTS:
-            self.stack[-1].children.append(el)
+            self.stack[-1].append(el)
         else:
             self._push(el)
 
@@ -98,7 +103,7 @@ class _TreeBuilder(HTMLParser):
         d: dict[str, str] = {}
         for k, v in attrs:
             d[k] = "" if v is None else v
-        self.stack[-1].children.append(Element(tag, d))
+        self.stack[-1].append(Element(tag, d))
 
     def handle_endtag(self, tag):
         self._pop_to(tag)
@@ -173,3 +178,24 @@ def find_path(el: Element | None, path: list[Match] | tuple[Match, ...]) -> Elem
         if el is None:
             return None
     return el
+
+
+def scan(el: Element | None, firsts: tuple[Match, ...], alls: tuple[Match, ...] = ()):
+    """One walk of ``el``'s descendants: the first match of each of ``firsts`` and all matches of each of ``alls``."""
+    first: list[Element | None] = [None] * len(firsts)
+    every: list[list[Element]] = [[] for _ in alls]
+    if el is None:
+        return first, every
+    missing = len(firsts)
+    for node in el.iter_descendants():
+        tag = node.tag
+        for i, m in enumerate(firsts):
+            if first[i] is None and m.tag == tag and m(node):
+                first[i] = node
+                missing -= 1
+        for i, m in enumerate(alls):
+            if m.tag == tag and m(node):
+                every[i].append(node)
+        if not missing and not alls:
+            break
+    return first, every

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.functions.html import Match, find, find_all, find_path, parse
+from homeledger.functions.html import Match, find_all, find_path, parse, scan
 
 
 @dataclass(frozen=True)
@@ -96,28 +96,24 @@ _PAGE_ARROW = {
 def read_listing_page(html: str | None, sel: ListingPageSelectors, with_text: bool, with_cards: bool) -> dict:
     """Everything the jobs need from one result page, from a single parse."""
     doc = parse(html)
-    section = find(doc, sel.section)
-    pager = find(doc, sel.pager)
+    (section, pager), _ = scan(doc, (sel.section, sel.pager))
     link = find_path(pager, (sel.next_box, sel.next_link))
     cards = None
     if with_cards and section is not None:
         cards = []
+        singles = (sel.title, sel.description, sel.address, sel.date, sel.price)
         for card in find_all(section, sel.card):
-
-            def text_or(m: Match, default):
-                el = find(card, m)
-                return el.text() if el is not None else default
-
+            (title, description, address, date, price), (terms, rooms) = scan(card, singles, (sel.term, sel.room))
             cards.append(
                 {
                     "id": card.get("id"),
-                    "listing_title": text_or(sel.title, ""),
-                    "description": text_or(sel.description, ""),
-                    "address": text_or(sel.address, ""),
-                    "date_text": text_or(sel.date, None),
-                    "price_text": text_or(sel.price, None),
-                    "term_texts": [t.text() for t in find_all(card, sel.term)],
-                    "room_texts": [r.text() for r in find_all(card, sel.room)],
+                    "listing_title": title.text() if title is not None else "",
+                    "description": description.text() if description is not None else "",
+                    "address": address.text() if address is not None else "",
+                    "date_text": date.text() if date is not None else None,
+                    "price_text": price.text() if price is not None else None,
+                    "term_texts": [t.text() for t in terms],
+                    "room_texts": [r.text() for r in rooms],
                 }
             )
     return {
@@ -131,6 +127,16 @@ def read_listing_page(html: str | None, sel: ListingPageSelectors, with_text: bo
     }
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy Python pass at least one task per core.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    input stored as a few files is redistributed round-robin first.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def parse_result_pages(
     pages: DataFrame,
     selectors: ListingPageSelectors = DEFAULT_SELECTORS,
@@ -145,7 +151,7 @@ def parse_result_pages(
     ``with_cards=False`` when only page-level flags are needed.
     """
     keep = tuple(keep)
-    source = pages.select(*keep, *([] if "html" in keep else ["html"]))
+    source = spread_for_python(pages.select(*keep, *([] if "html" in keep else ["html"])))
     key_fields = [source.schema[c] for c in keep]
     out_schema = T.StructType(key_fields + PAGE_FIELDS)
 
@@ -250,7 +256,7 @@ def _read_field(doc, f: Field):
 def extract_fields(pages: DataFrame, keep: tuple[str, ...], fields: list[Field], html_col: str = "html") -> DataFrame:
     """Apply selector fields to every page; one output column per field, one row per page."""
     keep = tuple(keep)
-    source = pages.select(*keep, html_col)
+    source = spread_for_python(pages.select(*keep, html_col))
     out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(f.name, _FIELD_TYPES[f.kind][0]) for f in fields])
     fields = list(fields)
 
