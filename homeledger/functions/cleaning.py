@@ -29,48 +29,66 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def price_from_text(text) -> tuple[Column, Column]:
-    """Whole pounds from a price text, and an error code.
+def parse_price(text) -> Column:
+    """Whole pounds of a price text, or null when the text is absent or not a whole number.
 
-    Absent text is 0.  Otherwise every '£' and ',' is removed and the rest,
-    white space aside, must be an optional sign and ASCII digits.  Anything
-    else is ``bad_price`` with a null price.
+    Every '£' and ',' is removed; the rest, white space aside, must be an
+    optional sign and ASCII digits.
     """
-    text = _col(text)
-    stripped = F.translate(text, PRICE_STRIP_CHARS, "")
+    stripped = F.translate(_col(text), PRICE_STRIP_CHARS, "")
     number = F.regexp_extract(stripped, f"^{WHITESPACE}*([+-]?[0-9]+){WHITESPACE}*\\z", 1)
-    value = F.when(F.length(number) > 0, number.try_cast("bigint"))
-    price = F.when(text.isNull(), F.lit(0).cast("bigint")).otherwise(value)
-    error = F.when(text.isNotNull() & price.isNull(), F.lit("bad_price"))
+    return F.when(F.length(number) > 0, number.try_cast("bigint"))
+
+
+def price_columns(text, parsed) -> tuple[Column, Column]:
+    """Price (0 when the text is absent) and error code ('bad_price') from a parsed price."""
+    text, parsed = _col(text), _col(parsed)
+    price = F.when(text.isNull(), F.lit(0).cast("bigint")).otherwise(parsed)
+    error = F.when(text.isNotNull() & parsed.isNull(), F.lit("bad_price"))
     return price, error
 
 
-def date_from_text(text) -> tuple[Column, Column]:
-    """``yyyy-MM-dd`` from a card date such as 'Listed on 22nd Feb 2026', and an error code.
+def price_from_text(text) -> tuple[Column, Column]:
+    """Whole pounds from a price text, and an error code.
+
+    Absent text is 0.  Text that is not an optional sign and ASCII digits
+    once '£', ',' and outer white space are gone is ``bad_price`` with a null price.
+    """
+    return price_columns(text, parse_price(text))
+
+
+_DATE_SHAPE = f"^[0-9]{{1,2}}{WHITESPACE}+[A-Za-z]{{3}}{WHITESPACE}+[0-9]{{4}}\\z"
+
+
+def parse_date(text) -> Column:
+    """The date of a card date text such as 'Listed on 22nd Feb 2026', or null.
 
     The text is split at every 'on ' and the second piece is kept; ordinal
     suffixes after digits are dropped; what is left must be day, abbreviated
-    month (any case) and four-digit year separated by white space, and a real
-    date.  Absent text gives ''.
+    English month (any case) and four-digit year separated by white space,
+    with nothing around them, and a real date.
     """
-    text = _col(text)
-    piece = F.get(F.split(text, "on "), 1)
+    piece = F.get(F.split(_col(text), "on "), 1)
     cleaned = F.regexp_replace(piece, f"([0-9]+){ORDINAL_SUFFIX}", "$1")
-    pattern = f"^([0-9]{{1,2}}){WHITESPACE}+([A-Za-z]{{3}}){WHITESPACE}+([0-9]{{4}})\\z"
-    day = F.regexp_extract(cleaned, pattern, 1)
-    month_name = F.lower(F.regexp_extract(cleaned, pattern, 2))
-    year = F.regexp_extract(cleaned, pattern, 3)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_name)
-    iso = F.format_string("%04d-%02d-%02d", year.try_cast("int"), month.cast("int"), day.try_cast("int"))
-    parsed = F.when(
-        (F.length(day) > 0) & (month > 0) & (year.try_cast("int") >= 1),
-        F.try_to_date(iso, "yyyy-MM-dd"),
-    )
-    listed = F.when(text.isNull(), F.lit("")).otherwise(F.when(parsed.isNotNull(), iso))
+    whole = F.regexp_extract(cleaned, _DATE_SHAPE, 0)
+    single_spaced = F.regexp_replace(whole, f"{WHITESPACE}+", " ")
+    # Year 0 does not exist in the calendar the cards use.
+    return F.when(~whole.endswith("0000"), F.try_to_date(single_spaced, "d MMM yyyy"))
+
+
+def date_columns(text, parsed) -> tuple[Column, Column]:
+    """``listed_date`` ('' when the text is absent) and error code ('bad_date') from a parsed date."""
+    text, parsed = _col(text), _col(parsed)
+    listed = F.when(text.isNull(), F.lit("")).otherwise(F.date_format(parsed, "yyyy-MM-dd"))
     error = F.when(text.isNotNull() & parsed.isNull(), F.lit("bad_date"))
     return listed, error
 
 
+def date_from_text(text) -> tuple[Column, Column]:
+    """``yyyy-MM-dd`` from a card date text, '' when absent, and an error code."""
+    return date_columns(text, parse_date(text))
+
+
 # Characters Python's str repr() writes as a \xNN escape (besides \n, \r, \t).
 _HEX_ESCAPED = "[\\x00-\\x08\\x0b\\x0c\\x0e-\\x1f\\x7f-\\xa0\\xad]"
 
@@ -113,37 +131,46 @@ def terms_literal(items) -> Column:
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 
-def room_counts_from_labels(labels) -> tuple[Column, Column, Column, Column]:
-    """Bedrooms, bathrooms, living rooms and an error code from room labels.
+def parse_room_labels(labels) -> Column:
+    """One pass over room labels: struct(bad, bedrooms, bathrooms, livingrooms).
 
-    Each label, lower-cased, must hold exactly one run of ASCII digits or the
-    card is ``bad_room``.  A label is a bedroom count if it contains 'bed',
-    else a bathroom count if it contains 'bath', else a living-room count if
-    it contains 'living'; the last label of a kind wins and a missing kind is 0.
+    Each label, lower-cased, must hold exactly one run of ASCII digits, else
+    ``bad`` is true.  A label is a bedroom count if it contains 'bed', else a
+    bathroom count if it contains 'bath', else a living-room count if it
+    contains 'living'; the last label of a kind wins.  Kinds never seen are null.
     """
-    labels = F.coalesce(_col(labels), F.array().cast("array<string>"))
-    parsed = F.transform(
-        labels,
-        lambda x: F.struct(F.lower(x).alias("t"), F.regexp_extract_all(F.lower(x), F.lit("[0-9]+"), 0).alias("n")),
-    )
-    bad = F.exists(parsed, lambda p: F.coalesce(F.size(p["n"]) != 1, F.lit(True)))
-
-    def kind(index: int) -> Column:
-        word = ROOM_KINDS[index][1]
-        earlier = [ROOM_KINDS[i][1] for i in range(index)]
-
-        def matches(p: Column) -> Column:
-            cond = p["t"].contains(word)
+    lowered = F.transform(F.coalesce(_col(labels), F.array().cast("array<string>")), lambda x: F.lower(x))
+    parsed = F.transform(lowered, lambda t: F.struct(t.alias("t"), F.regexp_extract_all(t, F.lit("[0-9]+"), 0).alias("n")))
+    none = F.lit(None).cast("bigint")
+    start = F.struct(F.lit(False).alias("bad"), *[none.alias(k) for k, _ in ROOM_KINDS])
+
+    def step(acc: Column, p: Column) -> Column:
+        one = F.coalesce(F.size(p["n"]) == 1, F.lit(False))
+        value = F.get(p["n"], 0).try_cast("bigint")
+        fields = [(acc["bad"] | ~one).alias("bad")]
+        earlier: list[str] = []
+        for kind, word in ROOM_KINDS:
+            cond = one & p["t"].contains(word)
             for w in earlier:
                 cond = cond & ~p["t"].contains(w)
-            return cond
+            fields.append(F.when(cond, value).otherwise(acc[kind]).alias(kind))
+            earlier.append(word)
+        return F.struct(*fields)
+
+    return F.aggregate(parsed, start, step)
 
-        last = F.try_element_at(F.filter(parsed, matches), F.lit(-1))
-        value = F.coalesce(F.get(last["n"], 0).try_cast("bigint"), F.lit(0).cast("bigint"))
-        return F.when(~bad, value)
 
-    error = F.when(bad, F.lit("bad_room"))
-    return kind(0), kind(1), kind(2), error
+def room_columns(parsed) -> tuple[Column, Column, Column, Column]:
+    """Bedrooms, bathrooms, living rooms (0 when no label) and error code ('bad_room') from parsed labels."""
+    parsed = _col(parsed)
+    bad = parsed["bad"]
+    counts = [F.when(~bad, F.coalesce(parsed[k], F.lit(0).cast("bigint"))) for k, _ in ROOM_KINDS]
+    return counts[0], counts[1], counts[2], F.when(bad, F.lit("bad_room"))
+
+
+def room_counts_from_labels(labels) -> tuple[Column, Column, Column, Column]:
+    """Bedrooms, bathrooms, living rooms and an error code from room labels."""
+    return room_columns(parse_room_labels(labels))
 
 
 def fingerprint(id_col="id", price_col="price") -> Column:

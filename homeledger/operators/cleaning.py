@@ -15,14 +15,16 @@ from homeledger.schema import POSITION_COLUMNS
 
 def clean_prices(cards: DataFrame, col: str = "price_text") -> DataFrame:
     """Positions, the raw price text, whole-pound ``price`` and ``error`` ('bad_price')."""
-    price, error = C.price_from_text(col)
-    return cards.select(*POSITION_COLUMNS, F.col(col).alias("price_text"), price.alias("price"), error.alias("error"))
+    staged = cards.select(*POSITION_COLUMNS, F.col(col).alias("price_text"), C.parse_price(col).alias("_price"))
+    price, error = C.price_columns("price_text", "_price")
+    return staged.select(*POSITION_COLUMNS, "price_text", price.alias("price"), error.alias("error"))
 
 
 def clean_dates(cards: DataFrame, col: str = "date_text") -> DataFrame:
     """Positions, the raw date text, ``listed_date`` as yyyy-MM-dd and ``error`` ('bad_date')."""
-    listed, error = C.date_from_text(col)
-    return cards.select(*POSITION_COLUMNS, F.col(col).alias("date_text"), listed.alias("listed_date"), error.alias("error"))
+    staged = cards.select(*POSITION_COLUMNS, F.col(col).alias("date_text"), C.parse_date(col).alias("_date"))
+    listed, error = C.date_columns("date_text", "_date")
+    return staged.select(*POSITION_COLUMNS, "date_text", listed.alias("listed_date"), error.alias("error"))
 
 
 def encode_terms(cards: DataFrame, col: str = "term_texts") -> DataFrame:
@@ -32,8 +34,9 @@ def encode_terms(cards: DataFrame, col: str = "term_texts") -> DataFrame:
 
 def room_counts(cards: DataFrame, col: str = "room_texts") -> DataFrame:
     """Positions, bedroom, bathroom and living-room counts, and ``error`` ('bad_room')."""
-    beds, baths, living, error = C.room_counts_from_labels(col)
-    return cards.select(
+    staged = cards.select(*POSITION_COLUMNS, C.parse_room_labels(col).alias("_rooms"))
+    beds, baths, living, error = C.room_columns("_rooms")
+    return staged.select(
         *POSITION_COLUMNS,
         beds.alias("bedrooms"),
         baths.alias("bathrooms"),

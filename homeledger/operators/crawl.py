@@ -92,6 +92,10 @@ class Crawl(NamedTuple):
     def kept(self) -> DataFrame:
         return keep_crawled(self.parsed, self.bounds)
 
+    def release(self) -> None:
+        """Drop the persisted parsed pages once every result built on them has run."""
+        self.parsed.unpersist()
+
 
 def crawl(pages: DataFrame, selectors: X.ListingPageSelectors = X.DEFAULT_SELECTORS, with_cards: bool = True) -> Crawl:
     """Keep the latest fetch of each page, parse it once, and bound each search's crawl.

@@ -84,20 +84,34 @@ def conform_listings(rows: DataFrame, on_error: str = "raise", keep: list[str] |
     return Split(good, split.rejects)
 
 
-def card_errors(cards: DataFrame) -> Column:
-    """First reject reason of a raw card: missing_id, bad_date, bad_price, bad_room."""
-    _, date_error = C.date_from_text("date_text")
-    _, price_error = C.price_from_text("price_text")
-    *_, room_error = C.room_counts_from_labels("room_texts")
+def parse_cards(cards: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns plus each raw field parsed once: ``_date``, ``_price``, ``_rooms``.
+
+    Later projections derive outputs and error codes from these columns, so
+    each regular expression runs once per card.
+    """
+    return cards.select(
+        *keep,
+        "date_text",
+        "price_text",
+        C.parse_date("date_text").alias("_date"),
+        C.parse_price("price_text").alias("_price"),
+        C.parse_room_labels("room_texts").alias("_rooms"),
+    )
+
+
+def parsed_card_error() -> Column:
+    """First reject reason of a parsed card: missing_id, bad_date, bad_price, bad_room."""
+    _, date_error = C.date_columns("date_text", "_date")
+    _, price_error = C.price_columns("price_text", "_price")
+    *_, room_error = C.room_columns("_rooms")
     return F.coalesce(F.when(F.col("id").isNull(), F.lit("missing_id")), date_error, price_error, room_error)
 
 
 def split_rejects(cards: DataFrame) -> DataFrame:
     """Raw cards that break a validity rule, with the first reason that applies."""
-    return (
-        cards.select(*POSITION_COLUMNS, "id", card_errors(cards).alias("error"))
-        .filter(F.col("error").isNotNull())
-    )
+    parsed = parse_cards(cards, (*POSITION_COLUMNS, "id"))
+    return parsed.select(*POSITION_COLUMNS, "id", parsed_card_error().alias("error")).filter(F.col("error").isNotNull())
 
 
 def clean_cards(cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -105,11 +119,13 @@ def clean_cards(cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
     ``extra`` names input columns carried through unchanged after the positions.
     """
-    listed, date_error = C.date_from_text("date_text")
-    price, price_error = C.price_from_text("price_text")
-    beds, baths, living, room_error = C.room_counts_from_labels("room_texts")
-    error = F.coalesce(F.when(F.col("id").isNull(), F.lit("missing_id")), date_error, price_error, room_error)
-    return cards.select(
+    parsed = parse_cards(
+        cards, (*POSITION_COLUMNS, *extra, "id", "listing_title", "description", "address", "term_texts")
+    )
+    listed, _ = C.date_columns("date_text", "_date")
+    price, _ = C.price_columns("price_text", "_price")
+    beds, baths, living, _ = C.room_columns("_rooms")
+    return parsed.select(
         *POSITION_COLUMNS,
         *extra,
         "id",
@@ -122,7 +138,7 @@ def clean_cards(cards: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         baths.alias("bathrooms"),
         living.alias("livingrooms"),
         C.terms_literal("term_texts").alias("terms"),
-        error.alias("error"),
+        parsed_card_error().alias("error"),
     )
 
 
@@ -158,7 +174,7 @@ def filter_search(rows: DataFrame, searches: DataFrame, min_beds: int, location:
 
 def reject_summary(cards: DataFrame) -> DataFrame:
     """Rejected cards per search and reason, with the search's card count and the reject share."""
-    tagged = cards.select("search_id", card_errors(cards).alias("error"))
+    tagged = parse_cards(cards, ("search_id", "id")).select("search_id", parsed_card_error().alias("error"))
     per_search = tagged.groupBy("search_id").agg(F.count(F.lit(1)).alias("cards"))
     per_reason = tagged.filter(F.col("error").isNotNull()).groupBy("search_id", "error").agg(
         F.count(F.lit(1)).alias("rejects")
