@@ -64,9 +64,11 @@ def distinct_price_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
 def price_stats_by_location(rows: DataFrame, searches: DataFrame) -> DataFrame:
     """Price statistics per normalized search location and bedroom count, each listing price once."""
     location = F.lower(F.regexp_replace("location", "^\\s+|\\s+$", ""))
-    located = rows.filter(F.col("price").isNotNull() & F.col("bedrooms").isNotNull()).join(
-        searches.select("search_id", location.alias("location")), "search_id"
-    )
+    # Repeats of a listing price within one search collapse before the join.
+    shown = rows.filter(F.col("price").isNotNull() & F.col("bedrooms").isNotNull()).select(
+        "search_id", "bedrooms", "id", "price"
+    ).distinct()
+    located = shown.join(searches.select("search_id", location.alias("location")), "search_id")
     out = distinct_price_stats(located, ["location", "bedrooms"])
     return out.select("location", "bedrooms", "listings", "min", "max", "mean")
 

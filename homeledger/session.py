@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     root = tempfile.mkdtemp(prefix="homeledger-")
     sc.setCheckpointDir(root)
     return root
