@@ -11,7 +11,9 @@ instructions are dropped.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 # HTML elements that never have content (the HTML standard's void elements,
@@ -29,15 +31,18 @@ NON_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "kids", "classes")
+    __slots__ = ("tag", "attrs", "children", "kids")
 
     def __init__(self, tag: str, attrs: dict[str, str]):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []
         self.kids: list[Element] = []
-        cls = attrs.get("class")
-        self.classes = cls.split() if cls is not None else None
+
+    @property
+    def classes(self) -> list[str] | None:
+        cls = self.attrs.get("class")
+        return cls.split() if cls is not None else None
 
     def append(self, el: "Element") -> None:
         self.children.append(el)
@@ -116,12 +121,133 @@ class _TreeBuilder(HTMLParser):
             kids.append(data)
 
 
+class _Unusual(Exception):
+    """Markup outside the fast tokenizer's grammar."""
+
+
+_START_TAG = re.compile(
+    r"""<([a-zA-Z][a-zA-Z0-9-]*)((?:\s+[a-zA-Z_:@][-a-zA-Z0-9_:.@]*"""
+    r"""(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?)*)\s*(/?)>"""
+)
+_ATTR = re.compile(r"""\s+([a-zA-Z_:@][-a-zA-Z0-9_:.@]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+)))?""")
+_END_TAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
+_COMMENT_CLOSE = re.compile(r"--\s*>")
+_RAW_TEXT_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in ("script", "style")}
+
+
+def _fast_parse(html: str) -> Element:
+    """Tokenize the common subset of HTML with a few regular expressions.
+
+    Produces the same tree as the standard library tokenizer does for that
+    subset, and raises ``_Unusual`` on anything else.  Tree building is
+    inlined here because this loop runs once per tag of every page.
+    """
+    root = Element("[document]", {})
+    stack = [root]
+    top = root
+    find = html.find
+    start_match = _START_TAG.match
+    end_match = _END_TAG.match
+    n = len(html)
+    pos = 0
+
+    def add_text(text):
+        kids = top.children
+        if kids and isinstance(kids[-1], str):
+            kids[-1] = kids[-1] + text
+        else:
+            kids.append(text)
+
+    while pos < n:
+        lt = find("<", pos)
+        if lt < 0:
+            chunk = html[pos:]
+            add_text(unescape(chunk) if "&" in chunk else chunk)
+            break
+        if lt > pos:
+            chunk = html[pos:lt]
+            add_text(unescape(chunk) if "&" in chunk else chunk)
+        if lt + 1 >= n:
+            raise _Unusual
+        nxt = html[lt + 1]
+        if nxt == "/":
+            m = end_match(html, lt)
+            if m is None:
+                raise _Unusual
+            tag = m.group(1).lower()
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].tag == tag:
+                    del stack[k:]
+                    top = stack[-1]
+                    break
+            pos = m.end()
+        elif nxt.isascii() and nxt.isalpha():
+            m = start_match(html, lt)
+            if m is None:
+                raise _Unusual
+            tag, raw_attrs, closed = m.groups()
+            tag = tag.lower()
+            attrs = {}
+            if raw_attrs:
+                for a in _ATTR.finditer(raw_attrs):
+                    name, dq, sq, bare = a.groups()
+                    value = dq if dq is not None else sq if sq is not None else bare if bare is not None else ""
+                    attrs[name.lower()] = unescape(value) if "&" in value else value
+            el = Element(tag, attrs)
+            top.children.append(el)
+            top.kids.append(el)
+            pos = m.end()
+            if not closed and tag not in VOID_ELEMENTS:
+                if tag in _RAW_TEXT_END:
+                    close = _RAW_TEXT_END[tag].search(html, pos)
+                    if close is None or "<!--" in html[pos : close.start()]:
+                        raise _Unusual
+                    if close.start() > pos:
+                        el.children.append(html[pos : close.start()])
+                    pos = close.end()
+                else:
+                    stack.append(el)
+                    top = el
+        elif html.startswith("<!--", lt):
+            body = lt + 4
+            if html.startswith(">", body) or html.startswith("->", body):
+                raise _Unusual
+            close = _COMMENT_CLOSE.search(html, body)
+            if close is None or "--!>" in html[body : close.end()]:
+                raise _Unusual
+            pos = close.end()
+        elif html[lt : lt + 9].lower() == "<!doctype":
+            gt = find(">", lt + 9)
+            if gt < 0:
+                raise _Unusual
+            pos = gt + 1
+        elif nxt in "!?":
+            raise _Unusual
+        else:
+            add_text("<")
+            pos = lt + 1
+    return root
+
+
 def parse(html: str | None) -> Element:
-    """Parse a page into its document element.  A null page is an empty document."""
+    """Parse a page into its document element.  A null page is an empty document.
+
+    Most pages go through a fast tokenizer; a page with markup outside its
+    grammar is parsed again by the standard library's tokenizer.
+    """
+    if not html:
+        return Element("[document]", {})
+    try:
+        return _fast_parse(html)
+    except _Unusual:
+        return parse_with_stdlib(html)
+
+
+def parse_with_stdlib(html: str) -> Element:
+    """Parse with the standard library's tokenizer only."""
     builder = _TreeBuilder()
-    if html:
-        builder.feed(html)
-        builder.close()
+    builder.feed(html)
+    builder.close()
     return builder.root
 
 

@@ -160,3 +160,38 @@ def test_odd_cards_in_stored_pages(spark, sf001):
     assert cards.filter(F.col("price_text").contains("&pound;")).count() == 0
     split = records.ingest_listing_cards(cards, on_error="quarantine")
     assert split.good.count() + split.rejects.count() == cards.count()
+
+
+def _dump(el, out):
+    out.append(("<", el.tag, tuple(sorted(el.attrs.items()))))
+    for c in el.children:
+        if isinstance(c, str):
+            out.append(("t", c))
+        else:
+            _dump(c, out)
+    out.append((">", el.tag))
+    return out
+
+
+def test_fast_tokenizer_builds_the_standard_tree(odd, sf001):
+    import duckdb
+
+    from homeledger.functions import html as H
+
+    pages = []
+    for folder in (odd, sf001):
+        for table in ("result_pages", "pages"):
+            pages += [r[0] for r in duckdb.sql(f"SELECT html FROM '{folder}/{table}.parquet'").fetchall() if r[0]]
+    # Made-up markup outside the fast grammar; parse() must fall back and agree with the standard tokenizer.
+    pages += [
+        "<p>a < b and <3</p><",
+        "<div class=>x</div>",
+        "<?xml version='1.0'?><a>t</a>",
+        "<!--> odd comment --><p>x</p>",
+        "<div a='1'b=\"2\">q</div>",
+        "<script>if (a <!-- b) {}</script><p>z</p>",
+        "<![CDATA[ x ]]><b>y</b>",
+        "<p>unterminated &amp entity",
+    ]
+    for h in pages:
+        assert _dump(H.parse(h), []) == _dump(H.parse_with_stdlib(h), []), h[:80]
