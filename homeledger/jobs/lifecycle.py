@@ -10,6 +10,8 @@ from homeledger.sources.tables import read_table
 
 # How many of the most shown listings the skew report keeps per run date.
 FEATURED_TOP_K = 10
+# Days without a sighting after which a listing that reappears counts as relisted.
+RELIST_GAP_DAYS = 14
 
 
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,3 +220,57 @@ SELECT run_date, count(*) AS rows, count(DISTINCT id) AS listings,
   count(*) FILTER (WHERE CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) > run_date) AS late_rows
 FROM listing_batches GROUP BY run_date
 """
+
+
+def price_cut_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date: listings repriced since their previous date, reductions, increases and the median cut."""
+    return ops.price_cut_report(_batches(spark, folder))
+
+
+PRICE_CUT_REPORT_SQL = f"""
+WITH e AS ({PRICE_CHANGE_EVENTS_SQL})
+SELECT run_date, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
+  count(*) FILTER (WHERE change > 0) AS increases,
+  quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
+  quantile_cont(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
+FROM e GROUP BY run_date
+"""
+
+
+def days_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from first to last sighting of listings no longer shown, per bedroom count."""
+    return ops.days_on_market(_batches(spark, folder))
+
+
+DAYS_ON_MARKET_SQL = """
+WITH v AS (SELECT * FROM listing_batches WHERE bedrooms IS NOT NULL),
+p AS (
+  SELECT id, min(run_date) AS first, max(run_date) AS last FROM v GROUP BY id
+), b AS (
+  SELECT p.id, p.first, p.last, max(v.bedrooms) AS bedrooms
+  FROM p JOIN v ON v.id = p.id AND v.run_date = p.last GROUP BY p.id, p.first, p.last
+)
+SELECT bedrooms, count(*) AS listings, avg(date_diff('day', first, last)) AS mean_days,
+  quantile_cont(date_diff('day', first, last), 0.5) AS median_days
+FROM b WHERE last < (SELECT max(run_date) FROM listing_batches)
+GROUP BY bedrooms
+"""
+
+
+def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that disappeared for two weeks or more and came back, with their prices before and after."""
+    return ops.relisted_listings(_batches(spark, folder), RELIST_GAP_DAYS)
+
+
+RELISTED_LISTINGS_SQL = f"""
+WITH d AS (
+  SELECT id, run_date, min(price) AS price FROM listing_batches WHERE price IS NOT NULL GROUP BY id, run_date
+), s AS (
+  SELECT id, lag(run_date) OVER w AS last_seen_before, run_date AS seen_again,
+    lag(price) OVER w AS price_before, price AS price_after
+  FROM d WINDOW w AS (PARTITION BY id ORDER BY run_date)
+)
+SELECT id, last_seen_before, seen_again, CAST(date_diff('day', last_seen_before, seen_again) AS INTEGER) AS gap_days,
+  price_before, price_after
+FROM s WHERE date_diff('day', last_seen_before, seen_again) >= {RELIST_GAP_DAYS}
+"""

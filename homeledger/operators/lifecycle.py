@@ -251,3 +251,58 @@ def term_counts(history: DataFrame) -> DataFrame:
         "id", F.explode(F.when(F.size(terms) > 0, F.array_distinct(terms)).otherwise(F.array(F.lit("")))).alias("term")
     )
     return with_terms.groupBy("term").agg(F.count_distinct("id").alias("listings"), F.count(F.lit(1)).alias("rows"))
+
+
+def price_cut_report(rows: DataFrame) -> DataFrame:
+    """Per run date: listings repriced since their previous date, how many went down or up, and the median cut.
+
+    Cuts are measured in pounds and as a fraction of the earlier price.
+    """
+    events = price_change_events(rows)
+    cut = F.when(F.col("change") < 0, -F.col("change"))
+    cut_share = F.when((F.col("change") < 0) & (F.col("old_price") > 0), -F.col("change") / F.col("old_price"))
+    return events.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("repriced"),
+        F.count(cut).alias("reductions"),
+        F.count(F.when(F.col("change") > 0, F.lit(1))).alias("increases"),
+        F.percentile(cut, 0.5).alias("median_cut"),
+        F.percentile(cut_share, 0.5).alias("median_cut_share"),
+    )
+
+
+def days_on_market(rows: DataFrame) -> DataFrame:
+    """For listings no longer shown on the latest run date: days from first to last sighting, per bedroom count.
+
+    A listing's bedroom count is the greatest one among its rows of its last date.
+    """
+    latest = rows.agg(F.max("run_date")).scalar()
+    per_id = rows.filter(F.col("bedrooms").isNotNull()).groupBy("id").agg(
+        F.min("run_date").alias("first"),
+        F.max(F.struct("run_date", "bedrooms")).alias("last"),
+    )
+    gone = per_id.filter(F.col("last")["run_date"] < latest).select(
+        F.col("last")["bedrooms"].alias("bedrooms"),
+        F.date_diff(F.col("last")["run_date"], F.col("first")).alias("days"),
+    )
+    return gone.groupBy("bedrooms").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("days").alias("mean_days"),
+        F.percentile(F.col("days"), 0.5).alias("median_days"),
+    )
+
+
+def relisted_listings(rows: DataFrame, min_gap_days: int = 14) -> DataFrame:
+    """Listings that vanished for at least ``min_gap_days`` between two sightings, with prices either side."""
+    daily = daily_prices(rows)
+    w = Window.partitionBy("id").orderBy("run_date")
+    steps = daily.select(
+        "id",
+        F.lag("run_date").over(w).alias("last_seen_before"),
+        F.col("run_date").alias("seen_again"),
+        F.lag("price").over(w).alias("price_before"),
+        F.col("price").alias("price_after"),
+    )
+    gap = F.date_diff(F.col("seen_again"), F.col("last_seen_before"))
+    return steps.filter(gap >= min_gap_days).select(
+        "id", "last_seen_before", "seen_again", gap.cast("int").alias("gap_days"), "price_before", "price_after"
+    )
