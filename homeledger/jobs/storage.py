@@ -12,7 +12,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators import crawl as crawl_ops
 from homeledger.operators import records
 from homeledger.plans import runs
 from homeledger.schema import LISTING_COLUMNS, POSITION_COLUMNS
