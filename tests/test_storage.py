@@ -132,3 +132,23 @@ def test_declared_schema_is_enforced(spark, scratch_dir):
 
     with pytest.raises(SchemaMismatchError):
         read_declared(spark, path, RESULT_PAGES_SCHEMA)
+
+
+def test_jdbc_serving_tables(spark):
+    # An in-process, in-memory database: no server and no port.
+    target = serving.JdbcTable(
+        f"jdbc:derby:memory:serving{uuid.uuid4().hex[:8]};create=true",
+        "LISTINGS_STAGING",
+        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+    )
+    assert serving.probe_jdbc_table(spark, target).first().exists is False
+    serving.ensure_jdbc_table(spark, target)
+    probe = serving.probe_jdbc_table(spark, target).first()
+    assert (probe.exists, probe.is_empty) == (True, True)
+    rows = frame(spark, [rec("a", 1), rec("b", 2), rec("c", 3)])
+    assert serving.load_staging_jdbc(rows, target).count() == 3
+    assert serving.load_staging_jdbc(rows, target).count() == 6
+    with pytest.raises(serving.StagingLoadError):
+        serving.load_staging_jdbc(frame(spark, [rec("d", 1, desc="y" * 256)]), target)
+    probe = serving.probe_jdbc_table(spark, target).first()
+    assert probe.is_empty is False and len(probe.sample_ids) == 5
