@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.schema import TABLE_SCHEMAS
@@ -85,3 +86,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored result pages (search_id, page_no, url, html, fetched_at), schema enforced."""
     return read_declared(spark, path, TABLE_SCHEMAS["result_pages"])
+
+
+def read_page_files(spark: SparkSession, path: str, key_pattern: str) -> DataFrame:
+    """Result pages stored one HTML file per page, as (search_id, page_no, url, html, fetched_at).
+
+    ``key_pattern`` is a regular expression with two groups, matched against
+    each file's path, giving the search id and the page number; the file's
+    modification time is the fetch time and its path the URL.  Files whose
+    path does not match raise an error instead of being dropped silently.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("html"),
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    search_id = F.regexp_extract("url", key_pattern, 1)
+    page_no = F.regexp_extract("url", key_pattern, 2)
+    matched = (F.length(search_id) > 0) & (F.length(page_no) > 0)
+    checked = files.filter(
+        F.when(matched, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("page file name not understood: "), F.col("url"))))
+    )
+    return checked.select(
+        search_id.cast("bigint").alias("search_id"),
+        page_no.cast("bigint").alias("page_no"),
+        "url",
+        "html",
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -195,3 +196,31 @@ def test_fast_tokenizer_builds_the_standard_tree(odd, sf001):
     ]
     for h in pages:
         assert _dump(H.parse(h), []) == _dump(H.parse_with_stdlib(h), []), h[:80]
+
+
+def test_pages_stored_as_files(spark, scratch_dir):
+    from homeledger.sources.tables import read_page_files
+
+    folder = os.path.join(scratch_dir, "pages")
+    os.makedirs(folder)
+    for search, page in [(11, 1), (11, 2), (12, 1)]:
+        with open(os.path.join(folder, f"search-{search}-page-{page}.html"), "w", encoding="utf-8") as f:
+            f.write(EXAMPLE_PAGE.replace("listing_7", f"listing_{search}{page}"))
+    pages = read_page_files(spark, folder, r"search-(\d+)-page-(\d+)\.html$")
+    assert sorted((r.search_id, r.page_no) for r in pages.collect()) == [(11, 1), (11, 2), (12, 1)]
+    ids = sorted(r.id for r in crawl.ingest_pages(crawl.crawl(pages)).good.collect())
+    assert ids == ["listing_111", "listing_112", "listing_121"]
+
+
+def test_listing_selectors_on_foreign_pages(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select(
+        F.col("page_id").alias("search_id"), F.lit(1).cast("bigint").alias("page_no"), "url", "html",
+        F.lit(T0).alias("fetched_at"),
+    )
+    nav_lists = X.ListingPageSelectors(section=Match.of("nav"), card=Match.of("li"))
+    cards = X.explode_cards(X.parse_result_pages(pages, nav_lists)).groupBy("search_id").count()
+    fields = [X.Field("nav_items", (Match.of("nav"),), kind="count", count=Match.of("li"))]
+    counts = X.extract_fields(pages.select(F.col("search_id").alias("page_id"), "html"), ("page_id",), fields)
+    got = {r.search_id: r["count"] for r in cards.collect()}
+    want = {r.page_id: r.nav_items for r in counts.collect() if r.nav_items}
+    assert got == want and len(got) > 0
