@@ -33,3 +33,8 @@ def price_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
         "id", "location", "bedrooms", "bathrooms", "livingrooms", "terms", "price",
         F.round("estimated_price", 0).alias("estimated_price"), "held_out",
     )
+
+
+def price_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the price estimates, next to a constant guess."""
+    return M.held_out_accuracy(price_estimate_model(spark, folder))

@@ -72,3 +72,19 @@ def estimate_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Listings with ``estimated_price`` in pounds."""
     scored = model.transform(features(listings))
     return scored.withColumn("estimated_price", F.exp("prediction"))
+
+
+def held_out_accuracy(scored: DataFrame) -> DataFrame:
+    """One row: held-out listings, mean absolute log error, median absolute percentage error, and the
+    same log error for a constant guess (the held-out median), to show what the model adds."""
+    ev = scored.filter(F.col("held_out") & (F.col("price") > 0)).select(
+        F.log(F.col("price").cast("double")).alias("actual"), F.log("estimated_price").alias("guess"),
+        (F.abs(F.col("estimated_price") - F.col("price")) / F.col("price")).alias("ape"),
+    )
+    median_log = ev.agg(F.percentile("actual", 0.5)).scalar()
+    return ev.agg(
+        F.count(F.lit(1)).alias("held_out_listings"),
+        F.avg(F.abs(F.col("guess") - F.col("actual"))).alias("mean_abs_log_error"),
+        F.percentile("ape", 0.5).alias("median_abs_pct_error"),
+        F.avg(F.abs(F.col("actual") - median_log)).alias("constant_mean_abs_log_error"),
+    )

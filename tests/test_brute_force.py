@@ -163,6 +163,13 @@ def test_price_model_beats_a_constant_on_held_out_listings(spark, sf001):
     assert stats.model < 0.9 * baseline
 
 
+def test_price_model_accuracy_row(spark, sf001):
+    row = models.price_model_accuracy(spark, sf001).first()
+    assert row.held_out_listings > 50
+    assert row.mean_abs_log_error < row.constant_mean_abs_log_error
+    assert 0 < row.median_abs_pct_error < 1
+
+
 def test_lifecycle_on_made_up_rows(spark):
     rows = [
         ("a", "2026-03-02", 100), ("a", "2026-03-02", 90), ("a", "2026-03-03", 90), ("a", "2026-03-05", 80),
