@@ -81,7 +81,8 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
         F.log(F.col("price").cast("double")).alias("actual"), F.log("estimated_price").alias("guess"),
         (F.abs(F.col("estimated_price") - F.col("price")) / F.col("price")).alias("ape"),
     )
-    median_log = ev.agg(F.percentile("actual", 0.5)).scalar()
+    ev = ev.cache()
+    median_log = F.lit(ev.agg(F.percentile("actual", 0.5)).first()[0])
     return ev.agg(
         F.count(F.lit(1)).alias("held_out_listings"),
         F.avg(F.abs(F.col("guess") - F.col("actual"))).alias("mean_abs_log_error"),
