@@ -216,7 +216,7 @@ def snapshot_partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 SNAPSHOT_PARTITION_COUNTS_SQL = """
 SELECT run_date, count(*) AS rows, count(DISTINCT id) AS listings,
-  count(DISTINCT CASE WHEN price IS NOT NULL THEN (id, price) END) AS fingerprints,
+  count(DISTINCT id || CAST(price AS VARCHAR)) AS fingerprints,
   count(*) FILTER (WHERE CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) > run_date) AS late_rows
 FROM listing_batches GROUP BY run_date
 """

@@ -205,12 +205,11 @@ def late_arrivals_report(rows: DataFrame) -> DataFrame:
 
 def snapshot_partition_counts(rows: DataFrame) -> DataFrame:
     """Per run date: rows, distinct listings, distinct fingerprints, and rows that arrived late."""
-    pair = F.when(F.col("price").isNotNull(), F.struct("id", "price"))
     late = utc_date(F.col("ingested_at")) > F.col("run_date")
     return rows.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("listings"),
-        F.count_distinct(pair).alias("fingerprints"),
+        F.count_distinct(C.fingerprint()).alias("fingerprints"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
     )
 
