@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,21 @@ def price_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = read_table(spark, folder, "listing_batches")
     searches = read_table(spark, folder, "searches")
-    current = lifecycle.current_listings(rows).join(M.listing_locations(rows, searches), "id", "left")
+    # Fitting runs several passes (indexing, then the regression), so the inputs are kept once computed.
+    current = lifecycle.current_listings(rows).join(M.listing_locations(rows, searches), "id", "left").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     history = read_table(spark, folder, "listing_history")
     past = history.join(current.select("id"), "id", "left_anti").select(
         "id", "price", "bedrooms", "bathrooms", "livingrooms", "terms", F.lit(None).cast("string").alias("location")
     )
     cols = ["id", "price", "bedrooms", "bathrooms", "livingrooms", "terms", "location"]
-    labelled = current.select(*cols).unionByName(past).withColumn("held_out", M.holdout_flag(F.col("id")))
+    labelled = (
+        current.select(*cols)
+        .unionByName(past)
+        .withColumn("held_out", M.holdout_flag(F.col("id")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     model = M.fit_price_model(labelled.filter(~F.col("held_out")))
     scored = M.estimate_prices(model, current.select(*cols).withColumn("held_out", M.holdout_flag(F.col("id"))))
     return scored.select(

@@ -52,7 +52,7 @@ def _pipeline() -> Pipeline:
                 outputCol="features",
                 handleInvalid="keep",
             ),
-            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0),
+            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, solver="normal"),
         ]
     )
 
