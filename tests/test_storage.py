@@ -40,6 +40,20 @@ def test_merge_semantics(spark, scratch_dir):
         hist.create_history(frame(spark, [rec("z", 1)]), root)
 
 
+def test_merge_keys_and_conditions(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "h")
+    hist.create_history(frame(spark, [rec("listing_1", 23)]), root)
+    # Same fingerprint 'listing_123', different listing: the default key treats it as seen.
+    colliding = frame(spark, [rec("listing_12", 3)])
+    assert hist.merge_history(colliding, root).count() == 0
+    assert hist.merge_history(colliding, root, on=("id", "price")).count() == 1
+    cond = (F.col("batch.id") == F.col("history.id")) & (F.col("batch.price") <= F.col("history.price"))
+    cheaper_or_same = frame(spark, [rec("listing_1", 20), rec("listing_1", 30)])
+    assert sorted(r.price for r in hist.merge_history(cheaper_or_same, root, on=cond).collect()) == [30]
+    plain = hist.unseen_rows(frame(spark, [rec("x", 1), rec("listing_1", 23)]), hist.read_history(spark, root), broadcast_key_limit=None)
+    assert [r.id for r in plain.collect()] == ["x"]
+
+
 def test_dedupe_keeps_old_version(spark, scratch_dir):
     root = os.path.join(scratch_dir, "h")
     hist.create_history(frame(spark, [rec("a", 1), rec("a", 1), rec("A", 1), rec("a ", 1)]), root)
