@@ -135,8 +135,13 @@ def spread_for_python(scan: DataFrame) -> DataFrame:
     many splits and are left alone; a small input stored as a few files is
     redistributed round-robin first.
     """
-    want = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(want) if scan.rdd.getNumPartitions() < want else scan
+    try:
+        want = scan.sparkSession.sparkContext.defaultParallelism
+        have = scan.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return scan
+    return scan.repartition(want) if have < want else scan
 
 
 def parse_result_pages(

@@ -22,7 +22,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors") from exc
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -70,3 +70,15 @@ def test_search_urls(spark):
         (7, 1, "https://h/s/kent/Oak Hill /?beds_min=2&is_retirement_home=false&is_shared_ownership=false&pn=1"),
         (7, 2, "https://h/s/kent/Oak Hill /?beds_min=2&is_retirement_home=false&is_shared_ownership=false&pn=2"),
     ]
+
+
+def test_hot_page_and_long_search(spark):
+    # One page fetched 300 times and one search 400 pages long, next to a small search.
+    rows = [(1, 1, "u?pn=1", page(True) + f"<!-- fetch {i} -->", T0 + dt.timedelta(minutes=i)) for i in range(300)]
+    rows += [(1, p, f"u?pn={p}", page(p < 400), T0) for p in range(2, 401)]
+    rows += [(2, 1, "v?pn=1", page(False), T0)]
+    pages = spark.createDataFrame(rows, "search_id bigint, page_no bigint, url string, html string, fetched_at timestamp")
+    latest = {(r.search_id, r.page_no): (r.fetches, r.html) for r in crawl.latest_page_fetches(pages).collect()}
+    assert latest[(1, 1)] == (300, page(True) + "<!-- fetch 299 -->")
+    kept = crawl.crawl_prefix(crawl.crawl(pages, with_cards=False)).groupBy("search_id").count().collect()
+    assert {r.search_id: r["count"] for r in kept} == {1: 400, 2: 1}
