@@ -6,7 +6,7 @@ end tag closes the most recent open element of that name together with any
 elements left open inside it, and an end tag with no open element of that
 name is ignored.  Script and style contents are raw text and never close
 anything.  Entities are decoded; comments, declarations and processing
-instructions are dropped.
+instructions are dropped; CDATA sections count as text.
 """
 
 from __future__ import annotations
@@ -120,6 +120,11 @@ class _TreeBuilder(HTMLParser):
         else:
             kids.append(data)
 
+    def unknown_decl(self, data):
+        # A CDATA section's content is text; other declarations are dropped.
+        if data.upper().startswith("CDATA["):
+            self.handle_data(data[6:])
+
 
 class _Unusual(Exception):
     """Markup outside the fast tokenizer's grammar."""
