@@ -274,3 +274,30 @@ SELECT id, last_seen_before, seen_again, CAST(date_diff('day', last_seen_before,
   price_before, price_after
 FROM s WHERE date_diff('day', last_seen_before, seen_again) >= {RELIST_GAP_DAYS}
 """
+
+
+def price_cut_report_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The price-cut report per run date and normalized search location."""
+    from homeledger.operators.models import listing_locations
+
+    rows = _batches(spark, folder)
+    return ops.price_cut_report_by_location(rows, listing_locations(rows, read_table(spark, folder, "searches")))
+
+
+PRICE_CUT_REPORT_BY_LOCATION_SQL = f"""
+WITH s AS (
+  SELECT search_id, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location FROM searches
+), c AS (
+  SELECT b.id, s.location, count(*) AS n FROM listing_batches b JOIN s ON b.search_id = s.search_id GROUP BY b.id, s.location
+), l AS (
+  SELECT id, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, length(location) ASC, location DESC) AS rn FROM c
+  ) WHERE rn = 1
+), e AS ({PRICE_CHANGE_EVENTS_SQL})
+SELECT e.run_date, l.location, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
+  count(*) FILTER (WHERE change > 0) AS increases,
+  quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
+  quantile_cont(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
+FROM e JOIN l ON e.id = l.id
+GROUP BY e.run_date, l.location
+"""

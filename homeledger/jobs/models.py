@@ -47,3 +47,8 @@ def price_estimate_model(spark: SparkSession, folder: str) -> DataFrame:
 def price_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the price estimates, next to a constant guess."""
     return M.held_out_accuracy(price_estimate_model(spark, folder))
+
+
+def asking_vs_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and bedroom count, how asking prices sit against the price model's estimates."""
+    return M.asking_vs_estimate(price_estimate_model(spark, folder))

@@ -305,3 +305,17 @@ def relisted_listings(rows: DataFrame, min_gap_days: int = 14) -> DataFrame:
     return steps.filter(gap >= min_gap_days).select(
         "id", "last_seen_before", "seen_again", gap.cast("int").alias("gap_days"), "price_before", "price_after"
     )
+
+
+def price_cut_report_by_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """``price_cut_report`` per run date and location; each listing counts under its own location."""
+    events = price_change_events(rows).join(locations, "id")
+    cut = F.when(F.col("change") < 0, -F.col("change"))
+    cut_share = F.when((F.col("change") < 0) & (F.col("old_price") > 0), -F.col("change") / F.col("old_price"))
+    return events.groupBy("run_date", "location").agg(
+        F.count(F.lit(1)).alias("repriced"),
+        F.count(cut).alias("reductions"),
+        F.count(F.when(F.col("change") > 0, F.lit(1))).alias("increases"),
+        F.percentile(cut, 0.5).alias("median_cut"),
+        F.percentile(cut_share, 0.5).alias("median_cut_share"),
+    )

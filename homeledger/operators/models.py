@@ -89,3 +89,14 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
         F.percentile("ape", 0.5).alias("median_abs_pct_error"),
         F.avg(F.abs(F.col("actual") - median_log)).alias("constant_mean_abs_log_error"),
     )
+
+
+def asking_vs_estimate(scored: DataFrame) -> DataFrame:
+    """Per location and bedroom count: listings, median asking-to-estimate ratio, share priced above the estimate."""
+    priced = scored.filter((F.col("price") > 0) & F.col("estimated_price").isNotNull())
+    ratio = F.col("price") / F.col("estimated_price")
+    return priced.groupBy("location", "bedrooms").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile(ratio, 0.5).alias("median_ratio"),
+        F.avg((ratio > 1).cast("double")).alias("share_above"),
+    )

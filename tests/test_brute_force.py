@@ -170,6 +170,27 @@ def test_price_model_accuracy_row(spark, sf001):
     assert 0 < row.median_abs_pct_error < 1
 
 
+def test_asking_vs_estimate_matches_the_estimates(spark, sf0001):
+    from homeledger.operators.models import asking_vs_estimate
+
+    scored = models.price_estimate_model(spark, sf0001).cache()
+    groups = defaultdict(list)
+    for r in scored.collect():
+        if r.price > 0 and r.estimated_price is not None:
+            groups[(r.location, r.bedrooms)].append(r.price / r.estimated_price)
+    got = {(r.location, r.bedrooms): r for r in asking_vs_estimate(scored).collect()}
+    assert set(got) == set(groups)
+    for key, ratios in groups.items():
+        ratios.sort()
+        n = len(ratios)
+        pos = 0.5 * (n - 1)
+        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+        median = ratios[lo] + (pos - lo) * (ratios[hi] - ratios[lo])
+        row = got[key]
+        assert row.listings == n and abs(row.median_ratio - median) < 1e-9
+        assert abs(row.share_above - sum(x > 1 for x in ratios) / n) < 1e-9
+
+
 def test_lifecycle_on_made_up_rows(spark):
     rows = [
         ("a", "2026-03-02", 100), ("a", "2026-03-02", 90), ("a", "2026-03-03", 90), ("a", "2026-03-05", 80),
