@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from homeledger.operators import extraction as X
 from homeledger.operators import records
 from homeledger.functions import cleaning as C
+from homeledger.session import utc_date
 
-# Query string of a result-page URL after the location path.
-SEARCH_QUERY = "?beds_min={beds}&is_retirement_home=false&is_shared_ownership=false&pn={page}"
+# Fixed search flags of a result-page URL, between the bedroom minimum and the page number.
+SEARCH_FLAGS = "&is_retirement_home=false&is_shared_ownership=false"
 
 
 def search_urls(searches: DataFrame, base_url: str, max_pages: int) -> DataFrame:
@@ -37,7 +38,7 @@ def search_urls(searches: DataFrame, base_url: str, max_pages: int) -> DataFrame
         F.col("location"),
         F.lit("/?beds_min="),
         F.col("min_beds").cast("string"),
-        F.lit("&is_retirement_home=false&is_shared_ownership=false&pn="),
+        F.lit(SEARCH_FLAGS + "&pn="),
         F.col("page_no").cast("string"),
     )
     return pages.select("search_id", F.col("page_no").cast("bigint").alias("page_no"), url.alias("url"))
@@ -199,7 +200,5 @@ def page_error_report(pages: DataFrame, c: Crawl) -> DataFrame:
 
 def pages_fetched_on(pages: DataFrame, day) -> DataFrame:
     """Stored pages whose fetch time falls on a UTC calendar date."""
-    from homeledger.session import utc_date
-
     day = day if isinstance(day, Column) else F.lit(day).cast("date")
     return pages.filter(utc_date(F.col("fetched_at")) == day)

@@ -23,14 +23,12 @@ class Split(NamedTuple):
     rejects: DataFrame
 
 
-class RejectedRowsError(RuntimeError):
-    """Raised inside a job when a row breaks a validity rule and quarantine is off."""
-
-
 def fail_on(error: Column, what: str) -> Column:
     """A filter condition that is true for good rows and raises for the first bad one.
 
-    Used as a filter, not a projection, so that Catalyst cannot prune it.
+    The job then fails with Spark's runtime error carrying ``"<what> rejected:
+    <code>"``.  It is used as a filter, not a projection, so that Catalyst
+    cannot prune it.
     """
     message = F.concat(F.lit(f"{what} rejected: "), error)
     return F.when(error.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
