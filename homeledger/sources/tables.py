@@ -21,11 +21,13 @@ class TableNotFoundError(LookupError):
 def _is_missing_path(exc: AnalysisException) -> bool:
     cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     name = cond() if cond else None
-    return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(exc))
+    # A folder holding no committed data files (only a stopped write's hidden
+    # leftovers) has no schema to infer: there is no table there yet.
+    return name in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or (name is None and "Path does not exist" in str(exc))
 
 
 def load_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """``spark.read.parquet`` that turns a missing path into ``TableNotFoundError``.
+    """``spark.read.parquet`` that turns a missing path, or one with no data files, into ``TableNotFoundError``.
 
     Every other failure is raised unchanged.
     """

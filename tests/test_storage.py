@@ -54,6 +54,15 @@ def test_merge_keys_and_conditions(spark, scratch_dir):
     assert [r.id for r in plain.collect()] == ["x"]
 
 
+def test_create_over_a_stopped_creation(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "h")
+    # What a creation stopped before its commit leaves behind: only hidden work folders.
+    os.makedirs(os.path.join(root, "version=1", "batch=base", "_temporary", "0"))
+    with pytest.raises(TableNotFoundError):
+        hist.read_history(spark, root)
+    assert hist.create_history(frame(spark, [rec("a", 1)]), root).count() == 1
+
+
 def test_dedupe_keeps_old_version(spark, scratch_dir):
     root = os.path.join(scratch_dir, "h")
     hist.create_history(frame(spark, [rec("a", 1), rec("a", 1), rec("A", 1), rec("a ", 1)]), root)
