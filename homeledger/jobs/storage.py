@@ -109,8 +109,14 @@ WHERE run_date = (SELECT max(run_date) FROM listing_batches) AND {_VALID}
 
 
 def merge_cards_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean all raw cards and add their unseen listing prices to a copy of the history; return the inserted rows."""
-    split = records.ingest_listing_cards(read_table(spark, folder, "listing_cards"), on_error="quarantine")
+    """Clean all raw cards and add their unseen listing prices to a copy of the history; return the inserted rows.
+
+    The cleaned cards are written once and both the rejects and the merge
+    read that table, so cleaning runs a single time.
+    """
+    cleaned_path = fresh_path(spark, "cleaned-cards")
+    records.clean_cards(read_table(spark, folder, "listing_cards")).write.parquet(cleaned_path)
+    split = records.split_cleaned_cards(spark.read.parquet(cleaned_path), on_error="quarantine")
     split.rejects.write.parquet(fresh_path(spark, "card-rejects"))
     root = _seed_history(spark, folder)
     return hist.merge_history(split.good.select(*LISTING_COLUMNS), root, label="cards")

@@ -149,7 +149,11 @@ def ingest_listing_cards(cards: DataFrame, on_error: str = "raise") -> Split:
     ``good`` has positions and the eleven record columns.  ``rejects`` has
     positions, id and the first error code.
     """
-    cleaned = clean_cards(cards)
+    return split_cleaned_cards(clean_cards(cards), on_error)
+
+
+def split_cleaned_cards(cleaned: DataFrame, on_error: str = "raise") -> Split:
+    """Split the output of ``clean_cards`` (for instance a table it was written to) into records and rejects."""
     split = split_on_error(cleaned, F.col("error"), on_error, "card")
     good = split.good.withColumn("finger_print", C.fingerprint()).select(*INGESTED_COLUMNS)
     rejects = split.rejects.select(*POSITION_COLUMNS, "id", "error")
