@@ -43,6 +43,9 @@ class RunReport:
 
 @dataclass
 class DailyRun:
+    """What a daily run wrote, each read back from storage: history inserts, the day's snapshot,
+    its quarantined pages and cards, and why the staging load was skipped (None when it ran)."""
+
     inserted: DataFrame
     snapshot: DataFrame
     rejects: DataFrame
@@ -68,7 +71,8 @@ def daily_run(
     """
     spark = pages.sparkSession
     todays = crawl_ops.pages_fetched_on(pages, day)
-    split = crawl_ops.ingest_pages(crawl_ops.crawl(todays, selectors), on_error="quarantine")
+    crawled = crawl_ops.crawl(todays, selectors)
+    split = crawl_ops.ingest_pages(crawled, on_error="quarantine")
     (
         split.rejects.withColumn("run_date", F.lit(day).cast("date"))
         .write.mode("overwrite")
@@ -88,6 +92,8 @@ def daily_run(
         staging_error = str(exc)
         log.warning("staging load skipped: %s", exc)
     rejects = spark.read.parquet(quarantine_root).filter(F.col("run_date") == F.lit(day).cast("date"))
+    # Everything returned is read back from storage, so the parsed pages can go.
+    crawled.release()
     return DailyRun(inserted, snap, rejects, staging_error)
 
 
