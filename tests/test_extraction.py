@@ -224,3 +224,12 @@ def test_listing_selectors_on_foreign_pages(spark, sf001):
     got = {r.search_id: r["count"] for r in cards.collect()}
     want = {r.page_id: r.nav_items for r in counts.collect() if r.nav_items}
     assert got == want and len(got) > 0
+
+
+def test_ingest_listings_plan(spark):
+    from homeledger.plans.ingest import ingest_listings
+
+    pages = _pages(spark, [(1, 1, "u?pn=1", EXAMPLE_PAGE, T0)])
+    split = ingest_listings(pages, on_error="quarantine")
+    assert [r.id for r in split.good.collect()] == ["listing_7"]
+    assert split.rejects.count() == 0
