@@ -47,6 +47,10 @@ class ListingPageSelectors:
 
 DEFAULT_SELECTORS = ListingPageSelectors()
 
+# Pages parsed together in a Python worker: bounds the parsed trees held in memory at once
+# (Spark already caps each incoming Arrow batch by spark.sql.execution.arrow.maxBytesPerBatch).
+PARSE_SLICE_ROWS = 256
+
 CARD_TYPE = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -167,13 +171,15 @@ def parse_result_pages(
     out_schema = T.StructType(key_fields + PAGE_FIELDS)
 
     def run(batches):
-        for batch in batches:
-            htmls = batch.column("html").to_pylist()
-            records = [read_listing_page(h, selectors, with_text, with_cards) for h in htmls]
-            arrays = [batch.column(c) for c in keep]
-            for name, typ in _PAGE_ARROW.items():
-                arrays.append(pa.array([r[name] for r in records], type=typ))
-            yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + list(_PAGE_ARROW))
+        for whole in batches:
+            for start in range(0, whole.num_rows, PARSE_SLICE_ROWS):
+                batch = whole.slice(start, PARSE_SLICE_ROWS)
+                htmls = batch.column("html").to_pylist()
+                records = [read_listing_page(h, selectors, with_text, with_cards) for h in htmls]
+                arrays = [batch.column(c) for c in keep]
+                for name, typ in _PAGE_ARROW.items():
+                    arrays.append(pa.array([r[name] for r in records], type=typ))
+                yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + list(_PAGE_ARROW))
 
     return source.mapInArrow(run, out_schema)
 
@@ -275,11 +281,13 @@ def extract_fields(
     fields = list(fields)
 
     def run(batches):
-        for batch in batches:
-            docs = [parse(h) for h in batch.column(html_col).to_pylist()]
-            arrays = [batch.column(c) for c in keep]
-            for f in fields:
-                arrays.append(pa.array([_read_field(d, f) for d in docs], type=_FIELD_TYPES[f.kind][1]))
-            yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + [f.name for f in fields])
+        for whole in batches:
+            for start in range(0, whole.num_rows, PARSE_SLICE_ROWS):
+                batch = whole.slice(start, PARSE_SLICE_ROWS)
+                docs = [parse(h) for h in batch.column(html_col).to_pylist()]
+                arrays = [batch.column(c) for c in keep]
+                for f in fields:
+                    arrays.append(pa.array([_read_field(d, f) for d in docs], type=_FIELD_TYPES[f.kind][1]))
+                yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + [f.name for f in fields])
 
     return source.mapInArrow(run, out_schema)
