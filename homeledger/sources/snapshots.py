@@ -16,7 +16,7 @@ from homeledger.schema import LISTING_COLUMNS, POSITION_COLUMNS
 SNAPSHOT_COLUMNS = ["snapshot_date", *POSITION_COLUMNS, *LISTING_COLUMNS]
 
 
-def write_snapshot(rows: DataFrame, root: str, snapshot_date) -> DataFrame:
+def write_snapshot(rows: DataFrame, root: str, snapshot_date, fmt: str = "parquet") -> DataFrame:
     """Write ``rows`` (positions and the listing record) as the snapshot of one date; return it read back."""
     spark = rows.sparkSession
     day = F.lit(snapshot_date).cast("date")
@@ -26,11 +26,12 @@ def write_snapshot(rows: DataFrame, root: str, snapshot_date) -> DataFrame:
             data.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
-            .parquet(root)
+            .format(fmt)
+            .save(root)
         )
-    return read_snapshots(spark, root).filter(F.col("snapshot_date") == day)
+    return read_snapshots(spark, root, fmt).filter(F.col("snapshot_date") == day)
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """All snapshots, with ``snapshot_date`` read from the partition folders."""
-    return spark.read.parquet(root).select(*SNAPSHOT_COLUMNS)
+    return spark.read.format(fmt).load(root).select(*SNAPSHOT_COLUMNS)

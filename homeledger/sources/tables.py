@@ -26,13 +26,14 @@ def _is_missing_path(exc: AnalysisException) -> bool:
     return name in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or (name is None and "Path does not exist" in str(exc))
 
 
-def load_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """``spark.read.parquet`` that turns a missing path, or one with no data files, into ``TableNotFoundError``.
+def load_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a table in a file format (Parquet by default), turning a missing path, or one with no
+    data files, into ``TableNotFoundError``.
 
     Every other failure is raised unchanged.
     """
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         if _is_missing_path(exc):
             raise TableNotFoundError(path) from exc
@@ -52,14 +53,14 @@ def _same_type(a: T.DataType, b: T.DataType) -> bool:
     return a == b
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read Parquet at ``path`` and insist that it holds ``schema``'s columns and types.
 
     Extra or missing columns, or a column of another type, raise
     ``SchemaMismatchError``; nothing is cast silently.  The result has the
     declared columns in the declared order.
     """
-    df = load_parquet(spark, path)
+    df = load_table(spark, path, fmt)
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
@@ -85,9 +86,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), TABLE_SCHEMAS[name])
 
 
-def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_result_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored result pages (search_id, page_no, url, html, fetched_at), schema enforced."""
-    return read_declared(spark, path, TABLE_SCHEMAS["result_pages"])
+    return read_declared(spark, path, TABLE_SCHEMAS["result_pages"], fmt)
 
 
 def read_page_files(spark: SparkSession, path: str, key_pattern: str) -> DataFrame:

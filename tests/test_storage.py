@@ -175,3 +175,16 @@ def test_jdbc_serving_tables(spark):
         serving.load_staging_jdbc(frame(spark, [rec("d", 1, desc="y" * 256)]), target)
     probe = serving.probe_jdbc_table(spark, target).first()
     assert probe.is_empty is False and len(probe.sample_ids) == 5
+
+
+def test_history_and_snapshots_in_orc(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "h")
+    hist.create_history(frame(spark, [rec("a", 1)]), root, fmt="orc")
+    assert hist.merge_history(frame(spark, [rec("a", 1), rec("b", 2)]), root, fmt="orc").count() == 1
+    assert sorted(r.id for r in hist.read_history(spark, root, fmt="orc").collect()) == ["a", "b"]
+    assert hist.rewrite_history(spark, root, lambda d: d.distinct(), fmt="orc").count() == 2
+    snap_root = os.path.join(scratch_dir, "snap")
+    pos = "search_id bigint, page_no bigint, card_pos bigint, "
+    schema = pos + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTING_SCHEMA.fields)
+    written = snapshots.write_snapshot(spark.createDataFrame([(1, 1, 0, *rec("a", 1))], schema), snap_root, "2026-03-02", fmt="orc")
+    assert written.count() == 1
