@@ -18,14 +18,18 @@ def exact_mean(price: Column, rows: Column | None = None) -> Column:
     return (total.cast("double") / count).alias("mean")
 
 
-def price_stats(rows: DataFrame, by: str | list[str] = "bedrooms") -> DataFrame:
-    """Minimum, maximum and mean price per group, every row counted, zero prices included."""
+def price_stats(rows: DataFrame, by: str | list[str] = "bedrooms", order_by: list[str] | None = None) -> DataFrame:
+    """Minimum, maximum and mean price per group, every row counted, zero prices included.
+
+    With ``order_by`` (row-order columns), groups come out in the order they
+    were first seen; the sort runs on the aggregated groups only.
+    """
     keys = [by] if isinstance(by, str) else list(by)
-    return rows.groupBy(*keys).agg(
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-        exact_mean(F.col("price")),
-    )
+    stats = [F.min("price").alias("min"), F.max("price").alias("max"), exact_mean(F.col("price"))]
+    if not order_by:
+        return rows.groupBy(*keys).agg(*stats)
+    first = F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first")
+    return rows.groupBy(*keys).agg(*stats, first).orderBy("_first").drop("_first")
 
 
 def price_stats_first_seen(rows: DataFrame, order: list[str], by: str = "bedrooms") -> DataFrame:

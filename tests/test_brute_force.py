@@ -213,3 +213,12 @@ def test_lifecycle_on_made_up_rows(spark):
     assert diff == {"a": ("repriced", 80, None), "c": ("added", None, 1)}
     gone = {r.id: (str(r.last_run_date), r.last_price, r.days_missing) for r in L.withdrawn_listings(df).collect()}
     assert gone == {"b": ("2026-03-03", 5, 3)}
+
+
+def test_price_stats_in_first_seen_order(spark):
+    from homeledger.operators.analytics import price_stats
+
+    rows = [(0, 3, 10), (1, 1, 5), (2, 3, 20), (3, 2, 7), (4, 1, 0)]
+    df = spark.createDataFrame(rows, "seq bigint, bedrooms bigint, price bigint")
+    got = [(r.bedrooms, r.min, r.max, r.mean) for r in price_stats(df, order_by=["seq"]).collect()]
+    assert got == [(3, 10, 20, 15.0), (1, 0, 5, 2.5), (2, 7, 7, 7.0)]
