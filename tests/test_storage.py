@@ -188,3 +188,14 @@ def test_history_and_snapshots_in_orc(spark, scratch_dir):
     schema = pos + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTING_SCHEMA.fields)
     written = snapshots.write_snapshot(spark.createDataFrame([(1, 1, 0, *rec("a", 1))], schema), snap_root, "2026-03-02", fmt="orc")
     assert written.count() == 1
+
+
+def test_probe_path_matches_plain_anti_join(spark, scratch_dir):
+    history = frame(spark, [rec(f"h{i}", i) for i in range(200)] + [rec("h7", 7)])
+    batch = frame(spark, [rec("h7", 7), rec("h7", 7), rec("new", 1), rec("new", 1), rec("h8", 9)])
+    probed = hist.unseen_rows(batch, history)
+    plan = probed._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
+    plain = hist.unseen_rows(batch, history, broadcast_key_limit=None)
+    assert sorted(map(tuple, probed.collect())) == sorted(map(tuple, plain.collect()))
+    assert sorted(r.finger_print for r in probed.collect()) == ["h89", "new1", "new1"]
