@@ -20,6 +20,7 @@ from homeledger.operators import records
 from homeledger.schema import LISTING_COLUMNS, POSITION_COLUMNS
 from homeledger.sources import history as hist
 from homeledger.sources import serving, snapshots
+from homeledger.sources.attempts import read_latest_attempts, write_attempt
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def daily_run(
     """One day's run: pages fetched on ``day`` (UTC) become listings, a snapshot, history inserts and a staging load.
 
     Rejected pages and cards are written to ``quarantine_root`` under the
-    day.  The staging load appends the whole history; when the history holds
+    day, as a new attempt when the day is run again.  The staging load appends the whole history; when the history holds
     text too long for the serving tables that load fails as a whole, and the
     run reports it instead of undoing the history merge.
     """
@@ -73,13 +74,7 @@ def daily_run(
     todays = crawl_ops.pages_fetched_on(pages, day)
     crawled = crawl_ops.crawl(todays, selectors)
     split = crawl_ops.ingest_pages(crawled, on_error="quarantine")
-    (
-        split.rejects.withColumn("run_date", F.lit(day).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(quarantine_root)
-    )
+    write_attempt(split.rejects, quarantine_root, "run_date", day)
     snap = snapshots.write_snapshot(split.good, snapshot_root, day)
     RunReport.of(snap)
     inserted = hist.merge_history(snap.select(*LISTING_COLUMNS), history_root, label=f"run-{day}")
@@ -91,7 +86,7 @@ def daily_run(
     except serving.StagingLoadError as exc:
         staging_error = str(exc)
         log.warning("staging load skipped: %s", exc)
-    rejects = spark.read.parquet(quarantine_root).filter(F.col("run_date") == F.lit(day).cast("date"))
+    rejects = read_latest_attempts(spark, quarantine_root, "run_date").filter(F.col("run_date") == F.lit(day).cast("date"))
     # Everything returned is read back from storage, so the parsed pages can go.
     crawled.release()
     return DailyRun(inserted, snap, rejects, staging_error)

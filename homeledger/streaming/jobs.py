@@ -5,9 +5,10 @@ restarted with the same folder neither loses nor repeats a slice:
 
 * statistics use Spark's stateful streaming aggregation (state in the checkpoint);
 * snapshots use the Parquet file sink, whose commit log makes output exactly-once;
-* history merges and page ingestion use ``foreachBatch`` with writes that are
-  idempotent per micro-batch id, so a slice replayed after a stop rewrites or
-  re-checks its own output instead of adding to it.
+* history merges and page ingestion use ``foreachBatch``; each micro-batch
+  writes a new attempt folder under its batch id and readers keep the latest
+  attempt of each batch, so a slice replayed after a stop neither adds to nor
+  deletes what an earlier attempt wrote.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from homeledger.operators import extraction as X
 from homeledger.operators import records
 from homeledger.schema import LISTING_COLUMNS
 from homeledger.sources import history as hist
+from homeledger.sources.attempts import read_latest_attempts, write_attempt
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,20 +57,14 @@ def start_price_stats(rows: DataFrame, out: str, checkpoint: str, available_now:
     """Keep per-bedroom statistics up to date in ``out``; each micro-batch writes the full table under its id."""
 
     def write(df: DataFrame, batch_id: int):
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out)
-        )
+        write_attempt(df, out, "batch_id", batch_id)
 
     return _run(price_stats_stream(rows).writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def read_price_stats(spark: SparkSession, out: str) -> DataFrame:
     """The statistics as of the latest completed micro-batch."""
-    df = spark.read.parquet(out)
+    df = read_latest_attempts(spark, out, "batch_id")
     latest = df.agg(F.max("batch_id")).scalar()
     return df.filter(F.col("batch_id") == latest).select(
         "bedrooms", "rows", "min", "max", (F.col("total").cast("double") / F.col("rows")).alias("mean")
@@ -113,7 +109,7 @@ def start_history_merge(rows: DataFrame, history_root: str, rejects_root: str, c
 
     def merge(df: DataFrame, batch_id: int):
         split = records.conform_listings(df, on_error="quarantine")
-        split.rejects.write.mode("overwrite").parquet(f"{rejects_root}/batch_id={batch_id}")
+        write_attempt(split.rejects, rejects_root, "batch_id", batch_id)
         hist.merge_history(split.good, history_root, label=f"stream-{batch_id}")
 
     return _run(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
@@ -128,13 +124,12 @@ def start_page_ingest(pages: DataFrame, parsed_root: str, rejects_root: str, che
     """Parse result pages as they arrive into a store of parsed pages; quarantine bad pages and cards.
 
     The parse, the costly step, runs once per arriving page.  Each slice's
-    output goes to its own ``batch_id`` partition, replaced if the slice is replayed.
+    output goes to a new attempt folder under its ``batch_id``.
     """
 
     def ingest(df: DataFrame, batch_id: int):
-        parsed = X.parse_result_pages(df, keep=PARSED_KEEP).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(parsed_root)
-        stored = df.sparkSession.read.parquet(f"{parsed_root}/batch_id={batch_id}")
+        path = write_attempt(X.parse_result_pages(df, keep=PARSED_KEEP), parsed_root, "batch_id", batch_id)
+        stored = df.sparkSession.read.parquet(path)
         page_rej = stored.select(
             "search_id", "page_no", "fetched_at", F.lit(None).cast("bigint").alias("card_pos"),
             F.lit(None).cast("string").alias("id"), X.page_error(stored).alias("error"),
@@ -143,13 +138,13 @@ def start_page_ingest(pages: DataFrame, parsed_root: str, rejects_root: str, che
         card_rej = records.clean_cards(cards, extra=("fetched_at",)).filter(F.col("error").isNotNull()).select(
             "search_id", "page_no", "fetched_at", "card_pos", "id", "error"
         )
-        page_rej.unionByName(card_rej).write.mode("overwrite").parquet(f"{rejects_root}/batch_id={batch_id}")
+        write_attempt(page_rej.unionByName(card_rej), rejects_root, "batch_id", batch_id)
 
     return _run(pages.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def listings_from_parsed(spark: SparkSession, parsed_root: str) -> DataFrame:
     """The ingested listings over every page parsed so far: latest fetch per page, crawl prefix, valid cards."""
-    parsed = spark.read.parquet(parsed_root).drop("batch_id")
+    parsed = read_latest_attempts(spark, parsed_root, "batch_id").drop("batch_id")
     c = crawl_ops.crawl_parsed(crawl_ops.latest_parsed(parsed))
     return crawl_ops.ingest_pages(c, on_error="quarantine").good

@@ -199,3 +199,16 @@ def test_probe_path_matches_plain_anti_join(spark, scratch_dir):
     plain = hist.unseen_rows(batch, history, broadcast_key_limit=None)
     assert sorted(map(tuple, probed.collect())) == sorted(map(tuple, plain.collect()))
     assert sorted(r.finger_print for r in probed.collect()) == ["h89", "new1", "new1"]
+
+
+def test_attempts_keep_everything_and_read_the_latest(spark, scratch_dir):
+    from homeledger.sources.attempts import read_latest_attempts, write_attempt
+
+    root = os.path.join(scratch_dir, "out")
+    first = write_attempt(spark.createDataFrame([(1,), (2,)], "v int"), root, "batch_id", 0)
+    write_attempt(spark.createDataFrame([(3,)], "v int"), root, "batch_id", 1)
+    # A replay of batch 0 writes a later attempt; the first one stays on storage.
+    write_attempt(spark.createDataFrame([(1,), (2,), (2,)], "v int"), root, "batch_id", 0)
+    got = sorted((r.batch_id, r.v) for r in read_latest_attempts(spark, root, "batch_id").collect())
+    assert got == [(0, 1), (0, 2), (0, 2), (1, 3)]
+    assert os.path.isdir(first)
