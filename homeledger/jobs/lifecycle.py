@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import lifecycle as ops
+from homeledger.operators.models import listing_locations
+from homeledger.session import fresh_path
+from homeledger.sources.current import upsert_batch
 from homeledger.sources.tables import read_table
 
 # How many of the most shown listings the skew report keeps per run date.
@@ -130,8 +133,8 @@ FROM p
 
 
 def upsert_current_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state table, one row per listing with its latest seen values."""
-    return ops.current_listings(_batches(spark, folder)).drop("ingested_at")
+    """Current-state table, one row per listing with its latest seen values, upserted from the batches."""
+    return upsert_batch(_batches(spark, folder), fresh_path(spark, "current")).drop("ingested_at")
 
 
 UPSERT_CURRENT_LISTINGS_SQL = """
@@ -278,8 +281,6 @@ FROM s WHERE date_diff('day', last_seen_before, seen_again) >= {RELIST_GAP_DAYS}
 
 def price_cut_report_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The price-cut report per run date and normalized search location."""
-    from homeledger.operators.models import listing_locations
-
     rows = _batches(spark, folder)
     return ops.price_cut_report_by_location(rows, listing_locations(rows, read_table(spark, folder, "searches")))
 

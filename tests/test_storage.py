@@ -212,3 +212,23 @@ def test_attempts_keep_everything_and_read_the_latest(spark, scratch_dir):
     got = sorted((r.batch_id, r.v) for r in read_latest_attempts(spark, root, "batch_id").collect())
     assert got == [(0, 1), (0, 2), (0, 2), (1, 3)]
     assert os.path.isdir(first)
+
+
+def test_current_table_upserts_in_any_order(spark, sf0001, scratch_dir):
+    import random
+
+    from homeledger.sources.current import read_current, upsert_batch
+    from homeledger.sources.tables import read_table
+
+    batches = read_table(spark, sf0001, "listing_batches")
+    dates = [r.run_date for r in batches.select("run_date").distinct().collect()]
+    random.Random(7).shuffle(dates)
+    root = os.path.join(scratch_dir, "current")
+    for d in dates[:5]:
+        upsert_batch(batches.filter(F.col("run_date") == d), root)
+    upsert_batch(batches.filter(F.col("run_date").isin(dates[5:])), root)
+    upsert_batch(batches.filter(F.col("run_date") == dates[0]), root)  # the same batch again
+    one_by_one = read_current(spark, root)
+    at_once = upsert_batch(batches, os.path.join(scratch_dir, "at-once"))
+    assert one_by_one.count() == at_once.count()
+    assert one_by_one.exceptAll(at_once).count() == 0 and at_once.exceptAll(one_by_one).count() == 0
