@@ -193,7 +193,10 @@ def page_error_report(pages: DataFrame, c: Crawl) -> DataFrame:
         .select(
             "search_id",
             "stored_pages",
-            *[F.coalesce(F.col(c), zero).alias(c) for c in ("kept_pages", "no_section_pages", "no_pager_pages", "cards_ok", "cards_rejected")],
+            *[
+                F.coalesce(F.col(c), zero).alias(c)
+                for c in ("kept_pages", "no_section_pages", "no_pager_pages", "cards_ok", "cards_rejected")
+            ],
         )
     )
 

@@ -32,7 +32,12 @@ def price_change_events(rows: DataFrame) -> DataFrame:
         F.col("price").alias("new_price"),
     )
     return steps.filter(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price"))).select(
-        "id", "run_date", "previous_run_date", "old_price", "new_price", (F.col("new_price") - F.col("old_price")).alias("change")
+        "id",
+        "run_date",
+        "previous_run_date",
+        "old_price",
+        "new_price",
+        (F.col("new_price") - F.col("old_price")).alias("change"),
     )
 
 
@@ -79,7 +84,9 @@ def new_listings_per_day(rows: DataFrame, history: DataFrame) -> DataFrame:
 def withdrawn_listings(rows: DataFrame) -> DataFrame:
     """Listings whose last run date is before the latest one, with their last price and days missing."""
     latest = rows.agg(F.max("run_date")).scalar()
-    per_id = rows.groupBy("id").agg(F.max("run_date").alias("last_run_date"), _least_price_on(-F.unix_date("run_date")).alias("last"))
+    per_id = rows.groupBy("id").agg(
+        F.max("run_date").alias("last_run_date"), _least_price_on(-F.unix_date("run_date")).alias("last")
+    )
     return per_id.filter(F.col("last_run_date") < latest).select(
         "id",
         "last_run_date",

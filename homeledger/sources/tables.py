@@ -67,7 +67,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         if field.name not in found:
             problems.append(f"missing column {field.name}")
         elif not _same_type(found[field.name], field.dataType):
-            problems.append(f"column {field.name} is {found[field.name].simpleString()}, expected {field.dataType.simpleString()}")
+            got, want = found[field.name].simpleString(), field.dataType.simpleString()
+            problems.append(f"column {field.name} is {got}, expected {want}")
     extra = sorted(set(found) - {f.name for f in schema.fields})
     if extra:
         problems.append(f"unexpected columns {extra}")
