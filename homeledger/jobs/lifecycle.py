@@ -302,3 +302,31 @@ SELECT e.run_date, l.location, count(*) AS repriced, count(*) FILTER (WHERE chan
 FROM e JOIN l ON e.id = l.id
 GROUP BY e.run_date, l.location
 """
+
+
+# Days a price must hold before a listing counts as stale.
+STALE_AFTER_DAYS = 28
+
+
+def stale_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose current price has held for four weeks or more, with their location."""
+    rows = _batches(spark, folder)
+    locations = listing_locations(rows, read_table(spark, folder, "searches"))
+    return ops.stale_listings(rows, locations, STALE_AFTER_DAYS)
+
+
+STALE_LISTINGS_SQL = f"""
+WITH s AS (
+  SELECT search_id, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location FROM searches
+), c AS (
+  SELECT b.id, s.location, count(*) AS n FROM listing_batches b JOIN s ON b.search_id = s.search_id GROUP BY b.id, s.location
+), l AS (
+  SELECT id, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, length(location) ASC, location DESC) AS rn FROM c
+  ) WHERE rn = 1
+), p AS ({LISTING_PRICE_PERIODS_SQL})
+SELECT p.id, l.location, p.price, p.valid_from, p.last_seen,
+  CAST(date_diff('day', p.valid_from, p.last_seen) AS INTEGER) AS days_unchanged
+FROM p LEFT JOIN l ON p.id = l.id
+WHERE p.is_current AND date_diff('day', p.valid_from, p.last_seen) >= {STALE_AFTER_DAYS}
+"""

@@ -326,3 +326,18 @@ def price_cut_report_by_location(rows: DataFrame, locations: DataFrame) -> DataF
         F.percentile(cut, 0.5).alias("median_cut"),
         F.percentile(cut_share, 0.5).alias("median_cut_share"),
     )
+
+
+def stale_listings(rows: DataFrame, locations: DataFrame, min_days: int = 28) -> DataFrame:
+    """Listings still shown whose current asking price has held for at least ``min_days``, with their location.
+
+    Candidates for a price cut: the current price period started ``days_unchanged``
+    days before the listing's last sighting.
+    """
+    periods = listing_price_periods(rows).filter(F.col("is_current"))
+    days = F.date_diff(F.col("last_seen"), F.col("valid_from"))
+    return (
+        periods.filter(days >= min_days)
+        .join(locations, "id", "left")
+        .select("id", "location", "price", "valid_from", "last_seen", days.cast("int").alias("days_unchanged"))
+    )
