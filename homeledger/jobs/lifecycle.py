@@ -330,3 +330,23 @@ SELECT p.id, l.location, p.price, p.valid_from, p.last_seen,
 FROM p LEFT JOIN l ON p.id = l.id
 WHERE p.is_current AND date_diff('day', p.valid_from, p.last_seen) >= {STALE_AFTER_DAYS}
 """
+
+
+def price_cut_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How long withdrawn listings stayed listed, for those cut in price against those never cut."""
+    return ops.price_cut_response(_batches(spark, folder))
+
+
+PRICE_CUT_RESPONSE_SQL = f"""
+WITH s AS (SELECT id, min(run_date) AS first, max(run_date) AS last FROM listing_batches GROUP BY id),
+e AS ({PRICE_CHANGE_EVENTS_SQL}),
+c AS (SELECT id, min(run_date) AS first_cut FROM e WHERE change < 0 GROUP BY id),
+g AS (
+  SELECT s.*, c.first_cut FROM s LEFT JOIN c ON s.id = c.id
+  WHERE s.last < (SELECT max(run_date) FROM listing_batches)
+)
+SELECT first_cut IS NOT NULL AS was_cut, count(*) AS listings,
+  quantile_cont(date_diff('day', first, last), 0.5) AS median_days_listed,
+  quantile_cont(date_diff('day', first_cut, last), 0.5) AS median_days_after_cut
+FROM g GROUP BY first_cut IS NOT NULL
+"""
