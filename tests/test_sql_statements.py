@@ -8,7 +8,7 @@ import pkgutil
 import pytest
 
 import homeledger.jobs
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 def _cases():
