@@ -350,3 +350,33 @@ SELECT first_cut IS NOT NULL AS was_cut, count(*) AS listings,
   quantile_cont(date_diff('day', first_cut, last), 0.5) AS median_days_after_cut
 FROM g GROUP BY first_cut IS NOT NULL
 """
+
+
+def price_cut_response_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The price-cut response per normalized search location."""
+    rows = _batches(spark, folder)
+    return ops.price_cut_response(rows, listing_locations(rows, read_table(spark, folder, "searches")))
+
+
+PRICE_CUT_RESPONSE_BY_LOCATION_SQL = f"""
+WITH sr AS (
+  SELECT search_id, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location FROM searches
+), lc AS (
+  SELECT b.id, sr.location, count(*) AS n FROM listing_batches b JOIN sr ON b.search_id = sr.search_id
+  GROUP BY b.id, sr.location
+), l AS (
+  SELECT id, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, length(location) ASC, location DESC) AS rn FROM lc
+  ) WHERE rn = 1
+), s AS (SELECT id, min(run_date) AS first, max(run_date) AS last FROM listing_batches GROUP BY id),
+e AS ({PRICE_CHANGE_EVENTS_SQL}),
+c AS (SELECT id, min(run_date) AS first_cut FROM e WHERE change < 0 GROUP BY id),
+g AS (
+  SELECT s.*, c.first_cut, l.location FROM s LEFT JOIN c ON s.id = c.id JOIN l ON s.id = l.id
+  WHERE s.last < (SELECT max(run_date) FROM listing_batches)
+)
+SELECT location, first_cut IS NOT NULL AS was_cut, count(*) AS listings,
+  quantile_cont(date_diff('day', first, last), 0.5) AS median_days_listed,
+  quantile_cont(date_diff('day', first_cut, last), 0.5) AS median_days_after_cut
+FROM g GROUP BY location, first_cut IS NOT NULL
+"""

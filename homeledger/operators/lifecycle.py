@@ -343,18 +343,23 @@ def stale_listings(rows: DataFrame, locations: DataFrame, min_days: int = 28) ->
     )
 
 
-def price_cut_response(rows: DataFrame) -> DataFrame:
+def price_cut_response(rows: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """For listings no longer shown on the latest run date: were they ever cut in price, and how long
     did they stay listed.  One row for listings with at least one cut and one for the rest.
 
     For cut listings, ``median_days_after_cut`` is the median of days from the first cut to the
     last sighting; ``median_days_listed`` is from first to last sighting for every listing.
+    With ``locations`` (id, location) the rows are split by location as well.
     """
     latest = rows.agg(F.max("run_date")).scalar()
     spans = rows.groupBy("id").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
     cuts = price_change_events(rows).filter(F.col("change") < 0).groupBy("id").agg(F.min("run_date").alias("first_cut"))
     gone = spans.filter(F.col("last") < latest).join(cuts, "id", "left")
-    return gone.groupBy(F.col("first_cut").isNotNull().alias("was_cut")).agg(
+    keys = [F.col("first_cut").isNotNull().alias("was_cut")]
+    if locations is not None:
+        gone = gone.join(locations, "id")
+        keys = [F.col("location"), *keys]
+    return gone.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("listings"),
         F.percentile(F.date_diff(F.col("last"), F.col("first")), 0.5).alias("median_days_listed"),
         F.percentile(F.date_diff(F.col("last"), F.col("first_cut")), 0.5).alias("median_days_after_cut"),
