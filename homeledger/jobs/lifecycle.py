@@ -380,3 +380,17 @@ SELECT location, first_cut IS NOT NULL AS was_cut, count(*) AS listings,
   quantile_cont(date_diff('day', first_cut, last), 0.5) AS median_days_after_cut
 FROM g GROUP BY location, first_cut IS NOT NULL
 """
+
+
+def search_top_listing_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search and run date, the most shown listing and its share of the rows."""
+    return ops.search_top_listing_share(_batches(spark, folder))
+
+
+SEARCH_TOP_LISTING_SHARE_SQL = """
+WITH c AS (SELECT search_id, run_date, id, count(*) AS top_rows FROM listing_batches GROUP BY search_id, run_date, id),
+r AS (SELECT *, row_number() OVER (PARTITION BY search_id, run_date ORDER BY top_rows DESC, id ASC) AS rk FROM c),
+t AS (SELECT search_id, run_date, count(*) AS rows FROM listing_batches GROUP BY search_id, run_date)
+SELECT r.search_id, r.run_date, t.rows, r.id AS top_id, r.top_rows, r.top_rows / t.rows AS share
+FROM r JOIN t ON r.search_id = t.search_id AND r.run_date = t.run_date WHERE r.rk = 1
+"""

@@ -364,3 +364,19 @@ def price_cut_response(rows: DataFrame, locations: DataFrame | None = None) -> D
         F.percentile(F.date_diff(F.col("last"), F.col("first")), 0.5).alias("median_days_listed"),
         F.percentile(F.date_diff(F.col("last"), F.col("first_cut")), 0.5).alias("median_days_after_cut"),
     )
+
+
+def search_top_listing_share(rows: DataFrame) -> DataFrame:
+    """Per search and run date: rows, the most shown listing (ties by id), its rows and share.
+
+    Like ``featured_listing_skew``, the rank filter lets Spark keep one row per
+    (search, date) in each task before the shuffle.
+    """
+    counts = rows.groupBy("search_id", "run_date", "id").agg(F.count(F.lit(1)).alias("top_rows"))
+    w = Window.partitionBy("search_id", "run_date").orderBy(F.col("top_rows").desc(), F.col("id").asc())
+    top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == 1)
+    totals = rows.groupBy("search_id", "run_date").agg(F.count(F.lit(1)).alias("rows"))
+    return top.join(totals, ["search_id", "run_date"]).select(
+        "search_id", "run_date", "rows", F.col("id").alias("top_id"), "top_rows",
+        (F.col("top_rows") / F.col("rows")).alias("share"),
+    )
