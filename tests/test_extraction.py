@@ -233,3 +233,18 @@ def test_ingest_listings_plan(spark):
     split = ingest_listings(pages, on_error="quarantine")
     assert [r.id for r in split.good.collect()] == ["listing_7"]
     assert split.rejects.count() == 0
+
+
+def test_page_files_with_unknown_names_fail(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from homeledger.sources.tables import read_page_files
+
+    folder = os.path.join(scratch_dir, "pages")
+    os.makedirs(folder)
+    for name in ("search-1-page-1.html", "notes.html"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("<p>x</p>")
+    with pytest.raises(PySparkException):
+        read_page_files(spark, folder, r"search-(\d+)-page-(\d+)\.html$").collect()
