@@ -82,3 +82,9 @@ def test_hot_page_and_long_search(spark):
     assert latest[(1, 1)] == (300, page(True) + "<!-- fetch 299 -->")
     kept = crawl.crawl_prefix(crawl.crawl(pages, with_cards=False)).groupBy("search_id").count().collect()
     assert {r.search_id: r["count"] for r in kept} == {1: 400, 2: 1}
+
+
+def test_search_urls_needs_a_page(spark):
+    searches = spark.createDataFrame([(7, "kent/oak", 2)], "search_id bigint, location string, min_beds int")
+    with pytest.raises(ValueError):
+        crawl.search_urls(searches, "https://h/s", 0)
