@@ -1,12 +1,86 @@
-"""The text-preparation operators applied to the stored tables with production settings."""
+"""The text-preparation operators applied to whole stored tables with production settings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from . import set_join
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from . import archives, decontamination, line_runs, main_text, packing, quality, set_join, sharding, toxicity, vectors
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def tokenizer_file() -> str:
+    """The tokenizer that sequences are packed with, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxic_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity labels to learn from; fold 1 of 3 is held out."""
+    return _table(spark, folder, "labels").where(_fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to seekable archives and read back: size, digest and kind of each record."""
+    return archives.archive_round_trip(spark, _table(spark, folder, "pages"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents tokenized and packed into sequences of 1,024 tokens, one row per piece."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file(), capacity=1024, separator=0)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes, equal texts together."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embedding vectors with a cosine of 0.9 or more."""
+    return vectors.link_vectors(_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, with its nearest labelled examples."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxic_examples(spark, folder), threshold=0.7)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted", "evidence")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place and the similarity of the passage."""
+    return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every stored web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 of the labels is held out."""
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score_quality(_table(spark, folder, "documents"), labels, threshold=0.3)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of line runs of 50 words or more."""
+    return line_runs.remove_repeated_runs(_table(spark, folder, "documents").select("doc_id", "text"), min_words=50)
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets overlap by 85 % or more."""
-    return set_join.jaccard_groups(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
+    return set_join.jaccard_groups(_table(spark, folder, "documents"), words=4, percent=85)
