@@ -19,5 +19,5 @@ def test_stages_keep_their_promises(spark, sf001):
         docs, seen[name] = out, [(r.doc_id, r.text) for r in out.collect() if r.doc_id is None or r.doc_id > 10_000]
     assert (10_002, "short end") in seen["line dedup"] and (10_001, clean + "\n" + line) in seen["line dedup"]
     last = sorted(((i or 0), t) for i, t in seen["benchmark decontamination"])
-    assert [i for i, _ in last] == [0, 10_001, 10_002, 10_005, 10_006, 10_007] or [i for i, _ in last] == [0, 10_001, 10_002, 10_003, 10_005, 10_006, 10_007]
+    assert [i for i, _ in last] == [0, 10_001, 10_002, 10_003, 10_005, 10_006, 10_007]
     assert pipeline.STAGES[-1][1](spark, docs, sf001).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
