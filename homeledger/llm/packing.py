@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from .hashing import slices
 
 #: Remainders from this share of the capacity on are cut to exact reciprocal lengths.
 CUT_SHARE = 16
-_CACHED = 400_000
+_CACHED = 1_200_000
 _SEGMENT = 1 << 20
 # White space as every Unicode-aware split pattern sees it; four control characters are left out on purpose.
 _WHITE = r"[^\S\x1c-\x1f]"
-_CHUNK = re.compile(rf"{_WHITE}*[\S\x1c-\x1f]+|{_WHITE}+")
+# Letters end a token before punctuation and white space, so common words are met again in one form.
+_CHUNK = re.compile(rf"{_WHITE}*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?\s]|\Z)|{_WHITE}*[\S\x1c-\x1f]+|{_WHITE}+")
 _CUT = re.compile(rf"(?<=[\S\x1c-\x1f])(?={_WHITE})")
 _PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -47,23 +49,38 @@ class _Encoder(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        out = np.array(ids, dtype="<u4").tobytes()
-        if len(chunk) <= 40:
-            if len(self) >= _CACHED:
-                self.clear()
-            self[chunk] = out
-        return out
-
-    def encode(self, text: str) -> bytes:
-        parts, lo = [], 0
+    def learn(self, chunks: set[str]) -> None:
+        """Tokenize the chunks that are not known yet."""
+        if len(self) + len(chunks) > _CACHED:
+            self.clear()
+        new = [c for c in chunks if c not in self]
+        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text; texts longer than a segment are worked on piece by piece."""
+        short = [_CHUNK.findall(t) if t and len(t) <= _SEGMENT else [] for t in texts]
+        self.learn(set().union(*short))
+        for text, chunks in zip(texts, short):
+            yield b"".join(map(self.__getitem__, chunks)) if chunks or not text else b"".join(self._segments(text))
+
+    def _segments(self, text: str) -> Iterator[bytes]:
+        lo = 0
         while lo < len(text):
             cut = _CUT.search(text, lo + _SEGMENT) if len(text) - lo > _SEGMENT else None
             hi = cut.start() if cut else len(text)
-            parts.append(b"".join(map(self.__getitem__, _CHUNK.findall(text, lo, hi))))
-            lo = hi
-        return b"".join(parts)
+            chunks, lo = _CHUNK.findall(text, lo, hi), hi
+            known = {c: self.get(c) for c in set(chunks)}
+            new = [c for c, ids in known.items() if ids is None]
+            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
+            yield b"".join(map(known.__getitem__, chunks))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder for each Python worker, so that what a task has learnt serves the next ones."""
+    return _Encoder(definition)
 
 
 def _cuts(length: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -145,13 +162,13 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = _encoder(definition.value)
         bins = _Sequences(capacity, TaskContext.get().partitionId() << 40)
         doc_type = pa.int64()
         for batch in slices(batches, "text"):
             doc_type, rows = batch.column("doc").type, []
-            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text").to_pylist()):
-                data = encoder.encode(text or "") + end
+            for doc, ids in zip(batch.column("doc").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                data = ids + end
                 total, start = len(data) // 4, 0
                 for length, share in _cuts(total, capacity):
                     ids = data[4 * start : 4 * (start + length)]
