@@ -105,13 +105,13 @@ def jaccard_groups(
         .select("token", "kind", "place", "n", (F.col("n") - F.col("at")).alias("rest"))
     )
     lists = stored(lists, "token-lists")
-    sets = stored(_sets_of(docs, lists, kinds, words), "sets")
-
     leading = lists.where(F.col("place") <= PIVOTS).select(
         "token", F.col("kind").alias("a"), F.col("place").alias("before"), F.col("n").alias("low"), F.col("n").alias("high"), F.col("rest").alias("most")
     )
     near = leading.join(lists, (leading.token == lists.token) & (F.col("place") > F.col("before")) & _possible(percent))
-    near = near.select("a", F.col("kind").alias("b")).distinct()
+    near = stored(near.select("a", F.col("kind").alias("b")).distinct(), "pairs")
+    asked = near.select(F.col("a").alias("kind")).union(near.select("b")).union(lists.where(F.col("place") > PIVOTS).select("kind"))
+    sets = stored(_sets_of(docs, asked.distinct(), kinds, words), "sets")
     links = stored(_linked(near, sets, percent), "links")
     groups = connected_components(links)
     links = links.union(_across_groups(lists, sets, groups, percent))
@@ -131,13 +131,13 @@ def jaccard_groups(
     )
 
 
-def _sets_of(docs: DataFrame, lists: DataFrame, kinds: DataFrame, words: int) -> DataFrame:
-    """The whole shingle sets of the listed classes, each taken from the class's first document.
+def _sets_of(docs: DataFrame, asked: DataFrame, kinds: DataFrame, words: int) -> DataFrame:
+    """The whole shingle sets of the classes asked for, each taken from the class's first document.
 
     The documents wanted are marked in a bit table of fixed size.  It may let
     further documents through, whose sets no pair asks for.
     """
-    wanted = lists.select("kind").distinct().join(kinds, "kind")
+    wanted = asked.join(kinds, "kind")
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -184,14 +184,8 @@ def _similar(percent: int) -> Column:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets reach the threshold."""
-    sizes = sets.select("kind", F.size("shingles").alias("n"))
-    fit = (
-        pairs.join(sizes.select(F.col("kind").alias("a"), F.col("n").alias("na")), "a")
-        .join(sizes.select(F.col("kind").alias("b"), F.col("n").alias("nb")), "b")
-        .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    )
     return (
-        fit.select("a", "b")
+        pairs
         .join(sets.select(F.col("kind").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("kind").alias("b"), F.col("shingles").alias("y")), "b")
         .where(_similar(percent))
