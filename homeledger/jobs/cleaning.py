@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators import cleaning as ops
 from homeledger.operators import records
+from homeledger.session import fresh_path
+from homeledger.sources.quarantine import set_aside
 from homeledger.sources.tables import read_table
 
 # White space as Python's strip() understands it, for the SQL statements below.
@@ -112,7 +114,8 @@ FROM listing_batches
 
 def conform_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily-batch rows under the fixed eleven-column record; 'bad_type' rows quarantined."""
-    return records.conform_listings(read_table(spark, folder, "listing_batches"), on_error="quarantine").good
+    split = records.conform_listings(read_table(spark, folder, "listing_batches"), on_error="quarantine")
+    return set_aside(split, fresh_path(spark, "batch-rejects"))
 
 
 CONFORM_LISTINGS_SQL = """
@@ -159,7 +162,8 @@ GROUP BY e.search_id, e.error
 
 def ingest_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Raw cards cleaned into listing records with their positions; rejects quarantined."""
-    return records.ingest_listing_cards(read_table(spark, folder, "listing_cards"), on_error="quarantine").good
+    split = records.ingest_listing_cards(read_table(spark, folder, "listing_cards"), on_error="quarantine")
+    return set_aside(split, fresh_path(spark, "card-rejects"))
 
 
 def filter_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,9 @@ FROM s WHERE old_price IS NOT NULL AND old_price <> new_price
 """
 
 
+_SHOWN_PRICE_EVENTS = PRICE_CHANGE_EVENTS_SQL.replace("price IS NOT NULL GROUP", "price > 0 GROUP")
+
+
 def listing_lifespans(spark: SparkSession, folder: str) -> DataFrame:
     """Per listing: first and last run date, dates seen, distinct prices and searches, first and last price."""
     return ops.listing_lifespans(_batches(spark, folder))
@@ -231,7 +234,7 @@ def price_cut_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRICE_CUT_REPORT_SQL = f"""
-WITH e AS ({PRICE_CHANGE_EVENTS_SQL})
+WITH e AS ({_SHOWN_PRICE_EVENTS})
 SELECT run_date, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
   count(*) FILTER (WHERE change > 0) AS increases,
   quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
@@ -246,12 +249,11 @@ def days_on_market(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAYS_ON_MARKET_SQL = """
-WITH v AS (SELECT * FROM listing_batches WHERE bedrooms IS NOT NULL),
-p AS (
-  SELECT id, min(run_date) AS first, max(run_date) AS last FROM v GROUP BY id
-), b AS (
-  SELECT p.id, p.first, p.last, max(v.bedrooms) AS bedrooms
-  FROM p JOIN v ON v.id = p.id AND v.run_date = p.last GROUP BY p.id, p.first, p.last
+WITH p AS (SELECT id, min(run_date) AS first, max(run_date) AS last FROM listing_batches GROUP BY id),
+d AS (SELECT id, max(run_date) AS known FROM listing_batches WHERE bedrooms IS NOT NULL GROUP BY id),
+b AS (
+  SELECT p.id, p.first, p.last, max(l.bedrooms) AS bedrooms
+  FROM p JOIN d ON p.id = d.id JOIN listing_batches l ON l.id = d.id AND l.run_date = d.known GROUP BY p.id, p.first, p.last
 )
 SELECT bedrooms, count(*) AS listings, avg(date_diff('day', first, last)) AS mean_days,
   quantile_cont(date_diff('day', first, last), 0.5) AS median_days
@@ -267,7 +269,7 @@ def relisted_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 RELISTED_LISTINGS_SQL = f"""
 WITH d AS (
-  SELECT id, run_date, min(price) AS price FROM listing_batches WHERE price IS NOT NULL GROUP BY id, run_date
+  SELECT id, run_date, min(price) AS price FROM listing_batches GROUP BY id, run_date
 ), s AS (
   SELECT id, lag(run_date) OVER w AS last_seen_before, run_date AS seen_again,
     lag(price) OVER w AS price_before, price AS price_after
@@ -294,7 +296,7 @@ WITH s AS (
   SELECT id, location FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, length(location) ASC, location DESC) AS rn FROM c
   ) WHERE rn = 1
-), e AS ({PRICE_CHANGE_EVENTS_SQL})
+), e AS ({_SHOWN_PRICE_EVENTS})
 SELECT e.run_date, l.location, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
   count(*) FILTER (WHERE change > 0) AS increases,
   quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
@@ -328,7 +330,8 @@ WITH s AS (
 SELECT p.id, l.location, p.price, p.valid_from, p.last_seen,
   CAST(date_diff('day', p.valid_from, p.last_seen) AS INTEGER) AS days_unchanged
 FROM p LEFT JOIN l ON p.id = l.id
-WHERE p.is_current AND date_diff('day', p.valid_from, p.last_seen) >= {STALE_AFTER_DAYS}
+WHERE p.is_current AND p.price > 0 AND p.last_seen = (SELECT max(run_date) FROM listing_batches)
+  AND date_diff('day', p.valid_from, p.last_seen) >= {STALE_AFTER_DAYS}
 """
 
 
@@ -339,7 +342,7 @@ def price_cut_response(spark: SparkSession, folder: str) -> DataFrame:
 
 PRICE_CUT_RESPONSE_SQL = f"""
 WITH s AS (SELECT id, min(run_date) AS first, max(run_date) AS last FROM listing_batches GROUP BY id),
-e AS ({PRICE_CHANGE_EVENTS_SQL}),
+e AS ({_SHOWN_PRICE_EVENTS}),
 c AS (SELECT id, min(run_date) AS first_cut FROM e WHERE change < 0 GROUP BY id),
 g AS (
   SELECT s.*, c.first_cut FROM s LEFT JOIN c ON s.id = c.id
@@ -369,7 +372,7 @@ WITH sr AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, length(location) ASC, location DESC) AS rn FROM lc
   ) WHERE rn = 1
 ), s AS (SELECT id, min(run_date) AS first, max(run_date) AS last FROM listing_batches GROUP BY id),
-e AS ({PRICE_CHANGE_EVENTS_SQL}),
+e AS ({_SHOWN_PRICE_EVENTS}),
 c AS (SELECT id, min(run_date) AS first_cut FROM e WHERE change < 0 GROUP BY id),
 g AS (
   SELECT s.*, c.first_cut, l.location FROM s LEFT JOIN c ON s.id = c.id JOIN l ON s.id = l.id
@@ -394,3 +397,43 @@ t AS (SELECT search_id, run_date, count(*) AS rows FROM listing_batches GROUP BY
 SELECT r.search_id, r.run_date, t.rows, r.id AS top_id, r.top_rows, r.top_rows / t.rows AS share
 FROM r JOIN t ON r.search_id = t.search_id AND r.run_date = t.run_date WHERE r.rk = 1
 """
+
+
+def location_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose most-shown location changed, with both locations, to catch re-filed listings."""
+    return ops.location_moves(read_table(spark, folder, "listing_showings"))
+
+
+LOCATION_MOVES_SQL = """
+WITH c AS (
+  SELECT id, run_date, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location, count(*) AS n
+  FROM listing_showings GROUP BY ALL
+), m AS (SELECT id, run_date, max(n) AS n FROM c WHERE location <> '' GROUP BY id, run_date),
+d AS (
+  SELECT c.id, c.run_date, min(c.location) AS location FROM c JOIN m ON c.id = m.id AND c.run_date = m.run_date AND c.n = m.n
+  WHERE c.location <> '' GROUP BY c.id, c.run_date HAVING count(*) = 1
+), s AS (
+  SELECT id, run_date, lag(run_date) OVER w AS previous_run_date, lag(location) OVER w AS old_location, location AS new_location
+  FROM d WINDOW w AS (PARTITION BY id ORDER BY run_date)
+)
+SELECT * FROM s WHERE old_location <> new_location
+"""
+
+
+def new_listing_share_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date and location, the share of shown listings that were seen for the first time that day."""
+    searches, history = (read_table(spark, folder, t) for t in ("searches", "listing_history"))
+    return ops.new_listing_share_by_location(_batches(spark, folder), searches, history)
+
+
+NEW_LISTING_SHARE_BY_LOCATION_SQL = """
+WITH f AS (
+  SELECT id, min(run_date) AS run_date FROM listing_batches
+  WHERE id NOT IN (SELECT id FROM listing_history WHERE id IS NOT NULL) GROUP BY id
+), b AS (
+  SELECT DISTINCT run_date, lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')) AS location, id
+  FROM listing_batches JOIN searches USING (search_id)
+)
+SELECT b.run_date, location, count(f.id) AS new_listings, count(*) AS listings, count(f.id) / count(*) AS new_share
+FROM b LEFT JOIN f ON b.id = f.id AND b.run_date = f.run_date GROUP BY b.run_date, location
+"""

@@ -8,6 +8,8 @@ from homeledger.functions.html import Match
 from homeledger.operators import crawl as ops
 from homeledger.operators import extraction as X
 from homeledger.sources import tables
+from homeledger.session import fresh_path
+from homeledger.sources.quarantine import set_aside
 from homeledger.sources.tables import read_table, table_path
 
 # Site root of the result-page URLs the URL job builds, and how many pages it plans per search.
@@ -58,28 +60,28 @@ SELECT search_id, page_no, url, html, fetched_at, fetches FROM r WHERE rn = 1
 
 def select_listing_section(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored page's listings-section text, or the no_listings_section error."""
-    return X.select_listing_section(X.parse_result_pages(_pages(spark, folder), with_text=True, with_cards=False, spread=True))
+    return X.select_listing_section(X.parse_result_pages(_pages(spark, folder), with_text=True, with_cards=False))
 
 
 def next_page_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each stored page's pager has a next link with a target."""
-    return X.next_page_flags(X.parse_result_pages(_pages(spark, folder), with_cards=False, spread=True))
+    return X.next_page_flags(X.parse_result_pages(_pages(spark, folder), with_cards=False))
 
 
 def page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of pager items shown on each stored page."""
-    return X.page_counts(X.parse_result_pages(_pages(spark, folder), with_cards=False, spread=True))
+    return X.page_counts(X.parse_result_pages(_pages(spark, folder), with_cards=False))
 
 
 def explode_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listing card inside each stored page's listings section."""
-    cards = X.explode_cards(X.parse_result_pages(_pages(spark, folder), spread=True))
+    cards = X.explode_cards(X.parse_result_pages(_pages(spark, folder)))
     return cards.select("search_id", "page_no", "fetched_at", "card_pos", "id")
 
 
 def card_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Raw title, description, address, date, price, term and room texts of every stored card."""
-    return X.card_fields(X.parse_result_pages(_pages(spark, folder), spread=True))
+    return X.card_fields(X.parse_result_pages(_pages(spark, folder)))
 
 
 def crawl_prefix(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +96,8 @@ def crawl_resume_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_result_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored result pages turned into clean listings with their page positions; rejects quarantined."""
-    return ops.ingest_pages(ops.crawl(_pages(spark, folder)), on_error="quarantine").good
+    split = ops.ingest_pages(ops.crawl(_pages(spark, folder)), on_error="quarantine")
+    return set_aside(split, fresh_path(spark, "page-rejects"))
 
 
 def page_error_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,4 +117,4 @@ FOREIGN_PAGE_FIELDS = [
 def foreign_page_selectors(spark: SparkSession, folder: str) -> DataFrame:
     """Selector-driven extraction applied to generic web pages not written for it."""
     pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "html")
-    return X.extract_fields(pages, ("page_id",), FOREIGN_PAGE_FIELDS, spread=True)
+    return X.extract_fields(pages, ("page_id",), FOREIGN_PAGE_FIELDS)

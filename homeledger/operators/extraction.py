@@ -131,42 +131,21 @@ def read_listing_page(html: str | None, sel: ListingPageSelectors, with_text: bo
     }
 
 
-def spread_for_python(scan: DataFrame) -> DataFrame:
-    """Give a CPU-heavy Python pass over a file scan at least one task per core.
-
-    Only for a DataFrame that is a plain scan (and projection): counting its
-    splits plans the scan without running anything.  Large inputs arrive in
-    many splits and are left alone; a small input stored as a few files is
-    redistributed round-robin first.
-    """
-    try:
-        want = scan.sparkSession.sparkContext.defaultParallelism
-        have = scan.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return scan
-    return scan.repartition(want) if have < want else scan
-
-
 def parse_result_pages(
     pages: DataFrame,
     selectors: ListingPageSelectors = DEFAULT_SELECTORS,
     keep: tuple[str, ...] = ("search_id", "page_no", "url", "fetched_at"),
     with_text: bool = False,
     with_cards: bool = True,
-    spread: bool = False,
 ) -> DataFrame:
     """One compact record per stored page: ``keep`` columns plus the parsed page fields.
 
     The HTML is parsed once, in Arrow batches on the executors; the output
     carries no HTML.  Pass ``with_text`` for the listings section's text and
-    ``with_cards=False`` when only page-level flags are needed, and
-    ``spread`` when ``pages`` is a direct file scan that may have fewer
-    splits than cores.
+    ``with_cards=False`` when only page-level flags are needed.
     """
     keep = tuple(keep)
     source = pages.select(*keep, *([] if "html" in keep else ["html"]))
-    source = spread_for_python(source) if spread else source
     key_fields = [source.schema[c] for c in keep]
     out_schema = T.StructType(key_fields + PAGE_FIELDS)
 
@@ -271,12 +250,11 @@ def _read_field(doc, f: Field):
 
 
 def extract_fields(
-    pages: DataFrame, keep: tuple[str, ...], fields: list[Field], html_col: str = "html", spread: bool = False
+    pages: DataFrame, keep: tuple[str, ...], fields: list[Field], html_col: str = "html"
 ) -> DataFrame:
     """Apply selector fields to every page; one output column per field, one row per page."""
     keep = tuple(keep)
     source = pages.select(*keep, html_col)
-    source = spread_for_python(source) if spread else source
     out_schema = T.StructType([source.schema[c] for c in keep] + [T.StructField(f.name, _FIELD_TYPES[f.kind][0]) for f in fields])
     fields = list(fields)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import cleaning as C
+from homeledger.operators.models import normal_location
 from homeledger.schema import LISTING_COLUMNS
 from homeledger.session import day_start_micros, MICROS_PER_HOUR, utc_date
 
@@ -262,9 +263,10 @@ def term_counts(history: DataFrame) -> DataFrame:
 def price_cut_report(rows: DataFrame) -> DataFrame:
     """Per run date: listings repriced since their previous date, how many went down or up, and the median cut.
 
-    Cuts are measured in pounds and as a fraction of the earlier price.
+    Cuts are measured in pounds and as a fraction of the earlier price.  A price
+    of 0 means that none was shown, so such sightings are passed over.
     """
-    events = price_change_events(rows)
+    events = price_change_events(rows.filter("price > 0"))
     cut = F.when(F.col("change") < 0, -F.col("change"))
     cut_share = F.when((F.col("change") < 0) & (F.col("old_price") > 0), -F.col("change") / F.col("old_price"))
     return events.groupBy("run_date").agg(
@@ -279,16 +281,18 @@ def price_cut_report(rows: DataFrame) -> DataFrame:
 def days_on_market(rows: DataFrame) -> DataFrame:
     """For listings no longer shown on the latest run date: days from first to last sighting, per bedroom count.
 
-    A listing's bedroom count is the greatest one among its rows of its last date.
+    A listing's bedroom count is the greatest one of the last date that has any;
+    listings that never have one are left out.
     """
     latest = rows.agg(F.max("run_date")).scalar()
-    per_id = rows.filter(F.col("bedrooms").isNotNull()).groupBy("id").agg(
+    daily = rows.groupBy("id", "run_date").agg(F.max("bedrooms").alias("bedrooms"))
+    per_id = daily.groupBy("id").agg(
         F.min("run_date").alias("first"),
-        F.max(F.struct("run_date", "bedrooms")).alias("last"),
+        F.max("run_date").alias("last"),
+        F.max(F.when(F.col("bedrooms").isNotNull(), F.struct("run_date", "bedrooms"))).alias("rooms"),
     )
-    gone = per_id.filter(F.col("last")["run_date"] < latest).select(
-        F.col("last")["bedrooms"].alias("bedrooms"),
-        F.date_diff(F.col("last")["run_date"], F.col("first")).alias("days"),
+    gone = per_id.filter((F.col("last") < latest) & F.col("rooms").isNotNull()).select(
+        F.col("rooms")["bedrooms"].alias("bedrooms"), F.date_diff("last", "first").alias("days")
     )
     return gone.groupBy("bedrooms").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -298,8 +302,11 @@ def days_on_market(rows: DataFrame) -> DataFrame:
 
 
 def relisted_listings(rows: DataFrame, min_gap_days: int = 14) -> DataFrame:
-    """Listings that vanished for at least ``min_gap_days`` between two sightings, with prices either side."""
-    daily = daily_prices(rows)
+    """Listings that vanished for at least ``min_gap_days`` between two sightings, with prices either side.
+
+    A sighting without a price counts as one; its price is then null.
+    """
+    daily = rows.groupBy("id", "run_date").agg(F.min("price").alias("price"))
     w = Window.partitionBy("id").orderBy("run_date")
     steps = daily.select(
         "id",
@@ -316,7 +323,7 @@ def relisted_listings(rows: DataFrame, min_gap_days: int = 14) -> DataFrame:
 
 def price_cut_report_by_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """``price_cut_report`` per run date and location; each listing counts under its own location."""
-    events = price_change_events(rows).join(locations, "id")
+    events = price_change_events(rows.filter("price > 0")).join(locations, "id")
     cut = F.when(F.col("change") < 0, -F.col("change"))
     cut_share = F.when((F.col("change") < 0) & (F.col("old_price") > 0), -F.col("change") / F.col("old_price"))
     return events.groupBy("run_date", "location").agg(
@@ -329,12 +336,13 @@ def price_cut_report_by_location(rows: DataFrame, locations: DataFrame) -> DataF
 
 
 def stale_listings(rows: DataFrame, locations: DataFrame, min_days: int = 28) -> DataFrame:
-    """Listings still shown whose current asking price has held for at least ``min_days``, with their location.
+    """Listings shown on the latest run date whose current asking price has held for at least ``min_days``, with their location.
 
     Candidates for a price cut: the current price period started ``days_unchanged``
     days before the listing's last sighting.
     """
-    periods = listing_price_periods(rows).filter(F.col("is_current"))
+    latest = rows.agg(F.max("run_date")).scalar()
+    periods = listing_price_periods(rows).filter(F.col("is_current") & (F.col("price") > 0) & (F.col("last_seen") == latest))
     days = F.date_diff(F.col("last_seen"), F.col("valid_from"))
     return (
         periods.filter(days >= min_days)
@@ -353,7 +361,7 @@ def price_cut_response(rows: DataFrame, locations: DataFrame | None = None) -> D
     """
     latest = rows.agg(F.max("run_date")).scalar()
     spans = rows.groupBy("id").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
-    cuts = price_change_events(rows).filter(F.col("change") < 0).groupBy("id").agg(F.min("run_date").alias("first_cut"))
+    cuts = price_change_events(rows.filter("price > 0")).filter(F.col("change") < 0).groupBy("id").agg(F.min("run_date").alias("first_cut"))
     gone = spans.filter(F.col("last") < latest).join(cuts, "id", "left")
     keys = [F.col("first_cut").isNotNull().alias("was_cut")]
     if locations is not None:
@@ -380,3 +388,32 @@ def search_top_listing_share(rows: DataFrame) -> DataFrame:
         "search_id", "run_date", "rows", F.col("id").alias("top_id"), "top_rows",
         (F.col("top_rows") / F.col("rows")).alias("share"),
     )
+
+
+def location_moves(showings: DataFrame) -> DataFrame:
+    """Changes of a listing's most-shown location from one of its run dates to the next.
+
+    Locations are normalized; null and empty ones are passed over.  A date on which
+    several share the lead settles nothing and is skipped.
+    """
+    shown = showings.withColumn("location", normal_location("location")).filter("location <> ''")
+    counts = shown.groupBy("id", "run_date", "location").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max("n").over(Window.partitionBy("id", "run_date"))
+    leading = counts.withColumn("best", best).filter("n = best").groupBy("id", "run_date")
+    settled = leading.agg(F.count(F.lit(1)).alias("leaders"), F.min("location").alias("location")).filter("leaders = 1")
+    w = Window.partitionBy("id").orderBy("run_date")
+    steps = settled.select(
+        "id", "run_date", F.lag("run_date").over(w).alias("previous_run_date"),
+        F.lag("location").over(w).alias("old_location"), F.col("location").alias("new_location"),
+    )
+    return steps.filter("old_location <> new_location")
+
+
+def new_listing_share_by_location(rows: DataFrame, searches: DataFrame, history: DataFrame) -> DataFrame:
+    """Per run date and location: listings shown, and those seen for the first time that day anywhere."""
+    first = rows.groupBy("id").agg(F.min("run_date").alias("run_date")).join(history.select("id"), "id", "left_anti")
+    places = searches.select("search_id", normal_location("location").alias("location"))
+    shown = rows.select("search_id", "run_date", "id").join(places, "search_id").select("run_date", "location", "id").distinct()
+    marked = shown.join(first.withColumn("is_new", F.lit(1)), ["id", "run_date"], "left")
+    counted = marked.groupBy("run_date", "location").agg(F.count("is_new").alias("new_listings"), F.count(F.lit(1)).alias("listings"))
+    return counted.withColumn("new_share", F.col("new_listings") / F.col("listings"))

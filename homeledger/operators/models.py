@@ -20,10 +20,17 @@ from homeledger.functions import cleaning as C
 TERM_FEATURES = ["Freehold", "Leasehold", "Share of freehold", "Chain free"]
 
 
+def normal_location(name: str) -> Column:
+    """A location in lower case, without white space around it."""
+    return F.lower(F.regexp_replace(name, "^\\s+|\\s+$", ""))
+
+
 def listing_locations(rows: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each listing's normalized search location: the one it was shown under most, ties by name."""
-    location = F.lower(F.regexp_replace("location", "^\\s+|\\s+$", ""))
-    shown = rows.join(searches.select("search_id", location.alias("location")), "search_id")
+    """Each listing's normalized search location: the one it was shown under most.
+
+    Of several shown equally often, the shortest name counts, and of those the last in order.
+    """
+    shown = rows.join(searches.select("search_id", normal_location("location").alias("location")), "search_id")
     counts = shown.groupBy("id", "location").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("id").agg(F.max(F.struct("n", (F.lit(0) - F.length("location")).alias("k"), "location")).alias("b"))
     return best.select("id", F.col("b.location").alias("location"))
@@ -52,7 +59,7 @@ def _pipeline() -> Pipeline:
                 outputCol="features",
                 handleInvalid="keep",
             ),
-            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, solver="normal"),
+            LinearRegression(featuresCol="features", labelCol="log_price", regParam=0.01, elasticNetParam=0.0, solver="l-bfgs"),
         ]
     )
 

@@ -75,10 +75,21 @@ LISTING_BATCHES_SCHEMA = T.StructType(
     + [f for f in LISTING_SCHEMA.fields if f.name != "finger_print"]
 )
 
+LISTING_SHOWINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("page_no", T.LongType()),
+        T.StructField("card_pos", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "searches": SEARCHES_SCHEMA,
     "result_pages": RESULT_PAGES_SCHEMA,
     "listing_cards": LISTING_CARDS_SCHEMA,
     "listing_batches": LISTING_BATCHES_SCHEMA,
     "listing_history": LISTING_SCHEMA,
+    "listing_showings": LISTING_SHOWINGS_SCHEMA,
 }

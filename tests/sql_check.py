@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["searches", "result_pages", "listing_cards", "listing_batches", "listing_history", "orders", "pages"]
+TABLES = ["searches", "result_pages", "listing_cards", "listing_batches", "listing_history", "listing_showings", "orders", "pages"]
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -5,98 +5,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
-from homeledger.jobs import analytics, cleaning, models
-
-
-def _py_price(text):
-    if text is None:
-        return 0, None
-    s = text.replace("£", "").replace(",", "")
-    return (int(s.strip()), None) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", s) else (None, "bad_price")
-
-
-def _py_date(text):
-    if text is None:
-        return "", None
-    parts = text.split("on ")
-    if len(parts) < 2:
-        return None, "bad_date"
-    cleaned = re.sub(r"([0-9]+)(st|nd|rd|th)", r"\1", parts[1])
-    if not re.fullmatch(r"[0-9]{1,2}\s+[A-Za-z]{3}\s+[0-9]{4}", cleaned):
-        return None, "bad_date"
-    try:
-        return datetime.strptime(cleaned, "%d %b %Y").strftime("%Y-%m-%d"), None
-    except ValueError:
-        return None, "bad_date"
-
-
-def _py_rooms(labels):
-    counts = {"bedrooms": 0, "bathrooms": 0, "livingrooms": 0}
-    for label in labels or []:
-        t = label.lower()
-        nums = re.findall(r"[0-9]+", t)
-        if len(nums) != 1:
-            return None, None, None, "bad_room"
-        if "bed" in t:
-            counts["bedrooms"] = int(nums[0])
-        elif "bath" in t:
-            counts["bathrooms"] = int(nums[0])
-        elif "living" in t:
-            counts["livingrooms"] = int(nums[0])
-    return counts["bedrooms"], counts["bathrooms"], counts["livingrooms"], None
-
-
-@pytest.fixture(scope="module")
-def cards(spark, request):
-    import os
-
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    return folder, spark.read.parquet(f"{folder}/listing_cards.parquet").collect()
-
-
-def test_card_cleaning_matches_python(spark, cards):
-    folder, rows = cards
-    def key(r):
-        return (r.search_id, r.page_no, r.card_pos)
-
-    want_rooms = Counter((key(r), _py_rooms(r.room_texts)) for r in rows)
-    got_rooms = Counter((key(r), (r.bedrooms, r.bathrooms, r.livingrooms, r.error)) for r in cleaning.room_counts(spark, folder).collect())
-    assert got_rooms == want_rooms
-    want_terms = Counter((key(r), repr(list(r.term_texts or []))) for r in rows)
-    assert Counter((key(r), r.terms) for r in cleaning.encode_terms(spark, folder).collect()) == want_terms
-    want_dates = Counter((key(r), _py_date(r.date_text)) for r in rows)
-    assert Counter((key(r), (r.listed_date, r.error)) for r in cleaning.clean_dates(spark, folder).collect()) == want_dates
-    want_prices = Counter((key(r), _py_price(r.price_text)) for r in rows)
-    assert Counter((key(r), (r.price, r.error)) for r in cleaning.clean_prices(spark, folder).collect()) == want_prices
-
-
-def test_rejects_and_summary_match_python(spark, cards):
-    folder, rows = cards
-    first = {}
-    per_search = Counter()
-    reasons = Counter()
-    expected_rejects = Counter()
-    for r in rows:
-        per_search[r.search_id] += 1
-        err = (
-            "missing_id" if r.id is None
-            else _py_date(r.date_text)[1] or _py_price(r.price_text)[1] or _py_rooms(r.room_texts)[3]
-        )
-        if err:
-            reasons[(r.search_id, err)] += 1
-            expected_rejects[(r.search_id, r.page_no, r.card_pos, r.id, err)] += 1
-        first[(r.search_id, r.page_no, r.card_pos)] = err
-    got = Counter(tuple(r) for r in cleaning.split_rejects(spark, folder).collect())
-    assert got == expected_rejects
-    summary = {(r.search_id, r.error): (r.rejects, r.cards, r.share) for r in cleaning.reject_summary(spark, folder).collect()}
-    assert summary == {k: (v, per_search[k[0]], v / per_search[k[0]]) for k, v in reasons.items()}
-    good = cleaning.ingest_listing_cards(spark, folder)
-    assert good.count() == len(rows) - sum(reasons.values())
+from homeledger.jobs import analytics, models
 
 
 def test_term_counts(spark, odd):

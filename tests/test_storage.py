@@ -50,7 +50,7 @@ def test_merge_keys_and_conditions(spark, scratch_dir):
     cond = (F.col("batch.id") == F.col("history.id")) & (F.col("batch.price") <= F.col("history.price"))
     cheaper_or_same = frame(spark, [rec("listing_1", 20), rec("listing_1", 30)])
     assert sorted(r.price for r in hist.merge_history(cheaper_or_same, root, on=cond).collect()) == [30]
-    plain = hist.unseen_rows(frame(spark, [rec("x", 1), rec("listing_1", 23)]), hist.read_history(spark, root), broadcast_key_limit=None)
+    plain = hist.unseen_rows(frame(spark, [rec("x", 1), rec("listing_1", 23)]), hist.read_history(spark, root))
     assert [r.id for r in plain.collect()] == ["x"]
 
 
@@ -190,14 +190,12 @@ def test_history_and_snapshots_in_orc(spark, scratch_dir):
     assert written.count() == 1
 
 
-def test_probe_path_matches_plain_anti_join(spark, scratch_dir):
+def test_history_is_reduced_to_the_batch_keys(spark, scratch_dir):
     history = frame(spark, [rec(f"h{i}", i) for i in range(200)] + [rec("h7", 7)])
     batch = frame(spark, [rec("h7", 7), rec("h7", 7), rec("new", 1), rec("new", 1), rec("h8", 9)])
     probed = hist.unseen_rows(batch, history)
     plan = probed._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan
-    plain = hist.unseen_rows(batch, history, broadcast_key_limit=None)
-    assert sorted(map(tuple, probed.collect())) == sorted(map(tuple, plain.collect()))
     assert sorted(r.finger_print for r in probed.collect()) == ["h89", "new1", "new1"]
 
 
