@@ -208,9 +208,12 @@ def _across_groups(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent
     asked = asked.select("kind", "other").distinct()
     asked = stored(asked, "queries")
 
+    # A group of one needs no union: its only member is compared at once.
+    roots = groups.select(F.col("component").alias("other")).distinct()
+    alone = asked.join(roots, "other", "anti").select(F.least("kind", "other").alias("a"), F.greatest("kind", "other").alias("b"))
+    asked = asked.join(roots, "other", "semi")
     members = groups.select(F.col("node").alias("kind"), F.col("component").alias("other"))
-    alone = asked.select(F.col("other").alias("kind"), "other").distinct()
-    members = members.join(asked.select("other").distinct(), "other", "semi").select("kind", "other").union(alone).distinct()
+    members = members.join(asked.select("other").distinct(), "other", "semi").select("kind", "other")
     unions = members.join(sets, "kind").select("other", F.explode("shingles").alias("token")).distinct()
     overlap = (
         asked.join(sets, "kind")
@@ -227,4 +230,4 @@ def _across_groups(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent
     pairs = deep.join(opened, deep.kind == opened.a).join(
         member, (F.col("token") == F.col("common")) & (F.col("other") == F.col("within")) & _possible(percent)
     )
-    return _linked(pairs.select("a", "b").distinct(), sets, percent)
+    return _linked(pairs.select("a", "b").union(alone).distinct(), sets, percent)
