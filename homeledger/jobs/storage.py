@@ -189,7 +189,9 @@ def daily_listing_run(spark: SparkSession, folder: str) -> DataFrame:
         history_root=_seed_history(spark, folder),
         snapshot_root=fresh_path(spark, "snapshots"),
         quarantine_root=fresh_path(spark, "quarantine"),
+        serving_table=_table_name("serving"),
         staging_table=_table_name("staging"),
+        serving_location=fresh_path(spark, "serving"),
         staging_location=fresh_path(spark, "staging"),
     )
     return result.inserted

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import crawl as crawl_ops
@@ -45,12 +45,17 @@ class RunReport:
 @dataclass
 class DailyRun:
     """What a daily run wrote, each read back from storage: history inserts, the day's snapshot,
-    its quarantined pages and cards, and why the staging load was skipped (None when it ran)."""
+    its quarantined pages and cards, and why the staging load was skipped (None when it ran).
+
+    ``reports`` shows the snapshot, the inserts and the whole history; ``probe``
+    says whether the serving table exists, whether it is empty, and some of its ids."""
 
     inserted: DataFrame
     snapshot: DataFrame
     rejects: DataFrame
     staging_error: str | None
+    reports: dict[str, RunReport]
+    probe: Row
 
 
 def daily_run(
@@ -59,14 +64,17 @@ def daily_run(
     history_root: str,
     snapshot_root: str,
     quarantine_root: str,
+    serving_table: str,
     staging_table: str,
+    serving_location: str | None = None,
     staging_location: str | None = None,
     selectors: X.ListingPageSelectors = X.DEFAULT_SELECTORS,
 ) -> DailyRun:
     """One day's run: pages fetched on ``day`` (UTC) become listings, a snapshot, history inserts and a staging load.
 
     Rejected pages and cards are written to ``quarantine_root`` under the
-    day, as a new attempt when the day is run again.  The staging load appends the whole history; when the history holds
+    day, as a new attempt when the day is run again.  The serving table is created if absent and
+    probed before the staging load, which appends the whole history; when the history holds
     text too long for the serving tables that load fails as a whole, and the
     run reports it instead of undoing the history merge.
     """
@@ -76,20 +84,21 @@ def daily_run(
     split = crawl_ops.ingest_pages(crawled, on_error="quarantine")
     write_attempt(split.rejects, quarantine_root, "run_date", day)
     snap = snapshots.write_snapshot(split.good, snapshot_root, day)
-    RunReport.of(snap)
     inserted = hist.merge_history(snap.select(*LISTING_COLUMNS), history_root, label=f"run-{day}")
-    RunReport.of(inserted)
+    history = hist.read_history(spark, history_root)
+    reports = {name: RunReport.of(df) for name, df in (("snapshot", snap), ("inserted", inserted), ("history", history))}
+    serving.ensure_table(spark, serving_table, serving_location)
+    probe = serving.probe_table(spark, serving_table).first()
     staging_error = None
-    serving.ensure_table(spark, staging_table, staging_location)
     try:
-        serving.load_staging(hist.read_history(spark, history_root), staging_table, staging_location)
+        serving.load_staging(history, staging_table, staging_location)
     except serving.StagingLoadError as exc:
         staging_error = str(exc)
         log.warning("staging load skipped: %s", exc)
-    rejects = read_latest_attempts(spark, quarantine_root, "run_date").filter(F.col("run_date") == F.lit(day).cast("date"))
+    rejects = read_latest_attempts(spark, quarantine_root).filter(F.col("run_date") == F.lit(day).cast("date"))
     # Everything returned is read back from storage, so the parsed pages can go.
     crawled.release()
-    return DailyRun(inserted, snap, rejects, staging_error)
+    return DailyRun(inserted, snap, rejects, staging_error, reports, probe)
 
 
 def conformed_batch(rows: DataFrame) -> DataFrame:
@@ -110,5 +119,5 @@ def replay_merges(batches: DataFrame, history_root: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, history_root: str) -> DataFrame:
-    """Replace the history by its distinct whole rows, as a new version; return it."""
+    """Put the history's distinct whole rows in its place; return them."""
     return hist.rewrite_history(spark, history_root, quality.dedupe_rows)

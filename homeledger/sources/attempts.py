@@ -1,34 +1,23 @@
-"""Append-only outputs keyed by a batch or day, where a rerun adds an attempt instead of deleting.
+"""Outputs keyed by a batch or day, where a rerun takes the place of the earlier attempt.
 
-Layout: ``<root>/<key>=<value>/attempt=<UTC time>-<id>/part-*``.  A rerun of
-the same key (a replayed micro-batch, a repeated daily run) writes a new,
-later attempt folder; readers keep only the latest attempt of each key.
-Nothing already written is ever removed.
+A rerun of the same key (a replayed micro-batch, a repeated daily run)
+commits a new folder; readers see the latest completed attempt of each key,
+also when it holds no rows.  Nothing already written is removed.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def attempt_path(root: str, key: str, value) -> str:
-    """A new folder for one attempt at writing ``key=value``."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{root}/{key}={value}/attempt={stamp}-{uuid.uuid4().hex[:6]}"
+from homeledger.sources.commits import commit, read_committed
 
 
-def write_attempt(df: DataFrame, root: str, key: str, value, fmt: str = "parquet") -> str:
-    path = attempt_path(root, key, value)
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return path
+def write_attempt(df: DataFrame, root: str, key: str, value, fmt: str = "parquet") -> DataFrame:
+    """Write the rows of ``key=value`` and return them read back, with the ``key`` column."""
+    return commit(df.withColumn(key, F.lit(value)), root, slot=f"{key}={value}", fmt=fmt)
 
 
-def read_latest_attempts(spark: SparkSession, root: str, key: str, fmt: str = "parquet") -> DataFrame:
-    """Every key's rows from its latest attempt, with the ``key`` column and without ``attempt``."""
-    df = spark.read.format(fmt).load(root)
-    latest = df.groupBy(key).agg(F.max("attempt").alias("attempt"))
-    return df.join(latest, [key, "attempt"], "left_semi").drop("attempt")
+def read_latest_attempts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Every key's rows from its latest completed attempt, with the key column."""
+    return read_committed(spark, root, fmt)

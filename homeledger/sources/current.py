@@ -1,8 +1,7 @@
 """The current-state table: one row per listing with its latest seen values.
 
-Each upsert writes the merged table as a new attempt folder; the latest
-attempt is the current table, and earlier ones stay on storage, so a stopped
-upsert never leaves a half-written table in view.
+Each upsert commits the merged table in place of the one before it, which
+stays on storage, so a stopped upsert leaves the current table as it was.
 """
 
 from __future__ import annotations
@@ -10,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators.lifecycle import upsert_current
-from homeledger.sources.attempts import read_latest_attempts, write_attempt
-from homeledger.sources.tables import TableNotFoundError, load_table
-
-_KEY = "table"
-_VALUE = "current"
+from homeledger.sources.commits import commit, read_committed
+from homeledger.sources.tables import TableNotFoundError
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table; ``TableNotFoundError`` when nothing was upserted yet."""
-    load_table(spark, root)
-    return read_latest_attempts(spark, root, _KEY).drop(_KEY)
+    return read_committed(spark, root)
 
 
 def upsert_batch(batch: DataFrame, root: str) -> DataFrame:
@@ -28,10 +23,8 @@ def upsert_batch(batch: DataFrame, root: str) -> DataFrame:
 
     Older rows never replace newer ones, whatever order batches arrive in.
     """
-    spark = batch.sparkSession
     try:
-        current = read_current(spark, root)
+        current = read_current(batch.sparkSession, root)
     except TableNotFoundError:
         current = None
-    write_attempt(upsert_current(current, batch), root, _KEY, _VALUE)
-    return read_current(spark, root)
+    return commit(upsert_current(current, batch), root, replaces_all=True)

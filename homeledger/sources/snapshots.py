@@ -3,7 +3,8 @@
 Snapshots live under one root partitioned by ``snapshot_date``.  Writing a
 date replaces only that date's partition (dynamic partition overwrite), so
 a rerun on the same date replaces its earlier snapshot and leaves every
-other date untouched.  An empty batch writes nothing and keeps what is there.
+other date untouched.  An empty batch writes nothing and keeps what is there;
+before any snapshot was written it reads back as an empty one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.schema import LISTING_COLUMNS, POSITION_COLUMNS
+from homeledger.sources.tables import TableNotFoundError, load_table
 
 SNAPSHOT_COLUMNS = ["snapshot_date", *POSITION_COLUMNS, *LISTING_COLUMNS]
 
@@ -29,9 +31,12 @@ def write_snapshot(rows: DataFrame, root: str, snapshot_date, fmt: str = "parque
             .format(fmt)
             .save(root)
         )
-    return read_snapshots(spark, root, fmt).filter(F.col("snapshot_date") == day)
+    try:
+        return read_snapshots(spark, root, fmt).filter(F.col("snapshot_date") == day)
+    except TableNotFoundError:
+        return spark.createDataFrame([], data.schema)
 
 
 def read_snapshots(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """All snapshots, with ``snapshot_date`` read from the partition folders."""
-    return spark.read.format(fmt).load(root).select(*SNAPSHOT_COLUMNS)
+    return load_table(spark, root, fmt).select(*SNAPSHOT_COLUMNS)

@@ -18,7 +18,8 @@ class TableNotFoundError(LookupError):
     """No table exists at the given path."""
 
 
-def _is_missing_path(exc: AnalysisException) -> bool:
+def is_missing_path(exc: AnalysisException) -> bool:
+    """Whether a read failed because no table is stored at its path."""
     cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     name = cond() if cond else None
     # A folder holding no committed data files (only a stopped write's hidden
@@ -35,7 +36,7 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
-        if _is_missing_path(exc):
+        if is_missing_path(exc):
             raise TableNotFoundError(path) from exc
         raise
 

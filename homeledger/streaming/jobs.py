@@ -6,7 +6,7 @@ restarted with the same folder neither loses nor repeats a slice:
 * statistics use Spark's stateful streaming aggregation (state in the checkpoint);
 * snapshots use the Parquet file sink, whose commit log makes output exactly-once;
 * history merges and page ingestion use ``foreachBatch``; each micro-batch
-  writes a new attempt folder under its batch id and readers keep the latest
+  commits its output under its batch id and readers keep the latest
   attempt of each batch, so a slice replayed after a stop neither adds to nor
   deletes what an earlier attempt wrote.
 """
@@ -64,7 +64,7 @@ def start_price_stats(rows: DataFrame, out: str, checkpoint: str, available_now:
 
 def read_price_stats(spark: SparkSession, out: str) -> DataFrame:
     """The statistics as of the latest completed micro-batch."""
-    df = read_latest_attempts(spark, out, "batch_id")
+    df = read_latest_attempts(spark, out)
     latest = df.agg(F.max("batch_id")).scalar()
     return df.filter(F.col("batch_id") == latest).select(
         "bedrooms", "rows", "min", "max", (F.col("total").cast("double") / F.col("rows")).alias("mean")
@@ -108,9 +108,13 @@ def start_history_merge(rows: DataFrame, history_root: str, rejects_root: str, c
     """
 
     def merge(df: DataFrame, batch_id: int):
-        split = records.conform_listings(df, on_error="quarantine")
-        write_attempt(split.rejects, rejects_root, "batch_id", batch_id)
-        hist.merge_history(split.good, history_root, label=f"stream-{batch_id}")
+        df.persist()
+        try:
+            split = records.conform_listings(df, on_error="quarantine")
+            write_attempt(split.rejects, rejects_root, "batch_id", batch_id)
+            hist.merge_history(split.good, history_root, label=f"stream-{batch_id}")
+        finally:
+            df.unpersist()
 
     return _run(rows.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -124,12 +128,11 @@ def start_page_ingest(pages: DataFrame, parsed_root: str, rejects_root: str, che
     """Parse result pages as they arrive into a store of parsed pages; quarantine bad pages and cards.
 
     The parse, the costly step, runs once per arriving page.  Each slice's
-    output goes to a new attempt folder under its ``batch_id``.
+    output is committed under its ``batch_id``.
     """
 
     def ingest(df: DataFrame, batch_id: int):
-        path = write_attempt(X.parse_result_pages(df, keep=PARSED_KEEP), parsed_root, "batch_id", batch_id)
-        stored = df.sparkSession.read.parquet(path)
+        stored = write_attempt(X.parse_result_pages(df, keep=PARSED_KEEP), parsed_root, "batch_id", batch_id)
         page_rej = stored.select(
             "search_id", "page_no", "fetched_at", F.lit(None).cast("bigint").alias("card_pos"),
             F.lit(None).cast("string").alias("id"), X.page_error(stored).alias("error"),
@@ -145,6 +148,6 @@ def start_page_ingest(pages: DataFrame, parsed_root: str, rejects_root: str, che
 
 def listings_from_parsed(spark: SparkSession, parsed_root: str) -> DataFrame:
     """The ingested listings over every page parsed so far: latest fetch per page, crawl prefix, valid cards."""
-    parsed = read_latest_attempts(spark, parsed_root, "batch_id").drop("batch_id")
+    parsed = read_latest_attempts(spark, parsed_root).drop("batch_id")
     c = crawl_ops.crawl_parsed(crawl_ops.latest_parsed(parsed))
     return crawl_ops.ingest_pages(c, on_error="quarantine").good

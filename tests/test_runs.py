@@ -7,7 +7,7 @@ import os
 import uuid
 
 from homeledger.plans import runs
-from homeledger.schema import LISTING_SCHEMA
+from homeledger.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from homeledger.sources import history as hist
 from homeledger.sources import snapshots
 
@@ -37,16 +37,26 @@ def test_two_daily_runs(spark, scratch_dir):
         (1, 2, "u?pn=2", '<div data-testid="regular-listings"></div>', t2),
     ]
     pages = spark.createDataFrame(rows, "search_id bigint, page_no bigint, url string, html string, fetched_at timestamp")
-    roots = {k: os.path.join(scratch_dir, k) for k in ("history", "snapshots", "quarantine", "staging")}
+    roots = {k: os.path.join(scratch_dir, k) for k in ("history", "snapshots", "quarantine", "serving", "staging")}
     hist.create_history(spark.createDataFrame([], LISTING_SCHEMA), roots["history"])
     table = f"staging_{uuid.uuid4().hex[:8]}"
+    serving_table = f"serving_{uuid.uuid4().hex[:8]}"
 
-    first = runs.daily_run(pages, day1, roots["history"], roots["snapshots"], roots["quarantine"], table, roots["staging"])
+    def run(day):
+        return runs.daily_run(
+            pages, day, roots["history"], roots["snapshots"], roots["quarantine"], serving_table, table,
+            roots["serving"], roots["staging"],
+        )
+
+    first = run(day1)
     assert sorted(r.finger_print for r in first.inserted.collect()) == ["listing_1100000", "listing_2200000", "listing_3300000"]
     assert [(r.card_pos, r.error) for r in first.rejects.collect()] == [(1, "bad_room")]
     assert first.staging_error is None
+    assert {name: r.row_count for name, r in first.reports.items()} == {"snapshot": 3, "inserted": 3, "history": 3}
+    assert first.reports["inserted"].columns == LISTING_COLUMNS and len(first.reports["history"].preview) == 3
+    assert (first.probe.exists, first.probe.is_empty) == (True, True)
 
-    second = runs.daily_run(pages, day2, roots["history"], roots["snapshots"], roots["quarantine"], table, roots["staging"])
+    second = run(day2)
     assert [r.finger_print for r in second.inserted.collect()] == ["listing_195000"]
     assert [(r.page_no, r.error) for r in second.rejects.collect()] == [(2, "no_pagination")]
 
@@ -59,6 +69,21 @@ def test_two_daily_runs(spark, scratch_dir):
     # The staging table received the whole history after each run: 3 rows, then 4 more.
     assert spark.table(table).count() == 7
     # Rerunning day 2 inserts nothing new and replaces day 2's snapshot with the same rows.
-    again = runs.daily_run(pages, day2, roots["history"], roots["snapshots"], roots["quarantine"], table, roots["staging"])
+    again = run(day2)
     assert again.inserted.count() == 0
     assert snapshots.read_snapshots(spark, roots["snapshots"]).count() == 5
+
+
+def test_a_day_of_block_pages_and_a_rerun_without_rejects(spark, scratch_dir):
+    day = dt.date(2026, 3, 2)
+    schema = "search_id bigint, page_no bigint, url string, html string, fetched_at timestamp"
+    # Made-up pages: the first fetch was blocked, the second one worked.
+    blocked = (1, 1, "u?pn=1", "<p>blocked</p>", dt.datetime(2026, 3, 2, 9))
+    good = (1, 1, "u?pn=1", page([card("listing_1", 100_000)], False), dt.datetime(2026, 3, 2, 10))
+    paths = [os.path.join(scratch_dir, k) for k in ("history", "snapshots", "quarantine")]
+    tables = [f"{kind}_{uuid.uuid4().hex[:8]}" for kind in ("serving", "staging")]
+    tables += [os.path.join(scratch_dir, kind) for kind in ("serving", "staging")]
+    first = runs.daily_run(spark.createDataFrame([blocked], schema), day, *paths, *tables)
+    assert (first.snapshot.count(), first.inserted.count(), first.rejects.count()) == (0, 0, 1)
+    second = runs.daily_run(spark.createDataFrame([blocked, good], schema), day, *paths, *tables)
+    assert (second.snapshot.count(), second.inserted.count(), second.rejects.count()) == (1, 1, 0)

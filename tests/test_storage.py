@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from homeledger.plans import runs
 from homeledger.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from homeledger.sources import history as hist
+from homeledger.sources import commits as commits_module
 from homeledger.sources import serving, snapshots
 from homeledger.sources.tables import SchemaMismatchError, TableNotFoundError, read_declared
 
@@ -54,32 +55,77 @@ def test_merge_keys_and_conditions(spark, scratch_dir):
     assert [r.id for r in plain.collect()] == ["x"]
 
 
-def test_create_over_a_stopped_creation(spark, scratch_dir):
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the next write stop once its rows are stored and before its commit is recorded."""
+
+    class Stopped(Exception):
+        pass
+
+    def attempt(call):
+        def stop(*_):
+            raise Stopped
+
+        with monkeypatch.context() as patch:
+            # The record is read for the commit's number after the rows were stored.
+            patch.setattr(commits_module, "next_number", stop)
+            with pytest.raises(Stopped):
+                call()
+
+    return attempt
+
+
+def test_create_over_a_stopped_creation(spark, scratch_dir, stop_before_commit):
     root = os.path.join(scratch_dir, "h")
-    # What a creation stopped before its commit leaves behind: only hidden work folders.
-    os.makedirs(os.path.join(root, "version=1", "batch=base", "_temporary", "0"))
+    stop_before_commit(lambda: hist.create_history(frame(spark, [rec("x", 9)]), root))
     with pytest.raises(TableNotFoundError):
         hist.read_history(spark, root)
-    assert hist.create_history(frame(spark, [rec("a", 1)]), root).count() == 1
+    assert [r.id for r in hist.create_history(frame(spark, [rec("a", 1)]), root).collect()] == ["a"]
+
+
+def test_stopped_merge_is_unseen_and_its_rerun_keeps_repeats(spark, scratch_dir, stop_before_commit):
+    root = os.path.join(scratch_dir, "h")
+    hist.create_history(frame(spark, [rec("a", 1)]), root)
+    batch = frame(spark, [rec("b", 2), rec("b", 2)])
+    stop_before_commit(lambda: hist.merge_history(batch, root))
+    assert hist.read_history(spark, root).count() == 1
+    assert hist.merge_history(batch, root).count() == 2
+    assert hist.read_history(spark, root).count() == 3
 
 
-def test_dedupe_keeps_old_version(spark, scratch_dir):
+def test_dedupe_repeats_and_survives_a_stop(spark, scratch_dir, stop_before_commit):
     root = os.path.join(scratch_dir, "h")
     hist.create_history(frame(spark, [rec("a", 1), rec("a", 1), rec("A", 1), rec("a ", 1)]), root)
+    stop_before_commit(lambda: runs.dedupe_history(spark, root))
+    assert hist.read_history(spark, root).count() == 4
     once = runs.dedupe_history(spark, root)
     assert once.count() == 3
     twice = runs.dedupe_history(spark, root)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
-    assert set(hist.layout(spark, root)) == {1, 2, 3}
+    assert sorted(map(tuple, hist.read_history(spark, root).collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_uncommitted_version_is_ignored(spark, scratch_dir):
+def test_tables_do_not_depend_on_success_files(spark, scratch_dir):
     root = os.path.join(scratch_dir, "h")
-    hist.create_history(frame(spark, [rec("a", 1), rec("a", 1)]), root)
-    # A version whose write never committed (no success marker) is not current.
-    frame(spark, [rec("x", 9)]).write.parquet(f"{root}/version=2/batch=base")
-    os.remove(f"{root}/version=2/batch=base/_SUCCESS")
-    assert hist.read_history(spark, root).count() == 2
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.conf.set(key, "false")
+    try:
+        hist.create_history(frame(spark, [rec("a", 1), rec("a", 1)]), root)
+        runs.dedupe_history(spark, root)
+    finally:
+        spark.conf.unset(key)
+    assert hist.read_history(spark, root).count() == 1
+
+
+def test_stopped_upsert_leaves_the_current_table(spark, sf0001, scratch_dir, stop_before_commit):
+    from homeledger.sources.current import read_current, upsert_batch
+    from homeledger.sources.tables import read_table
+
+    batches = read_table(spark, sf0001, "listing_batches")
+    root = os.path.join(scratch_dir, "current")
+    before = upsert_batch(batches, root).count()
+    stop_before_commit(lambda: upsert_batch(batches.limit(1), root))
+    assert read_current(spark, root).count() == before
 
 
 def _batch_rows(spark):
@@ -95,19 +141,21 @@ def _batch_rows(spark):
     )
 
 
-def test_replay_resumes(spark, scratch_dir):
+def test_replay_resumes(spark, scratch_dir, stop_before_commit):
     batches = _batch_rows(spark)
     full = os.path.join(scratch_dir, "full")
     hist.create_history(frame(spark, [rec("b", 2)]), full)
     expected = sorted((r.id, r.price) for r in runs.replay_merges(batches, full).collect())
     assert expected == [("a", 1), ("a", 7), ("b", 2), ("c", 3), ("c", 3)]
-    # Stop after the first date, then restart the whole replay.
+    # Merge the first date, stop in the middle of the rest, then restart the whole replay.
     part = os.path.join(scratch_dir, "part")
     hist.create_history(frame(spark, [rec("b", 2)]), part)
     runs.replay_merges(batches.filter(F.col("run_date") == dt.date(2026, 3, 2)), part)
+    stop_before_commit(lambda: runs.replay_merges(batches, part))
+    assert sorted(r.id for r in hist.read_history(spark, part).collect()) == ["a", "b"]
     resumed = sorted((r.id, r.price) for r in runs.replay_merges(batches, part).collect())
     assert resumed == expected
-    assert hist.merged_labels(spark, part) == {"run-2026-03-02", "run-2026-03-03", "run-2026-03-04"}
+    assert {r.label for r in hist.merged_labels(spark, part).collect()} == {"run-2026-03-02", "run-2026-03-03", "run-2026-03-04"}
     again = sorted((r.id, r.price) for r in runs.replay_merges(batches, part).collect())
     assert again == expected
 
@@ -199,17 +247,18 @@ def test_history_is_reduced_to_the_batch_keys(spark, scratch_dir):
     assert sorted(r.finger_print for r in probed.collect()) == ["h89", "new1", "new1"]
 
 
-def test_attempts_keep_everything_and_read_the_latest(spark, scratch_dir):
+def test_the_latest_attempt_counts_even_without_rows(spark, scratch_dir):
     from homeledger.sources.attempts import read_latest_attempts, write_attempt
 
     root = os.path.join(scratch_dir, "out")
-    first = write_attempt(spark.createDataFrame([(1,), (2,)], "v int"), root, "batch_id", 0)
+    write_attempt(spark.createDataFrame([(1,), (2,)], "v int"), root, "batch_id", 0)
     write_attempt(spark.createDataFrame([(3,)], "v int"), root, "batch_id", 1)
-    # A replay of batch 0 writes a later attempt; the first one stays on storage.
+    # A replay of batch 0 takes the place of its first attempt.
     write_attempt(spark.createDataFrame([(1,), (2,), (2,)], "v int"), root, "batch_id", 0)
-    got = sorted((r.batch_id, r.v) for r in read_latest_attempts(spark, root, "batch_id").collect())
+    got = sorted((r.batch_id, r.v) for r in read_latest_attempts(spark, root).collect())
     assert got == [(0, 1), (0, 2), (0, 2), (1, 3)]
-    assert os.path.isdir(first)
+    write_attempt(spark.createDataFrame([], "v int"), root, "batch_id", 0)
+    assert [(r.batch_id, r.v) for r in read_latest_attempts(spark, root).collect()] == [(1, 3)]
 
 
 def test_current_table_upserts_in_any_order(spark, sf0001, scratch_dir):
