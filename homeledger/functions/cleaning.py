@@ -135,7 +135,7 @@ def parse_room_labels(labels) -> Column:
     """One pass over room labels: struct(bad, bedrooms, bathrooms, livingrooms).
 
     Each label, lower-cased, must hold exactly one run of ASCII digits, else
-    ``bad`` is true.  A label is a bedroom count if it contains 'bed', else a
+    ``bad`` is true; so it is for a count of rooms too large for a bigint.  A label is a bedroom count if it contains 'bed', else a
     bathroom count if it contains 'bath', else a living-room count if it
     contains 'living'; the last label of a kind wins.  Kinds never seen are null.
     """
@@ -147,7 +147,10 @@ def parse_room_labels(labels) -> Column:
     def step(acc: Column, p: Column) -> Column:
         one = F.coalesce(F.size(p["n"]) == 1, F.lit(False))
         value = F.get(p["n"], 0).try_cast("bigint")
-        fields = [(acc["bad"] | ~one).alias("bad")]
+        counts_rooms = F.lit(False)
+        for _, word in ROOM_KINDS:
+            counts_rooms = counts_rooms | p["t"].contains(word)
+        fields = [(acc["bad"] | ~one | (counts_rooms & value.isNull())).alias("bad")]
         earlier: list[str] = []
         for kind, word in ROOM_KINDS:
             cond = one & p["t"].contains(word)
@@ -197,7 +200,14 @@ def parse_terms_literal(literal) -> Column:
         def unescape(s: Column) -> Column:
             for esc, ch in (("\\n", "\n"), ("\\r", "\r"), ("\\t", "\t"), ("\\'", "'"), ('\\"', '"')):
                 s = F.replace(s, F.lit(esc), F.lit(ch))
-            return s
+            # What follows each \x starts with a character's code in two hexadecimal digits.
+            coded = F.transform(
+                F.split(s, "\\\\x"),
+                lambda part, i: F.when(i == 0, part).otherwise(
+                    F.concat(F.char(F.conv(F.substring(part, 1, 2), 16, 10).cast("bigint")), F.substr(part, F.lit(3)))
+                ),
+            )
+            return F.array_join(coded, "")
 
         return F.array_join(F.transform(pieces, unescape), "\\")
 

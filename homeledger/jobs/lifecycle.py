@@ -238,7 +238,7 @@ WITH e AS ({_SHOWN_PRICE_EVENTS})
 SELECT run_date, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
   count(*) FILTER (WHERE change > 0) AS increases,
   quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
-  quantile_cont(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
+  quantile_disc(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
 FROM e GROUP BY run_date
 """
 
@@ -300,7 +300,7 @@ WITH s AS (
 SELECT e.run_date, l.location, count(*) AS repriced, count(*) FILTER (WHERE change < 0) AS reductions,
   count(*) FILTER (WHERE change > 0) AS increases,
   quantile_cont(-change, 0.5) FILTER (WHERE change < 0) AS median_cut,
-  quantile_cont(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
+  quantile_disc(-change / old_price, 0.5) FILTER (WHERE change < 0 AND old_price > 0) AS median_cut_share
 FROM e JOIN l ON e.id = l.id
 GROUP BY e.run_date, l.location
 """

@@ -37,9 +37,23 @@ def price_stats_first_seen(rows: DataFrame, order: list[str], by: str = "bedroom
 
     Sorting groups by that position gives the order in which the groups were
     first seen, which Spark's unordered aggregation does not keep by itself.
+    Rows are first reduced to one per group and leading ``order`` columns; a
+    null position comes first.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("first")
-    stats = rows.groupBy(by).agg(F.min("price").alias("min"), F.max("price").alias("max"), exact_mean(F.col("price")), first)
+    *leading, last = order
+    per = rows.groupBy(by, *leading).agg(
+        F.min("price").alias("min"),
+        F.max("price").alias("max"),
+        F.sum(F.col("price").cast("decimal(38,0)")).alias("total"),
+        F.count("price").alias("n"),
+        F.when(F.count(last) == F.count(F.lit(1)), F.min(last)).alias(last),
+    )
+    stats = per.groupBy(by).agg(
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        (F.sum("total").cast("double") / F.sum("n")).alias("mean"),
+        F.min(F.struct(*order)).alias("first"),
+    )
     return stats.select(by, "min", "max", "mean", *[F.col("first")[c].alias(f"first_{c}") for c in order])
 
 

@@ -47,12 +47,30 @@ def search_urls(searches: DataFrame, base_url: str, max_pages: int) -> DataFrame
 def latest_page_fetches(pages: DataFrame) -> DataFrame:
     """The latest stored fetch of each (search_id, page_no), and how many fetches were stored.
 
-    Ties on fetch time keep the greatest HTML.  The maximum is combined
-    map-side, so repeated fetches of one page shrink inside each task.
+    Ties on fetch time keep the greatest HTML, then the greatest URL.
     """
-    best = F.max(F.struct("fetched_at", "html", "url")).alias("best")
-    out = pages.groupBy("search_id", "page_no").agg(best, F.count(F.lit(1)).alias("fetches"))
-    return out.select("search_id", "page_no", "best.url", "best.html", "best.fetched_at", "fetches")
+    return _latest_fetches(pages).select("search_id", "page_no", "url", "html", "fetched_at", "fetches")
+
+
+def _latest_fetches(pages: DataFrame) -> DataFrame:
+    """The latest row of each page with all its columns, and ``fetches``, the number of its rows.
+
+    Rows are counted from the page keys alone.  Only pages stored more than
+    once have their HTML compared; all others are passed on as they are.
+    """
+    counts = pages.groupBy("search_id", "page_no").agg(F.count(F.lit(1)).alias("fetches"))
+    repeated = counts.filter("fetches > 1").alias("repeated")
+    rows = pages.alias("pages")
+    same = F.col("pages.search_id").eqNullSafe(F.col("repeated.search_id")) & F.col("pages.page_no").eqNullSafe(
+        F.col("repeated.page_no")
+    )
+    once = rows.join(repeated, same, "left_anti").withColumn("fetches", F.lit(1).cast("bigint"))
+    order = ["fetched_at", "html", "url"]
+    rest = [c for c in pages.columns if c not in ("search_id", "page_no", *order)]
+    latest = rows.join(repeated, same, "left_semi").groupBy("search_id", "page_no").agg(
+        F.max(F.struct(*order, *rest)).alias("best"), F.count(F.lit(1)).alias("fetches")
+    )
+    return once.unionByName(latest.select("search_id", "page_no", "best.*", "fetches"))
 
 
 def crawl_bounds(flags: DataFrame) -> DataFrame:
@@ -118,12 +136,9 @@ def latest_parsed(parsed: DataFrame) -> DataFrame:
     """Apply the latest-fetch rule to parsed pages that still carry their ``html``.
 
     Used when pages were parsed as they arrived: the winner's parsed fields
-    travel with it, and the HTML is dropped afterwards.
+    travel with it.  The HTML is read only for pages stored more than once.
     """
-    rest = [c for c in parsed.columns if c not in ("search_id", "page_no", "fetched_at", "html", "url")]
-    best = F.max(F.struct("fetched_at", "html", "url", *rest)).alias("best")
-    out = parsed.groupBy("search_id", "page_no").agg(best)
-    return out.select("search_id", "page_no", "best.url", "best.fetched_at", *[F.col("best")[c].alias(c) for c in rest])
+    return _latest_fetches(parsed).drop("html", "fetches")
 
 
 def crawl_prefix(c: Crawl) -> DataFrame:
@@ -132,10 +147,15 @@ def crawl_prefix(c: Crawl) -> DataFrame:
 
 
 def crawl_resume_frontier(c: Crawl) -> DataFrame:
-    """For each search whose last kept page still has a next link, the next page to fetch and its URL."""
+    """For each search whose last kept page still has a next link, the next page to fetch and its URL.
+
+    The URL is that of the last kept page with its final ``pn`` value replaced; null when it has none.
+    """
     last = c.parsed.join(c.bounds, "search_id").filter(F.col("page_no") == F.col("last_kept"))
     nxt = F.col("page_no") + 1
-    url = F.concat(F.regexp_extract("url", "^(.*pn=)[0-9]+$", 1), nxt.cast("string"))
+    pattern = "^(.*pn=)[0-9]+(.*)$"
+    replaced = F.concat(F.regexp_extract("url", pattern, 1), nxt.cast("string"), F.regexp_extract("url", pattern, 2))
+    url = F.when(F.col("url").rlike(pattern), replaced)
     return last.filter(F.coalesce(F.col("has_next"), F.lit(False))).select(
         "search_id", nxt.alias("next_page_no"), url.alias("url")
     )

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions import cleaning as C
-from homeledger.operators.models import normal_location
+from homeledger.operators.models import MEDIAN_ACCURACY, normal_location
 from homeledger.schema import LISTING_COLUMNS
 from homeledger.session import day_start_micros, MICROS_PER_HOUR, utc_date
 
-
 def daily_prices(rows: DataFrame) -> DataFrame:
     """One row per (id, run_date) with a non-null price: the least price that day."""
     return rows.filter(F.col("price").isNotNull()).groupBy("id", "run_date").agg(F.min("price").alias("price"))
@@ -49,7 +48,8 @@ def _least_price_on(date_key: Column) -> Column:
 
 def listing_lifespans(rows: DataFrame) -> DataFrame:
     """Per listing: first and last run date, number of dates, prices and searches, first and last price."""
-    out = rows.groupBy("id").agg(
+    shown = rows.select("id", "run_date", "search_id", "price").distinct()
+    out = shown.groupBy("id").agg(
         F.min("run_date").alias("first_run_date"),
         F.max("run_date").alias("last_run_date"),
         F.count_distinct("run_date").alias("run_dates"),
@@ -85,7 +85,8 @@ def new_listings_per_day(rows: DataFrame, history: DataFrame) -> DataFrame:
 def withdrawn_listings(rows: DataFrame) -> DataFrame:
     """Listings whose last run date is before the latest one, with their last price and days missing."""
     latest = rows.agg(F.max("run_date")).scalar()
-    per_id = rows.groupBy("id").agg(
+    daily = rows.groupBy("id", "run_date").agg(F.min("price").alias("price"))
+    per_id = daily.groupBy("id").agg(
         F.max("run_date").alias("last_run_date"), _least_price_on(-F.unix_date("run_date")).alias("last")
     )
     return per_id.filter(F.col("last_run_date") < latest).select(
@@ -147,7 +148,7 @@ def current_listings(rows: DataFrame) -> DataFrame:
     least price, then greatest description.  Taking a maximum is associative
     and commutative, so applying batches one at a time in any order, or all
     at once, or twice, gives the same table; older batches never win over
-    newer ones.
+    newer ones.  Whole rows are compared only within a listing's latest run date.
     """
     valid = rows.filter(
         F.col("price").isNotNull()
@@ -166,7 +167,11 @@ def current_listings(rows: DataFrame) -> DataFrame:
         )
     ).alias("best")
     latest = valid.withColumnRenamed("run_date", "last_run_date") if "run_date" in valid.columns else valid
-    out = latest.groupBy("id").agg(best)
+    newest = latest.groupBy("id").agg(F.max("last_run_date").alias("last_run_date")).alias("newest")
+    same = F.col("rows.id").eqNullSafe(F.col("newest.id")) & F.col("rows.last_run_date").eqNullSafe(
+        F.col("newest.last_run_date")
+    )
+    out = latest.alias("rows").join(newest, same, "left_semi").groupBy("id").agg(best)
     return out.select(
         "id",
         *[F.col("best")[c].alias(c) for c in ("listing_title", "description", "listed_date", "address")],
@@ -263,7 +268,8 @@ def term_counts(history: DataFrame) -> DataFrame:
 def price_cut_report(rows: DataFrame) -> DataFrame:
     """Per run date: listings repriced since their previous date, how many went down or up, and the median cut.
 
-    Cuts are measured in pounds and as a fraction of the earlier price.  A price
+    Cuts are measured in pounds and as a fraction of the earlier price.  The median
+    fraction is a cut of the date whose rank is within 1 / ``MEDIAN_ACCURACY`` of the middle.  A price
     of 0 means that none was shown, so such sightings are passed over.
     """
     events = price_change_events(rows.filter("price > 0"))
@@ -274,7 +280,7 @@ def price_cut_report(rows: DataFrame) -> DataFrame:
         F.count(cut).alias("reductions"),
         F.count(F.when(F.col("change") > 0, F.lit(1))).alias("increases"),
         F.percentile(cut, 0.5).alias("median_cut"),
-        F.percentile(cut_share, 0.5).alias("median_cut_share"),
+        F.percentile_approx(cut_share, 0.5, MEDIAN_ACCURACY).alias("median_cut_share"),
     )
 
 
@@ -331,7 +337,7 @@ def price_cut_report_by_location(rows: DataFrame, locations: DataFrame) -> DataF
         F.count(cut).alias("reductions"),
         F.count(F.when(F.col("change") > 0, F.lit(1))).alias("increases"),
         F.percentile(cut, 0.5).alias("median_cut"),
-        F.percentile(cut_share, 0.5).alias("median_cut_share"),
+        F.percentile_approx(cut_share, 0.5, MEDIAN_ACCURACY).alias("median_cut_share"),
     )
 
 

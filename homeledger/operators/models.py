@@ -47,6 +47,9 @@ def features(listings: DataFrame) -> DataFrame:
         F.col("bedrooms").cast("string").alias("beds_band"),
     )
 
+#: Accuracy of medians over continuous values: their rank is off by at most one part in this many.
+MEDIAN_ACCURACY = 10_000
+
 
 def _pipeline() -> Pipeline:
     term_cols = [f"term_{i}" for i in range(len(TERM_FEATURES))]
@@ -83,17 +86,18 @@ def estimate_prices(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:
     """One row: held-out listings, mean absolute log error, median absolute percentage error, and the
-    same log error for a constant guess (the held-out median), to show what the model adds."""
+    same log error for a constant guess (the held-out median), to show what the model adds.
+
+    The ranks of both medians are within 1 / ``MEDIAN_ACCURACY`` of the middle."""
     ev = scored.filter(F.col("held_out") & (F.col("price") > 0)).select(
         F.log(F.col("price").cast("double")).alias("actual"), F.log("estimated_price").alias("guess"),
         (F.abs(F.col("estimated_price") - F.col("price")) / F.col("price")).alias("ape"),
     )
-    ev = ev.cache()
-    median_log = F.lit(ev.agg(F.percentile("actual", 0.5)).first()[0])
+    median_log = F.lit(ev.agg(F.percentile_approx("actual", 0.5, MEDIAN_ACCURACY)).first()[0])
     return ev.agg(
         F.count(F.lit(1)).alias("held_out_listings"),
         F.avg(F.abs(F.col("guess") - F.col("actual"))).alias("mean_abs_log_error"),
-        F.percentile("ape", 0.5).alias("median_abs_pct_error"),
+        F.percentile_approx("ape", 0.5, MEDIAN_ACCURACY).alias("median_abs_pct_error"),
         F.avg(F.abs(F.col("actual") - median_log)).alias("constant_mean_abs_log_error"),
     )
 
@@ -104,6 +108,6 @@ def asking_vs_estimate(scored: DataFrame) -> DataFrame:
     ratio = F.col("price") / F.col("estimated_price")
     return priced.groupBy("location", "bedrooms").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.percentile(ratio, 0.5).alias("median_ratio"),
+        F.percentile_approx(ratio, 0.5, MEDIAN_ACCURACY).alias("median_ratio"),
         F.avg((ratio > 1).cast("double")).alias("share_above"),
     )

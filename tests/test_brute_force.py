@@ -83,7 +83,7 @@ def test_price_model_accuracy_row(spark, sf001):
 
 
 def test_asking_vs_estimate_matches_the_estimates(spark, sf0001):
-    from homeledger.operators.models import asking_vs_estimate
+    from homeledger.operators.models import MEDIAN_ACCURACY, asking_vs_estimate
 
     scored = models.price_estimate_model(spark, sf0001).cache()
     groups = defaultdict(list)
@@ -95,11 +95,12 @@ def test_asking_vs_estimate_matches_the_estimates(spark, sf0001):
     for key, ratios in groups.items():
         ratios.sort()
         n = len(ratios)
-        pos = 0.5 * (n - 1)
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        median = ratios[lo] + (pos - lo) * (ratios[hi] - ratios[lo])
         row = got[key]
-        assert row.listings == n and abs(row.median_ratio - median) < 1e-9
+        # The median is one of the ratios; its rank may be off by one part in the stated accuracy.
+        off = math.floor(n / MEDIAN_ACCURACY)
+        middle = math.ceil(n / 2) - 1
+        assert row.listings == n
+        assert ratios[middle - off] - 1e-9 <= row.median_ratio <= ratios[middle + off] + 1e-9
         assert abs(row.share_above - sum(x > 1 for x in ratios) / n) < 1e-9
 
 

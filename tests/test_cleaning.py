@@ -86,7 +86,7 @@ def test_terms_literal_null_is_empty(spark):
     assert _one(spark, None, "array<string>", C.terms_literal) == ("[]",)
 
 
-_TEXT = st.text(alphabet=st.sampled_from(list("ab '\"\\\n\t\rxé")), max_size=8)
+_TEXT = st.text(alphabet=st.sampled_from(list("ab0 '\"\\\n\t\rxé\x01\x7f\x9f")), max_size=8)
 
 
 @settings(max_examples=40, deadline=None)
@@ -105,6 +105,8 @@ def test_terms_literal_round_trip(spark, items):
         ([], (0, 0, 0, None)),
         (None, (0, 0, 0, None)),
         (["2 beds", "4 beds"], (4, 0, 0, None)),
+        (["99999999999999999999 beds"], (None, None, None, "bad_room")),
+        (["99999999999999999999 sq ft", "1 bed"], (1, 0, 0, None)),
         (["1 bed with bath"], (1, 0, 0, None)),
         (["850 sq ft", "1 reception"], (0, 0, 0, None)),
         (["Studio"], (None, None, None, "bad_room")),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.operators import crawl
 
@@ -47,6 +48,10 @@ def test_resume_frontier(spark):
     rows = crawl.crawl_resume_frontier(c).collect()
     assert [(r.next_page_no, r.url) for r in rows] == [(3, "https://x/?pn=3")]
     assert crawl.crawl_resume_frontier(_crawl(spark, [(1, True), (2, False)])).count() == 0
+    for url, following in (("https://x/?pn=1&pn=1&s=2", "https://x/?pn=1&pn=2&s=2"), ("https://x/", None)):
+        c = _crawl(spark, [(1, True)])
+        moved = crawl.Crawl(c.parsed.withColumn("url", F.lit(url)), c.bounds)
+        assert [r.url for r in crawl.crawl_resume_frontier(moved).collect()] == [following]
 
 
 def test_latest_fetch(spark):
@@ -57,10 +62,13 @@ def test_latest_fetch(spark):
         (1, 1, "u", "<b>tie-lower</b>", later),
         (1, 2, "u", "<x>", T0),
         (1, 2, "u", "<x>", T0),
+        (1, 3, "once", "<y>", T0),
+        (None, 4, "u", "<z>", T0),
+        (None, 4, "u", "<z>", later),
     ]
     pages = spark.createDataFrame(rows, "search_id bigint, page_no bigint, url string, html string, fetched_at timestamp")
     got = {r.page_no: (r.html, r.fetches) for r in crawl.latest_page_fetches(pages).collect()}
-    assert got == {1: ("<b>tie-lower</b>", 3), 2: ("<x>", 2)}
+    assert got == {1: ("<b>tie-lower</b>", 3), 2: ("<x>", 2), 3: ("<y>", 1), 4: ("<z>", 2)}
 
 
 def test_search_urls(spark):
