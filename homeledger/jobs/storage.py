@@ -179,11 +179,10 @@ def _busiest_fetch_day(pages: DataFrame):
     return top["day"]
 
 
-def daily_listing_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The busiest fetch day's whole run against a copy of the history; return the inserted listings."""
+def _busiest_day_run(spark: SparkSession, folder: str) -> runs.DailyRun:
     pages = read_result_pages(spark, table_path(folder, "result_pages"))
     day = _busiest_fetch_day(pages)
-    result = runs.daily_run(
+    return runs.daily_run(
         pages,
         day,
         history_root=_seed_history(spark, folder),
@@ -194,4 +193,26 @@ def daily_listing_run(spark: SparkSession, folder: str) -> DataFrame:
         serving_location=fresh_path(spark, "serving"),
         staging_location=fresh_path(spark, "staging"),
     )
-    return result.inserted
+
+
+def daily_listing_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest fetch day's whole run against a copy of the history; return the inserted listings."""
+    return _busiest_day_run(spark, folder).inserted
+
+
+def daily_run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """What the busiest fetch day's run did to each table: outcome, size, columns and some ids."""
+    run = _busiest_day_run(spark, folder)
+    rows = [
+        (
+            name,
+            "failed" if name == "staging" and run.staging_error else "ok",
+            report.row_count,
+            len(report.columns),
+            report.columns,
+            [row[report.columns.index("id")] for row in report.preview],
+        )
+        for name, report in run.reports.items()
+    ]
+    schema = "table_name string, status string, row_count bigint, col_count int, columns array<string>, preview_ids array<string>"
+    return spark.createDataFrame(rows, schema)

@@ -47,7 +47,7 @@ class DailyRun:
     """What a daily run wrote, each read back from storage: history inserts, the day's snapshot,
     its quarantined pages and cards, and why the staging load was skipped (None when it ran).
 
-    ``reports`` shows the snapshot, the inserts and the whole history; ``probe``
+    ``reports`` shows the snapshot, history, serving and staging tables after the run; ``probe``
     says whether the serving table exists, whether it is empty, and some of its ids."""
 
     inserted: DataFrame
@@ -86,7 +86,6 @@ def daily_run(
     snap = snapshots.write_snapshot(split.good, snapshot_root, day)
     inserted = hist.merge_history(snap.select(*LISTING_COLUMNS), history_root, label=f"run-{day}")
     history = hist.read_history(spark, history_root)
-    reports = {name: RunReport.of(df) for name, df in (("snapshot", snap), ("inserted", inserted), ("history", history))}
     serving.ensure_table(spark, serving_table, serving_location)
     probe = serving.probe_table(spark, serving_table).first()
     staging_error = None
@@ -96,6 +95,8 @@ def daily_run(
         staging_error = str(exc)
         log.warning("staging load skipped: %s", exc)
     rejects = read_latest_attempts(spark, quarantine_root).filter(F.col("run_date") == F.lit(day).cast("date"))
+    tables = {"snapshot": snap, "history": history, "serving": spark.table(serving_table), "staging": spark.table(staging_table)}
+    reports = {name: RunReport.of(df) for name, df in tables.items()}
     # Everything returned is read back from storage, so the parsed pages can go.
     crawled.release()
     return DailyRun(inserted, snap, rejects, staging_error, reports, probe)

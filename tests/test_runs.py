@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+from homeledger.jobs import storage
 from homeledger.plans import runs
 from homeledger.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from homeledger.sources import history as hist
@@ -52,8 +53,8 @@ def test_two_daily_runs(spark, scratch_dir):
     assert sorted(r.finger_print for r in first.inserted.collect()) == ["listing_1100000", "listing_2200000", "listing_3300000"]
     assert [(r.card_pos, r.error) for r in first.rejects.collect()] == [(1, "bad_room")]
     assert first.staging_error is None
-    assert {name: r.row_count for name, r in first.reports.items()} == {"snapshot": 3, "inserted": 3, "history": 3}
-    assert first.reports["inserted"].columns == LISTING_COLUMNS and len(first.reports["history"].preview) == 3
+    assert {name: r.row_count for name, r in first.reports.items()} == {"snapshot": 3, "history": 3, "serving": 0, "staging": 3}
+    assert first.reports["staging"].columns == LISTING_COLUMNS and len(first.reports["history"].preview) == 3
     assert (first.probe.exists, first.probe.is_empty) == (True, True)
 
     second = run(day2)
@@ -87,3 +88,13 @@ def test_a_day_of_block_pages_and_a_rerun_without_rejects(spark, scratch_dir):
     assert (first.snapshot.count(), first.inserted.count(), first.rejects.count()) == (0, 0, 1)
     second = runs.daily_run(spark.createDataFrame([blocked, good], schema), day, *paths, *tables)
     assert (second.snapshot.count(), second.inserted.count(), second.rejects.count()) == (1, 1, 0)
+
+
+def test_reports_of_a_run(spark, sf0001):
+    out = {r.table_name: r for r in storage.daily_run_reports(spark, sf0001).collect()}
+    assert set(out) == {"snapshot", "history", "serving", "staging"}
+    assert out["history"].columns == LISTING_COLUMNS and out["history"].col_count == 11
+    assert out["serving"].row_count == 0 and out["serving"].preview_ids == []
+    assert len(out["history"].preview_ids) == 5
+    # The stored history holds texts that are too long for staging.
+    assert (out["staging"].status, out["staging"].row_count) == ("failed", 0)
