@@ -2,8 +2,8 @@
 
 Layout under a table's root::
 
-    _rows/<id>/part-*         data folders, each written once and never changed
-    _commits/part-*.parquet   the record: one file for each commit, naming the folder that it adds
+    _rows/<id>/part-*             data folders, each written once and never changed
+    _commits/log/part-*.parquet   the record: one file for each commit, naming the folder that it adds
 
 A write stores its rows in a new folder first and then appends one file to
 the record.  Readers load only the folders that the record names, so rows of
@@ -29,7 +29,7 @@ _RECORD = "number long, slot string, folder string, labels array<string>, replac
 def commits(spark: SparkSession, root: str) -> DataFrame:
     """The commit record, one row for each commit; empty when nothing was committed."""
     try:
-        return spark.read.schema(_RECORD).parquet(f"{root}/_commits")
+        return spark.read.schema(_RECORD).parquet(f"{root}/_commits/log")
     except AnalysisException as exc:
         if is_missing_path(exc):
             return spark.createDataFrame([], _RECORD)
@@ -68,7 +68,7 @@ def commit(
     folder = uuid.uuid4().hex
     rows.write.mode("errorifexists").format(fmt).save(f"{root}/_rows/{folder}")
     entry = (next_number(spark, root), slot or folder, folder, list(labels), replaces_all, datetime.now(timezone.utc))
-    spark.createDataFrame([entry], _RECORD).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+    spark.createDataFrame([entry], _RECORD).coalesce(1).write.mode("append").parquet(f"{root}/_commits/log")
     return spark.read.format(fmt).load(f"{root}/_rows/{folder}")
 
 
