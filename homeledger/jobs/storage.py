@@ -141,6 +141,47 @@ FROM u JOIN f ON u.finger_print = f.finger_print AND u.run_date = f.first
 """
 
 
+def history_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of a copy of the history, one for each run date merged: what its batch held, added and led to."""
+    rows = _batches(spark, folder)
+    root = _seed_history(spark, folder)
+    runs.replay_merges(rows, root)
+    batches = rows.groupBy("run_date").agg(
+        F.count("*").alias("batch_rows"), F.count_if(records.type_error(rows).isNotNull()).alias("rejected_rows")
+    )
+    day = F.to_date(F.substring(F.get("labels", F.lit(0)), len("run-") + 1, 10))
+    merged = hist.versions(spark, root).withColumn("run_date", day)
+    none = F.lit(0).cast("long")
+    return merged.join(batches, "run_date", "left").select(
+        "version",
+        "run_date",
+        F.coalesce("batch_rows", none).alias("batch_rows"),
+        F.coalesce("rejected_rows", none).alias("rejected_rows"),
+        F.when(F.col("version") > 0, F.col("stored_rows")).otherwise(none).alias("inserted_rows"),
+        "history_rows",
+    )
+
+
+HISTORY_VERSIONS_SQL = f"""
+WITH d AS (
+  SELECT run_date, count(*) AS batch_rows, count(*) FILTER (WHERE NOT ({_VALID})) AS rejected_rows
+  FROM listing_batches GROUP BY run_date
+), u AS (
+  SELECT run_date, id || CAST(price AS VARCHAR) AS finger_print FROM listing_batches
+  WHERE {_VALID}
+    AND id || CAST(price AS VARCHAR) NOT IN (SELECT finger_print FROM listing_history WHERE finger_print IS NOT NULL)
+), f AS (
+  SELECT run_date, count(*) AS inserted_rows FROM u
+  WHERE run_date = (SELECT min(o.run_date) FROM u o WHERE o.finger_print = u.finger_print) GROUP BY run_date
+), h AS (SELECT count(*) AS n FROM listing_history)
+SELECT 0 AS version, CAST(NULL AS DATE) AS run_date, 0 AS batch_rows, 0 AS rejected_rows, 0 AS inserted_rows, n AS history_rows FROM h
+UNION ALL
+SELECT row_number() OVER (ORDER BY run_date), run_date, batch_rows, rejected_rows, coalesce(inserted_rows, 0),
+  n + sum(coalesce(inserted_rows, 0)) OVER (ORDER BY run_date)
+FROM d LEFT JOIN f USING (run_date) CROSS JOIN h
+"""
+
+
 def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a copy of the history without exact repeated rows; return the new version."""
     return runs.dedupe_history(spark, _seed_history(spark, folder))

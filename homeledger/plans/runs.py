@@ -115,7 +115,7 @@ def replay_merges(batches: DataFrame, history_root: str) -> DataFrame:
     where the stopped run left off.
     """
     spark = batches.sparkSession
-    hist.merge_dated_batches(conformed_batch(batches), history_root)
+    hist.merge_dated_batches(conformed_batch(batches), history_root, dates=batches.select("run_date"))
     return hist.read_history(spark, history_root)
 
 

@@ -160,6 +160,27 @@ def test_replay_resumes(spark, scratch_dir, stop_before_commit):
     assert again == expected
 
 
+def test_every_version_stays_readable(spark, scratch_dir, stop_before_commit):
+    root = os.path.join(scratch_dir, "h")
+    hist.create_history(frame(spark, [rec("b", 2)]), root)
+    batches = _batch_rows(spark)
+    # A fourth date whose only row has no price: it adds nothing and still makes a version.
+    priceless = batches.filter("price IS NULL").withColumn("run_date", F.lit(dt.date(2026, 3, 5)))
+    stop_before_commit(lambda: runs.replay_merges(batches.union(priceless), root))
+    assert [r.history_rows for r in hist.versions(spark, root).collect()] == [1]
+    runs.replay_merges(batches.union(priceless), root)
+    runs.replay_merges(batches.union(priceless), root)
+    found = [(r.version, r.labels, r.stored_rows, r.history_rows) for r in hist.versions(spark, root).orderBy("version").collect()]
+    assert found == [
+        (0, [], 1, 1), (1, ["run-2026-03-02"], 1, 2), (2, ["run-2026-03-03"], 2, 4), (3, ["run-2026-03-04"], 1, 5), (4, ["run-2026-03-05"], 0, 5),
+    ]
+    runs.dedupe_history(spark, root)
+    ids = [sorted(r.id for r in hist.read_history(spark, root, version=v).collect()) for v in range(6)]
+    assert ids == [["b"], ["a", "b"], ["a", "b", "c", "c"], ["a", "a", "b", "c", "c"], ["a", "a", "b", "c", "c"], ["a", "a", "b", "c"]]
+    with pytest.raises(TableNotFoundError):
+        hist.read_history(spark, root, version=6)
+
+
 def test_snapshot_rerun_replaces_one_date(spark, scratch_dir):
     root = os.path.join(scratch_dir, "snap")
     pos = "search_id bigint, page_no bigint, card_pos bigint, "
