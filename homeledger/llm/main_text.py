@@ -37,7 +37,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "head nav header footer aside form dialog menu".split()
 )
 _ENDS_PARAGRAPH = _BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
-_BOILERPLATE = frozenset("head nav header footer aside form dialog menu button label".split())
+_BOILERPLATE = frozenset("head nav header footer aside dialog menu button label".split())
 # Words in class, id and role that name parts around an article.
 _AROUND = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner comment comments disqus "
@@ -46,13 +46,63 @@ _AROUND = frozenset(
     "share sharing social related recommended recommendations toolbar pagination pager copyright disclaimer search "
     "complementary contentinfo".split()
 )
-_KEPT = frozenset("html body main article".split())
+_REPLIES = frozenset("comment comments disqus replies responses".split())
+# Words that make a name tell a state of the page, as in "has-sidebar" or "comments-open".
+_STATES = frozenset("has have no not with without is open opened closed on off enabled disabled".split())
+# An id names a part only if it ends like one: "related-posts" does, "related-work" is the anchor of a chapter.
+_PARTS = _AROUND | frozenset(
+    "area articles bar block box button buttons container content form icons inner items links list outer panel posts section wrap wrapper".split()
+)
+_KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+
+
+def _part_words(tag: str, names: list[tuple[str, str]]) -> set[str]:
+    """The words in an element's class, id and role that name a part around an article."""
+    found: set[str] = set()
+    for kind, value in names if tag not in _KEPT else ():
+        for name in value.lower().split():
+            words = _WORDS.findall(name)
+            if words and _STATES.isdisjoint(words) and (kind != "id" or words[-1] in _PARTS):
+                found.update(_REPLIES.intersection(words) if kind == "id" and tag == "section" else _AROUND.intersection(words))
+    return found
+
+
+def _without_parts(blocks: list[tuple[str, str, int]], inside: list[tuple[int, ...]], parts: list[tuple[str, bool]], titles: set[int]) -> list[tuple[str, str, int]]:
+    """Leave out the blocks in parts around the article; a part that holds the article itself is none.
+
+    ``parts`` has each part's container path and whether it is named for
+    replies, which can be longer than the article they follow.
+    """
+    own = [max(len(text) - 2 * linked, 0) for _, text, linked in blocks]
+    free = [i for i, within in enumerate(inside) if not within]
+    replies = {k for k, (_, named) in enumerate(parts) if named}
+    if free and not titles.isdisjoint(free):
+        titles = set()
+    replies -= {k for i in titles for k in inside[i]}
+    if all(replies.intersection(within) for within in inside):
+        replies = set()
+    weight = [0] * len(parts)
+    total = 0
+    for size, within in zip(own, inside):
+        if replies.isdisjoint(within):
+            total += size
+            for k in within:
+                weight[k] += size
+    marked = [tag for tag in (">article", ">main") if any(tag in blocks[i][0] for i in free)]
+    dropped = replies | {
+        k for k, (path, named) in enumerate(parts)
+        if not named and (2 * weight[k] <= total or any(tag not in path for tag in marked))
+    }
+    return [block for block, within in zip(blocks, inside) if dropped.isdisjoint(within)]
 
 
 def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters inside links) of every text block outside boilerplate, in page order."""
     blocks: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    inside: list[tuple[int, ...]] = []
+    around: list[tuple[str, bool]] = []
+    titles: set[int] = set()
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -61,7 +111,10 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
+                if any(entry[0] == "h1" for entry in stack[-3:]):
+                    titles.add(len(blocks))
                 blocks.append((stack[-1][1], text, min(linked, len(text))))
+                inside.append(stack[-1][3])
             parts.clear()
         linked = 0
 
@@ -103,20 +156,24 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                     break
                 if stack[i][0] in _CONTAINERS:
                     break
-        _, path, skipped = stack[-1]
+        _, path, skipped, within = stack[-1]
+        named = {"form"} if tag == "form" else set()
         if not skipped and attributes:
             names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
-            words = {w for _, value in names for w in _WORDS.findall(value.lower())}
-            skipped = tag not in _KEPT and bool(words & _AROUND) or bool(_HIDDEN.search(attributes))
+            named |= _part_words(tag, names)
+            skipped = bool(_HIDDEN.search(attributes))
             label = ".".join([tag, *sorted(_DIGITS.sub("#", next((v for k, v in names if k == "class"), "")).split())])
         else:
             label = tag
         skipped = skipped or tag in _BOILERPLATE
-        stack.append((tag, f"{path}>{label}" if tag in _CONTAINERS else path, skipped))
+        if named and not skipped:
+            within = (*within, len(around))
+            around.append((path, not _REPLIES.isdisjoint(named)))
+        stack.append((tag, f"{path}>{label}" if tag in _CONTAINERS else path, skipped, within))
         links += tag == "a"
     take(html[at:])
     flush()
-    return blocks
+    return _without_parts(blocks, inside, around, titles) if around else blocks
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:

@@ -54,3 +54,21 @@ def test_main_text(spark):
     full = "Head & shoulders\nFirst part, long enough.\nSecond <part> of the text."
     texts = [full] * 6 + ["Tiny.", "just text < 5 & more", "", "", "a\nb", "open link"]
     assert out == [(i, t, len(t)) for i, t in zip([0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14, 14], texts)]
+
+
+def _texts(spark, pages):
+    rows = [(i, f"https://h{i}.example/", html) for i, html in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_names_do_not_hide_the_article(spark):
+    long = "A sentence of the article. " * 8
+    want = f"Title\n{long.strip()}"
+    body = f"<h1>Title</h1><p>{long}</p>"
+    wrappers = ["<div class='layout has-sidebar'>", "<div class='no-sidebar'>", "<div class='sidebar-right'>", "<div id='search'>", "<div class='post comments-open'>", "<form id='form1'>"]
+    pages = [f"<body><nav>Home</nav>{w}{body}<div class='sidebar'>Other things</div></div></form>" for w in wrappers]
+    assert _texts(spark, pages) == [want] * len(wrappers)
+    parts = "<h2 id='related-work'>Related work</h2><p>Others did it.</p><section id='social-policy'><p>A policy.</p></section>"
+    replies = "<div id='comments'><p>" + "I read it all and disagree. " * 40 + "</p></div>"
+    pages = [f"<article>{body}{parts}<div class='share-buttons'>Share</div></article>{replies}", f"<div>{body}</div>{replies}"]
+    assert _texts(spark, pages) == [f"{want}\nRelated work\nOthers did it.\nA policy.", want]
