@@ -1,10 +1,11 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
 Each page's containers are scored by the text they hold outside links and
-boilerplate.  The best one votes for its path of tags and classes, with digits
-in class names generalised, and the votes are counted per host.  A second pass
-extracts each page's text from the host's winning path, or from the page's own
-best container where that path is missing.
+boilerplate.  The deepest one with most of it is widened to the whole article
+and votes for its path of tags and classes, with digits in class names
+generalised; the votes are counted per host.  A second pass extracts each page's
+text from the host's winning path, widened likewise, or from the page's own best
+container where that path is missing.
 """
 
 from __future__ import annotations
@@ -53,6 +54,9 @@ _STATES = frozenset("has have no not with without is open opened closed on off e
 _PARTS = _AROUND | frozenset(
     "area articles bar block box button buttons container content form icons inner items links list outer panel posts section wrap wrapper".split()
 )
+# Containers that hold a piece of an article rather than something beside it.
+_PIECES = frozenset("section table tbody tr td ul ol dl blockquote details figure center".split())
+_ARTICLE_CLASSES = frozenset("article post post-# entry hentry story".split())
 _KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 
 
@@ -176,8 +180,31 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     return _without_parts(blocks, inside, around, titles) if around else blocks
 
 
+def whole_article(blocks: list[tuple[str, str, int]], path: str) -> str:
+    """Path of the highest container around ``path`` that adds only article text.
+
+    That is the outermost article, with what stands beside it in ``main``.
+    Where nothing is marked as an article, text directly in a container and in
+    its sections, lists, tables and quotations belongs to the article; other
+    containers and mere links do not.
+    """
+    steps = path.split(">")
+    labels = [label.split(".") for label in steps]
+    article = next((i for i, (tag, *names) in enumerate(labels) if tag == "article" or tag not in ("html", "body") and not _ARTICLE_CLASSES.isdisjoint(names)), 0)
+    top = next((i for i, (tag, *_) in enumerate(labels) if tag == "main"), article)
+    best = here = ">".join(steps[: article + 1]) if article else path
+    for depth in range(here.count(">"), top, -1):
+        parent = ">".join(steps[:depth])
+        added = [b for b in blocks if (b[0] == parent or b[0].startswith(parent + ">")) and b[0] != here and not b[0].startswith(here + ">")]
+        beside = {own[len(parent) + 1 :].split(">")[0].split(".")[0] for own, _, _ in added if own != parent}
+        if beside and (article or not beside <= _PIECES) or 2 * sum(linked for _, _, linked in added) > sum(len(text) for _, text, _ in added):
+            break
+        best, here = parent if added else best, parent
+    return best
+
+
 def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """Path of the deepest container with most of the page's text outside links, and its share of that text."""
+    """Path of the whole article around most of the page's text outside links, and its share of that text."""
     weight: dict[str, int] = defaultdict(int)
     total = 0
     for path, text, linked in blocks:
@@ -187,7 +214,7 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
             weight[path] += own
             path = path.rpartition(">")[0]
     fit = [p for p, w in weight.items() if total and w >= 0.6 * total]
-    best = max(fit, key=lambda p: (p.count(">"), weight[p], p), default="")
+    best = whole_article(blocks, max(fit, key=lambda p: (p.count(">"), weight[p], p), default=""))
     return best, weight[best] / total if best else 0.0
 
 
@@ -226,7 +253,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             texts = []
             for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist()):
                 blocks = page_blocks(html or "")
-                texts.append((path and text_under(blocks, path)) or text_under(blocks, best_container(blocks)[0]))
+                known = path and text_under(blocks, path)
+                texts.append(text_under(blocks, whole_article(blocks, path) if known else best_container(blocks)[0]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["id", "url", "text", "n_chars"],

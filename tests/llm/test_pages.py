@@ -72,3 +72,13 @@ def test_names_do_not_hide_the_article(spark):
     replies = "<div id='comments'><p>" + "I read it all and disagree. " * 40 + "</p></div>"
     pages = [f"<article>{body}{parts}<div class='share-buttons'>Share</div></article>{replies}", f"<div>{body}</div>{replies}"]
     assert _texts(spark, pages) == [f"{want}\nRelated work\nOthers did it.\nA policy.", want]
+
+
+def test_whole_article_around_its_largest_part(spark):
+    long = "A sentence of the article. " * 8
+    start, end = "<h1>Title</h1><p>Intro</p>", "<p>End</p>"
+    parts = [f"<div class='content'><p>{long}</p></div>", f"<blockquote>{long}</blockquote>", f"<ul><li>{long}</ul>", f"<table><tr><td>{long}</table>"]
+    around = ["<article>{}</article>", "<main>{}</main>", "<main><div>{}</div></main>", "<div class='post'>{}</div>", "<div class='x'>{}</div>"]
+    pages = [f"<html><body>{a.format(start + p + end)}<div class='more'>Another page</div></body></html>" for a in around for p in parts]
+    pages += [f"<html><body>{start}{p}{end}</body></html>" for p in parts] + [start + p + end for p in parts]
+    assert _texts(spark, pages) == [f"Title\nIntro\n{long.strip()}\nEnd"] * len(pages)
