@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-RADIUS = 15
+#: Bits of 64 in which fingerprints may differ.  At a similarity of 0.8 they differ in 10 on average.
+RADIUS = 20
 _BLOCK_BITS = 64 // (RADIUS + 1)
 #: Item shingles up to this number are sent to every task; more are joined by a shuffle.
 SENT_ROWS = 500_000

@@ -33,3 +33,14 @@ def test_finds_planted_passages(spark):
     assert {(r.doc_id, r.item_id, r.start_word) for r in out} == expected and len(out) == len(expected)
     assert find_benchmark_passages(frame.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(frame, benchmark.limit(0)).count() == 0
+
+
+def test_finds_passages_at_the_least_similarity(spark):
+    """Made-up items of 45 shingles with one word changed in the middle: 40 of 50 shingles are shared."""
+    rng = random.Random(5)
+    items = [(i, [f"w{rng.randrange(10**6)}" for _ in range(49)]) for i in range(600)]
+    docs = [(i, " ".join([*w[:24], "changed", *w[25:]])) for i, w in items]
+    out = find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in out} == {(i, i, 0.8) for i, _ in items}
