@@ -74,10 +74,11 @@ def jaccard_groups(
             sets, bounds = distinct_sets(hashes, text, batch.num_rows)
             kinds, sizes = _classes(sets, bounds), np.diff(bounds)
             order = rarity.value[counter_of(sets)]
+            named = batch.column("id").is_valid().to_pylist()
             parts, ends = [], [0]
             for i, kind in enumerate(kinds.tolist()):
                 n = int(sizes[i])
-                if n and kind not in seen:
+                if n and named[i] and kind not in seen:
                     seen.add(kind)
                     own, rank = sets[bounds[i] : bounds[i + 1]], order[bounds[i] : bounds[i + 1]]
                     parts.append(own[np.argsort(rank, kind="stable")[: n - (percent * n + 99) // 100 + 1]])

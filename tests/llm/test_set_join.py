@@ -59,3 +59,11 @@ def test_odd_rows(spark):
     out = sorted(((r.doc_id or 0), r.n_shingles, r.component_id) for r in jaccard_groups(docs).collect())
     assert out == [(0, 2, None), (2, 2, 2), (3, 2, 2), (3, 2, 2)]
     assert jaccard_groups(docs.limit(0)).count() == 0
+
+
+def test_row_without_id_ahead_of_near_copies(spark):
+    text = [f"w{i}" for i in range(80)]
+    changed = " ".join([*text[:-1], "other"])
+    rows = [(None, " ".join(text)), (1, " ".join(text)), (2, changed)]
+    out = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in out} == {None: None, 1: 1, 2: 1}
