@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .hashing import mix, slices, span_hashes, text_bytes, word_spans
 from .storage import stored
 
-_RUNS = "doc long, name long, first int, last int, again boolean"
+_RUNS = "doc long, version long, name long, first int, last int, again boolean"
 _LEFT, _RIGHT = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
 
 
@@ -85,9 +85,10 @@ def remove_repeated_runs(
     Lines end at \\n and are compared byte by byte; lines without a word are
     passed over, and go with the run around them.  Null and empty texts stay
     as they are, as does the text of a row without an id.  Rows with the same
-    id count as one document.  A column named ``removed_runs`` is replaced.
+    id count as one document, but each loses only lines found in its own text.
+    A column named ``removed_runs`` is replaced.
     """
-    docs = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    docs = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -98,15 +99,15 @@ def remove_repeated_runs(
             again = np.zeros(len(names), dtype=bool)
             again[order[1:]] = (names[order[1:]] == names[order[:-1]]) & (text[first[order[1:]]] == text[first[order[:-1]]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(pa.array(text[first])), pa.array(names.view(np.int64)),
+                [*(batch.column(c).take(pa.array(text[first])) for c in ("doc", "version")), pa.array(names.view(np.int64)),
                  pa.array(number[first].astype(np.int32)), pa.array(number[last].astype(np.int32)), pa.array(again)],
-                ["doc", "name", "first", "last", "again"],
+                ["doc", "version", "name", "first", "last", "again"],
             )
 
     found = stored(docs.mapInArrow(runs, _RUNS), "line-runs")
     repeated = found.groupBy("name").agg(F.min("doc").alias("source"), F.count("*").alias("n")).where("n > 1")
     later = found.join(repeated, "name").where("again or doc > source")
-    spans = later.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = later.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     none = F.array().cast("array<struct<first:int,last:int>>")
     merged = F.aggregate(
         F.array_sort("spans"),
@@ -119,10 +120,11 @@ def remove_repeated_runs(
             ),
         ).otherwise(F.concat(kept, F.array(s))),
     )
-    marked = spans.select(F.col("doc").alias("__doc"), merged.alias("__runs"))
+    marked = spans.select(F.col("doc").alias("__doc"), F.col("version").alias("__version"), merged.alias("__runs"))
     rest = F.filter(F.split("__text", "\n", -1), lambda line, i: ~F.exists("__runs", lambda s: i.between(s["first"], s["last"])))
     columns = [c for c in documents.columns if c != "removed_runs"]
-    joined = documents.select(*columns).join(marked, F.col(id_col).cast("long") == F.col("__doc"), "left").withColumn("__text", F.col(text_col))
+    own = (F.col(id_col).cast("long") == F.col("__doc")) & (F.xxhash64(text_col) == F.col("__version"))
+    joined = documents.select(*columns).join(marked, own, "left").withColumn("__text", F.col(text_col))
     text = F.when(F.col("__runs").isNull(), F.col("__text")).otherwise(F.array_join(rest, "\n"))
     return joined.select(
         *[text.alias(c) if c == text_col else F.col(c) for c in columns], F.coalesce("__runs", none).alias("removed_runs")

@@ -40,3 +40,10 @@ def test_keeps_columns_and_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text, len(r.removed_runs)) for r in out.collect()) == [
         (0, long, 0), (1, long + "\nend", 0), (2, "start", 1), (2, "start", 1)]
     assert remove_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    long = "w " * 60
+    rows = [(1, long), (2, long + "\nend"), (2, "unique first line\nunique second line")]
+    out = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(1, long), (2, "end"), (2, "unique first line\nunique second line")]
