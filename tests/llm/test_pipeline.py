@@ -21,3 +21,15 @@ def test_stages_keep_their_promises(spark, sf001):
     last = sorted(((i or 0), t) for i, t in seen["benchmark decontamination"])
     assert [i for i, _ in last] == [0, 10_001, 10_002, 10_003, 10_005, 10_006, 10_007]
     assert pipeline.STAGES[-1][1](spark, docs, sf001).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_rows_with_one_id_are_judged_by_their_own_text(spark, sf001):
+    """Made-up texts: one row of an id is a near copy or holds a benchmark item, the other is clean."""
+    schema = spark.read.parquet(f"{sf001}/documents.parquet").schema
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    copied, clean, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, clean), (3, other), (3, "intro " + item)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], schema)
+    left = lambda stage: sorted((r.doc_id, r.text) for r in stage(spark, docs, sf001).collect())
+    assert left(pipeline.drop_near_copies) == sorted(r for r in rows if r != rows[1])
+    assert left(pipeline.drop_benchmark_leaks) == sorted(rows[:4])
