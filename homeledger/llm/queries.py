@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, decontamination, line_runs, main_text, packing, quality, set_join, sharding, toxicity, vectors
+from . import alignment, archives, decontamination, licenses, line_runs, main_text, manifest, packing, quality, set_join, sharding, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,39 @@ def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFra
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingle sets overlap by 85 % or more."""
     return set_join.jaccard_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, each proof tried on a copy of the documents.
+
+    In the copy, half of the documents have lost their line breaks; those that had any must fail.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = _table(spark, folder, "documents").withColumn("copied_leaf", manifest.row_digest(*map(F.col, fields[:-1]), copied))
+    sealed = manifest.seal(docs, fields, tree_col="source", id_col="doc_id", keep=["copied_leaf"])
+    sealed = sealed.withColumn("folded_root", manifest.fold(F.col("copied_leaf"), F.col("proof")))
+    return sealed.select(
+        "doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("proof"))).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license statements: how many places name one plainly, where, and which licenses."""
+    plain = F.transform(F.filter("hits", lambda h: h["plain_name"].isNotNull()), lambda h: F.struct(h["start"].cast("long").alias("start"), h["plain_name"].alias("label")))
+    own = F.transform(F.filter("hits", lambda h: ~h["contained"]), lambda h: h["label"])
+    found = licenses.scan_licenses(_table(spark, folder, "documents")).withColumns({"plain": plain, "own": own})
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("plain").cast("long").alias("n_base"),
+        F.array_min("plain.start").alias("first_word"), F.array_max("plain.start").alias("last_word"),
+        joined(F.col("plain.label")).alias("base_labels"), joined(F.concat("plain.label", "own")).alias("labels"),
+        F.coalesce(F.array_max("hits.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document: groups between common ends, and how usual their overlaps are."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
