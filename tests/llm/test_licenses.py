@@ -42,6 +42,6 @@ def test_rules_begin_with_a_word_and_fit_the_window(spark):
     rules = licenses.signature_rules()
     assert len(rules) > 300
     for label, kind, pattern in rules:
-        assert re.match(r"[a-z0-9]+(?= |$)", pattern) and "," not in label and kind in licenses.CONFIDENCE
+        assert re.match(r"[a-z0-9]+(?= |$|\(\?: )", pattern) and "," not in label and kind in licenses.CONFIDENCE
         assert len(pattern.split()) <= licenses.SPAN
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
