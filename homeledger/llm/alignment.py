@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .byte_tokens import byte_letters, plain_encoder
+from .byte_tokens import byte_letters, encoder
 from .hashing import slices
 from .storage import stored
 
@@ -82,7 +82,7 @@ class _Aligned:
     def __init__(self, definition: str, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        self.encode_bytes, self.pieces = plain_encoder(definition), SentencePieceProcessor(model_proto=model)
+        self.encode_bytes, self.pieces = encoder(definition), SentencePieceProcessor(model_proto=model)
         letters, vocabulary = byte_letters(), json.loads(definition)["model"]["vocab"]
         parts_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():

@@ -60,6 +60,19 @@ def frame_places(file) -> list[tuple[int, int]]:
     return list(zip(starts, sizes))
 
 
+def arrow_location(folder: str) -> str:
+    """A folder as Arrow names it: a path for local ones, and ``s3`` for the names that Spark has for that store."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return "/" + rest.lstrip("/")
+    return f"s3:{rest}" if scheme in ("s3a", "s3n") else folder
+
+
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    place = arrow_location(folder)
+    return fs.FileSystem.from_uri(place) if "://" in place else (fs.LocalFileSystem(), place)
+
+
 def warc_record(page_id, url: str | None, payload: bytes, refers_to, date: str) -> bytes:
     """One response record, or a revisit record that names the record with the same payload."""
     target = (url or f"urn:page:{page_id}").replace("\r", "%0D").replace("\n", "%0A")
@@ -107,11 +120,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     large = own.where((F.octet_length("html") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull()).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeats = stored(large.join(first, "digest").where("page_id <> refers_to").distinct(), "revisits")
-    files, place = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+    files, place = _file_system(folder)
     files.create_dir(place, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        target, root = _file_system(folder)
         pack = zstandard.ZstdCompressor(level=3)
         bundle, out, sizes, held, rows = "", None, [], [], []
 
@@ -170,7 +183,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     number = id_type in ("bigint", "int", "smallint", "tinyint")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        source, root = _file_system(folder)
         unpack = zstandard.ZstdDecompressor()
         name, file, places = None, None, []
         own_id = lambda x: None if x in (None, "None") else int(x) if number else x

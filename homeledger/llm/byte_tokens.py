@@ -16,8 +16,8 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def plain_encoder(definition: str) -> Callable[[str], list[int]]:
-    """The ids of a text, with the names of special tokens as ordinary text.
+def encoder(definition: str, special: bool = False) -> Callable[[str], list[int]]:
+    """The ids of a text; with ``special``, the names of special tokens in it stand for those tokens.
 
     ``definition`` is the JSON of a byte-level BPE tokenizer.  Where the ids of
     its merged tokens ascend with the merges' ranks, the ids serve as ranks and
@@ -31,11 +31,13 @@ def plain_encoder(definition: str) -> Callable[[str], list[int]]:
     if usual and all(a < b for a, b in zip(merged, merged[1:])):
         import tiktoken
 
-        special = {t["content"] for t in content.get("added_tokens", [])}
-        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
-        return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        names = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in names}
+        own = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=names)
+        plain = own.encode_ordinary
+        return (lambda text: own.encode(text, allowed_special="all") if any(n in text for n in names) else plain(text)) if special else plain
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids

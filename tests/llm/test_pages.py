@@ -6,7 +6,7 @@ import io
 import zstandard
 from pyarrow import fs
 
-from homeledger.llm.archives import archive_round_trip, frame_places, read_records, write_archives
+from homeledger.llm.archives import archive_round_trip, arrow_location, frame_places, read_archives, read_records, write_archives
 from homeledger.llm.main_text import extract_main_text
 from homeledger.session import fresh_path
 
@@ -82,3 +82,11 @@ def test_whole_article_around_its_largest_part(spark):
     pages = [f"<html><body>{a.format(start + p + end)}<div class='more'>Another page</div></body></html>" for a in around for p in parts]
     pages += [f"<html><body>{start}{p}{end}</body></html>" for p in parts] + [start + p + end for p in parts]
     assert _texts(spark, pages) == [f"Title\nIntro\n{long.strip()}\nEnd"] * len(pages)
+
+
+def test_archives_in_any_shared_folder(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "u", "<p>a</p>"), (2, "u", None)], "page_id long, url string, html string")
+    for folder in (f"file:{scratch_dir}/one", f"file://{scratch_dir}/two", f"{scratch_dir}/three"):
+        assert read_archives(write_archives(pages, folder), folder).count() == 2
+    assert arrow_location("s3a://store/pages") == "s3://store/pages"
+    assert arrow_location("hdfs://name:8020/pages") == "hdfs://name:8020/pages"
