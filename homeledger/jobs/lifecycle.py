@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.operators import lifecycle as ops
 from homeledger.operators.models import listing_locations
 from homeledger.session import fresh_path
+from homeledger.sources import day_sketches
 from homeledger.sources.current import upsert_batch
 from homeledger.sources.tables import read_table
 
@@ -437,3 +438,8 @@ WITH f AS (
 SELECT b.run_date, location, count(f.id) AS new_listings, count(*) AS listings, count(f.id) / count(*) AS new_share
 FROM b LEFT JOIN f ON b.id = f.id AND b.run_date = f.run_date GROUP BY b.run_date, location
 """
+
+
+def rolling_distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date, about how many listings were on the market in the last 7 and 28 days, from stored daily summaries."""
+    return day_sketches.rolling_distinct(day_sketches.add_batch(_batches(spark, folder), fresh_path(spark, "day-sketches")))

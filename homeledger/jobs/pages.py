@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homeledger.functions.html import Match
 from homeledger.operators import crawl as ops
 from homeledger.operators import extraction as X
+from homeledger.operators.selectors import learn_selectors
 from homeledger.sources import tables
 from homeledger.session import fresh_path
 from homeledger.sources.quarantine import set_aside
@@ -118,3 +119,13 @@ def foreign_page_selectors(spark: SparkSession, folder: str) -> DataFrame:
     """Selector-driven extraction applied to generic web pages not written for it."""
     pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "html")
     return X.extract_fields(pages, ("page_id",), FOREIGN_PAGE_FIELDS)
+
+
+def crawl_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crawl of a saved search: when it ran, what it fetched, whether it was blocked or reached the last page."""
+    return ops.crawl_sessions(X.parse_result_pages(_pages(spark, folder), with_cards=False))
+
+
+def learned_page_selectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page elements hold each card field, found from card values that are already known."""
+    return learn_selectors(_pages(spark, folder), read_table(spark, folder, "listing_cards"))

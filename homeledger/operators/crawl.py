@@ -94,6 +94,21 @@ def crawl_bounds(flags: DataFrame) -> DataFrame:
     return bounds.select("search_id", last.alias("last_kept"))
 
 
+def crawl_sessions(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of a search's fetches with less than the gap between them: when, what, blocked or not, finished or not.
+
+    Takes parsed pages, repeats included.  Fetches at one moment are combined
+    before any are put in order.
+    """
+    # Spark joins events that are exactly one gap apart; timestamps count microseconds.
+    session = F.session_window("fetched_at", f"{gap_minutes * 60_000_000 - 1} microseconds")
+    found = parsed.groupBy("search_id", session).agg(
+        F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("fetches"), F.collect_set("page_no").alias("pages"),
+        F.count_if(~F.col("section_found")).alias("blocked_fetches"), F.coalesce(F.bool_or(~F.col("has_next")), F.lit(False)).alias("finished"),
+    )
+    return found.select("search_id", "started_at", "ended_at", "fetches", F.size("pages").cast("bigint").alias("pages"), "blocked_fetches", "finished")
+
+
 def keep_crawled(parsed: DataFrame, bounds: DataFrame) -> DataFrame:
     """Rows of ``parsed`` on pages the crawl keeps."""
     return parsed.join(bounds, "search_id").filter(

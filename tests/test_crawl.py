@@ -96,3 +96,18 @@ def test_search_urls_needs_a_page(spark):
     searches = spark.createDataFrame([(7, "kent/oak", 2)], "search_id bigint, location string, min_beds int")
     with pytest.raises(ValueError):
         crawl.search_urls(searches, "https://h/s", 0)
+
+
+def test_crawl_sessions_by_hand(spark):
+    """Parsed pages made up for the test: a gap of exactly half an hour starts a new session."""
+    from datetime import datetime, timedelta
+
+    start = datetime(2026, 3, 2, 9)
+    rows = [(1, 1, 0, True, True), (1, 1, 29, True, True), (1, 2, 58, False, None), (1, 3, 88, True, False), (2, 1, 0, False, None), (2, 1, 0, False, None)]
+    parsed = spark.createDataFrame([(s, p, start + timedelta(minutes=m), f, n) for s, p, m, f, n in rows],
+                                   "search_id bigint, page_no bigint, fetched_at timestamp, section_found boolean, has_next boolean")
+    from homeledger.operators.crawl import crawl_sessions
+
+    got = {(r.search_id, (r.started_at - start).seconds // 60, (r.ended_at - start).seconds // 60, r.fetches, r.pages, r.blocked_fetches, r.finished)
+           for r in crawl_sessions(parsed).collect()}
+    assert got == {(1, 0, 58, 3, 2, 1, False), (1, 88, 88, 1, 1, 0, True), (2, 0, 0, 2, 1, 2, False)}
