@@ -19,8 +19,8 @@ from .storage import stored
 #: Bits of 64 in which fingerprints may differ.  At a similarity of 0.8 they differ in 10 on average.
 RADIUS = 20
 _BLOCK_BITS = 64 // (RADIUS + 1)
-#: Item shingles up to this number are sent to every task; more are joined by a shuffle.
-SENT_ROWS = 500_000
+#: Numbers of 64 marks each that are sent to every task, whatever the size of the tables.
+MARK_WORDS = 1 << 18
 
 
 def _words(text: str) -> Column:
@@ -37,8 +37,12 @@ def _shingles(words: Column, size: int) -> Column:
     return F.transform(F.array(words), runs)[0]
 
 
-def _sent(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+def _marked(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key may be among the wanted ones, told by marks of fixed total size before any row is shuffled."""
+    place = F.pmod(F.xxhash64(key), F.lit(64 * MARK_WORDS)).alias("mark_place")
+    marks = wanted.select(place).groupBy(F.shiftright("mark_place", 6).alias("mark_word")).agg(F.bit_or(F.expr("shiftleft(1L, int(mark_place & 63))")).alias("marks"))
+    found = table.select("*", place).join(F.broadcast(marks), F.shiftright("mark_place", 6) == F.col("mark_word"))
+    return found.where(F.getbit("marks", F.col("mark_place").bitwiseAND(F.lit(63)).cast("int")) == 1).drop("mark_place", "mark_word", "marks")
 
 
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
@@ -80,12 +84,13 @@ def find_benchmark_passages(
     rarest = F.lit(float(n_items)) if n_items else F.lit(1.0)
 
     docs = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    shared = docs.select("doc", F.posexplode(_shingles(_words("text"), words)).alias("at", "shingle")).join(_sent(items), "shingle")
+    shingles = docs.select("doc", F.posexplode(_shingles(_words("text"), words)).alias("at", "shingle"))
+    shared = _marked(shingles, "shingle", items).join(items, "shingle")
     windows = shared.select("doc", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"), "n_words").distinct()
     windows = stored(windows, "windows")
 
-    wanted = windows.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("windows"))
-    texts = docs.join(wanted, "doc").select("doc", "windows", _shingles(_words("text"), words).alias("all"))
+    wanted = stored(windows.groupBy("doc").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")), "documents-with-windows")
+    texts = _marked(docs, "doc", wanted).join(wanted, "doc").select("doc", "windows", _shingles(_words("text"), words).alias("all"))
     texts = texts.select("doc", "all", F.explode("windows").alias("w")).select("doc", "w.start", "w.n_words", F.slice("all", F.col("w.start") + 1, F.col("w.n_words") - (words - 1)).alias("own"))
     inside = texts.select("doc", "start", "n_words", F.explode(F.array_distinct("own")).alias("shingle")).distinct()
     weighted = inside.join(weights, "shingle", "left").withColumn("weight", F.coalesce("weight", F.log1p(rarest)))
