@@ -8,12 +8,13 @@ no padding.  Every task fills its own sequences, which needs no shuffle.
 
 from __future__ import annotations
 
-import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .byte_tokens import encoder
 from .hashing import slices
 
 #: Remainders from this share of the capacity on are cut to exact reciprocal lengths.
 CUT_SHARE = 16
-_CACHED = 1_200_000
+#: Chunks of text whose ids a worker remembers; the most frequent ones come early.
+REMEMBERED = 100_000
 _SEGMENT = 1 << 20
 # White space as every Unicode-aware split pattern sees it; four control characters are left out on purpose.
 _WHITE = r"[^\S\x1c-\x1f]"
@@ -39,42 +42,37 @@ class _Encoder(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of each chunk of text.
 
     No byte-level BPE token spans the end of a word followed by white space,
-    so the ids of a text are those of its chunks, one after the other.
+    so the ids of a text are those of its chunks, one after the other.  Names of
+    special tokens hold no white space and stand for those tokens.
     """
 
     def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        self.ids = encoder(definition, special=True)
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self[chunk] = array("I", self.ids(chunk)).tobytes()
+        return ids
 
-    def learn(self, chunks: set[str]) -> None:
-        """Tokenize the chunks that are not known yet."""
-        if len(self) + len(chunks) > _CACHED:
-            self.clear()
-        new = [c for c in chunks if c not in self]
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
+    def forget(self) -> None:
+        """Keep the chunks met first."""
+        for chunk in list(islice(self, REMEMBERED, None)):
+            del self[chunk]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text; texts longer than a segment are worked on piece by piece."""
-        short = [_CHUNK.findall(t) if t and len(t) <= _SEGMENT else [] for t in texts]
-        self.learn(set().union(*short))
-        for text, chunks in zip(texts, short):
-            yield b"".join(map(self.__getitem__, chunks)) if chunks or not text else b"".join(self._segments(text))
+        for text in texts:
+            yield b"".join(self._segments(text or ""))
+        self.forget()
 
     def _segments(self, text: str) -> Iterator[bytes]:
         lo = 0
         while lo < len(text):
             cut = _CUT.search(text, lo + _SEGMENT) if len(text) - lo > _SEGMENT else None
             hi = cut.start() if cut else len(text)
-            chunks, lo = _CHUNK.findall(text, lo, hi), hi
-            known = {c: self.get(c) for c in set(chunks)}
-            new = [c for c, ids in known.items() if ids is None]
-            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
-            yield b"".join(map(known.__getitem__, chunks))
+            yield b"".join(map(self.__getitem__, _CHUNK.findall(text, lo, hi)))
+            lo = hi
+            if len(text) > _SEGMENT:
+                self.forget()
 
 
 @lru_cache(maxsize=1)
@@ -162,12 +160,12 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encode = _encoder(definition.value).encode
         bins = _Sequences(capacity, TaskContext.get().partitionId() << 40)
         doc_type = pa.int64()
         for batch in slices(batches, "text"):
             doc_type, rows = batch.column("doc").type, []
-            for doc, ids in zip(batch.column("doc").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc, ids in zip(batch.column("doc").to_pylist(), encode(batch.column("text").to_pylist())):
                 data = ids + end
                 total, start = len(data) // 4, 0
                 for length, share in _cuts(total, capacity):

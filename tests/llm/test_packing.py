@@ -13,12 +13,11 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_round_trip_and_padding(spark, sf001):
     """Stored documents and odd texts made up for the test."""
-    odd = [None, "", " ", "a  b \n\n c\t d  e", "x\x1c y\x1f\x1f z", "it's  they'll <|endoftext|> ok ", "word " * 300_000, "é" * 5000, "\n \n"]
+    odd = [None, "", " ", "a  b \n\n c\t d  e", "x\x1c y\x1f\x1f z", "it's  they'll <|endoftext|> ok ", "word " * 300_000, "é" * 5000, "\n \n", "x<|endoftext|>y, <|endoftext|>"]
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(10**12 + i, t) for i, t in enumerate(odd)], docs.schema)).coalesce(3)
     pieces = pack_documents(docs, FILE, with_ids=True).collect()
     plain = Tokenizer.from_file(FILE)
-    plain.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for p in pieces:
         by_doc.setdefault(p.doc_id, []).append(p)

@@ -33,3 +33,14 @@ def test_rows_with_one_id_are_judged_by_their_own_text(spark, sf001):
     left = lambda stage: sorted((r.doc_id, r.text) for r in stage(spark, docs, sf001).collect())
     assert left(pipeline.drop_near_copies) == sorted(r for r in rows if r != rows[1])
     assert left(pipeline.drop_benchmark_leaks) == sorted(rows[:4])
+
+
+def test_a_column_named_like_the_row_key_is_kept(spark, sf001):
+    """Made-up rows with a column of their own called row_key."""
+    schema = spark.read.parquet(f"{sf001}/documents.parquet").schema
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, None, None, None), (2, text + " end", None, None, None), (3, "other", None, None, None)], schema)
+    docs = docs.selectExpr("*", "doc_id * 10 as row_key")
+    for stage in (pipeline.drop_near_copies, pipeline.drop_benchmark_leaks):
+        docs = pipeline.stored(stage(spark, docs, sf001), "test")
+    assert sorted((r.doc_id, r.row_key) for r in docs.collect()) == [(1, 10), (3, 30)]
