@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.llm import decontamination, line_runs, packing, queries, set_join, toxicity
 from homeledger.llm.storage import stored
 
 
-def _row_key() -> Column:
-    """Names a row by its id and text, as an id can occur with different texts; null without an id."""
-    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Name each row by its id and text, as an id can occur with different texts; null without an id.
+
+    Returns the documents and the new column's name, which no other column has.
+    """
+    key = "row_key"
+    while key.lower() in [c.lower() for c in docs.columns]:
+        key += "_"
+    return docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))), key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,24 +35,25 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies, and one of repeated rows."""
-    keyed = docs.withColumn("row_key", _row_key())
-    groups = set_join.jaccard_groups(keyed, id_col="row_key", words=5, percent=80).where("row_key is not null")
-    groups = groups.groupBy("row_key").agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
-    ids = keyed.where("row_key is not null").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
-    rows = stored(groups.join(ids, "row_key"), "near-copies")
-    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "row_key", "n")).alias("first")).select("first.*")
-    kept = stored(first.select("row_key", "n"), "kept-rows")
-    once = keyed.join(kept.where("n = 1"), "row_key", "semi")
-    repeated = keyed.join(kept.where("n > 1"), "row_key", "semi").dropDuplicates()
-    return once.unionByName(repeated).unionByName(keyed.where("row_key is null")).select(*docs.columns)
+    keyed, key = _keyed(docs)
+    named = keyed.where(F.col(key).isNotNull())
+    groups = set_join.jaccard_groups(keyed, id_col=key, words=5, percent=80).where(F.col(key).isNotNull())
+    groups = groups.groupBy(key).agg(F.min("component_id").alias("component"), F.count("*").alias("n"))
+    ids = named.groupBy(key).agg(F.min("doc_id").alias("doc_id"))
+    rows = stored(groups.join(ids, key), "near-copies")
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", key, "n")).alias("first")).select("first.*")
+    kept = stored(first.select(key, "n"), "kept-rows")
+    once = keyed.join(kept.where("n = 1"), key, "semi")
+    repeated = keyed.join(kept.where("n > 1"), key, "semi").dropDuplicates()
+    return once.unionByName(repeated).unionByName(keyed.where(F.col(key).isNull())).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that contain a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    keyed = docs.withColumn("row_key", _row_key())
-    leaks = stored(decontamination.find_benchmark_passages(keyed, benchmark, id_col="row_key").select("row_key").distinct(), "leaks")
-    return keyed.join(leaks, "row_key", "anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = stored(decontamination.find_benchmark_passages(keyed, benchmark, id_col=key).select(key).distinct(), "leaks")
+    return keyed.join(leaks, key, "anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
