@@ -13,7 +13,6 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -27,7 +26,7 @@ from .hashing import slices
 
 #: Remainders from this share of the capacity on are cut to exact reciprocal lengths.
 CUT_SHARE = 16
-#: Chunks of text whose ids a worker remembers; the most frequent ones come early.
+#: Chunks of text whose ids a task remembers; the most frequent ones come early.
 REMEMBERED = 100_000
 _SEGMENT = 1 << 20
 # White space as every Unicode-aware split pattern sees it; four control characters are left out on purpose.
@@ -75,12 +74,6 @@ class _Encoder(dict):
                 self.forget()
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder for each Python worker, so that what a task has learnt serves the next ones."""
-    return _Encoder(definition)
-
-
 def _cuts(length: int, capacity: int) -> Iterator[tuple[int, int]]:
     """Cut a document's tokens into (length, class) pieces."""
     for _ in range(length // capacity):
@@ -160,7 +153,8 @@ def pack_documents(
         return pa.RecordBatch.from_arrays(columns, names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value).encode
+        # The task's own: Spark reuses its Python workers, and later stages need their memory.
+        encode = _Encoder(definition.value).encode
         bins = _Sequences(capacity, TaskContext.get().partitionId() << 40)
         doc_type = pa.int64()
         for batch in slices(batches, "text"):
