@@ -85,3 +85,8 @@ SELECT c.week_start, location, bedrooms, count(*) AS listings,
 FROM cells c LEFT JOIN r ON r.id = c.id AND r.week_start = c.week_start LEFT JOIN fresh f ON f.id = c.id
 GROUP BY c.week_start, location, bedrooms
 """
+
+
+def price_break_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between lasting changes in the level of new asking prices, per location and overall."""
+    return ops.price_break_dates(*_tables(spark, folder, "listing_batches", "searches", "listing_history"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from homeledger.operators import extraction as X
 from homeledger.operators import records
 from homeledger.functions import cleaning as C
 from homeledger.session import utc_date
+from homeledger.sources.tables import stored_once
 
 # Fixed search flags of a result-page URL, between the bedroom minimum and the page number.
 SEARCH_FLAGS = "&is_retirement_home=false&is_shared_ownership=false"
@@ -126,16 +126,13 @@ class Crawl(NamedTuple):
     def kept(self) -> DataFrame:
         return keep_crawled(self.parsed, self.bounds)
 
-    def release(self) -> None:
-        """Drop the persisted parsed pages once every result built on them has run."""
-        self.parsed.unpersist()
-
 
 def crawl(pages: DataFrame, selectors: X.ListingPageSelectors = X.DEFAULT_SELECTORS, with_cards: bool = True) -> Crawl:
     """Keep the latest fetch of each page, parse it once, and bound each search's crawl.
 
     The parsed pages feed both the bounds and the kept rows, so they are
-    persisted (memory, spilling to disk) to parse every page only once.
+    stored in the shared folder: every page is parsed once, also when an
+    executor is lost, and nothing stays in the executors' memory.
     """
     latest = latest_page_fetches(pages)
     return crawl_parsed(X.parse_result_pages(latest, selectors, with_cards=with_cards))
@@ -143,7 +140,7 @@ def crawl(pages: DataFrame, selectors: X.ListingPageSelectors = X.DEFAULT_SELECT
 
 def crawl_parsed(parsed: DataFrame) -> Crawl:
     """Bound each search's crawl over parsed pages holding one fetch per page."""
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = stored_once(parsed, "parsed-pages")
     return Crawl(parsed, crawl_bounds(parsed.select("search_id", "page_no", "has_next")))
 
 

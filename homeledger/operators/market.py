@@ -7,13 +7,15 @@ Weeks start on Monday; a price of 0 means that none was shown.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.operators.models import normal_location
 
 
-def _week(date: str) -> Column:
+def _week(date: str | Column) -> Column:
     return F.date_trunc("week", date).cast("date")
 
 
@@ -114,3 +116,63 @@ def market_dashboard(rows: DataFrame, searches: DataFrame, history: DataFrame) -
             F.percentile("price", 0.5).alias("median_price"),
         )
     )
+
+
+def split_periods(counts: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> list[tuple[int, int]]:
+    """Split weeks, each given by its number, sum and sum of squares of deviations, where their mean changes for good.
+
+    Returns the first and last week's position of every period.  The split has
+    the least squared distance to the periods' means, each period after the
+    first costing 4 ln(weeks) times the variance; equal costs take fewer periods.
+    """
+    n, s, q = (np.concatenate(([0.0], np.cumsum(x))) for x in (counts, sums, squares))
+    weeks, spread = len(counts), max(q[-1] - s[-1] ** 2 / n[-1], 0.0)
+    price, rounding = 4 * np.log(weeks) * spread / n[-1], 1e-9 * spread + 1e-12
+    cost, periods, start = np.zeros(weeks + 1), np.zeros(weeks + 1, dtype=int), np.zeros(weeks + 1, dtype=int)
+    cost[0] = -price
+    for end in range(1, weeks + 1):
+        within = q[end] - q[:end] - (s[end] - s[:end]) ** 2 / (n[end] - n[:end])
+        whole = cost[:end] + price + within
+        equal = np.flatnonzero(whole <= whole.min() + rounding)
+        start[end] = equal[periods[equal].argmin()]
+        cost[end], periods[end] = whole[start[end]], periods[start[end]] + 1
+    found, end = [], weeks
+    while end:
+        found.append((int(start[end]), end - 1))
+        end = start[end]
+    return found[::-1]
+
+
+def price_break_dates(rows: DataFrame, searches: DataFrame, history: DataFrame) -> DataFrame:
+    """Periods between lasting changes in the level of new asking prices, per location and overall (null location).
+
+    Each new listing's price is compared, as a logarithm, with the mean for its
+    location and bedroom count; 100 is the usual level.  Spark reduces the
+    listings to one row per location and week, so a task that looks for breaks
+    holds one series of weeks, however many listings these had.
+    """
+    new = (
+        _located(rows, searches).filter("price > 0").join(_first_dates(rows, history), ["id", "run_date"])
+        .groupBy("location", "bedrooms", "id").agg(F.log(F.min("price").cast("double")).alias("level"), _week(F.min("run_date")).alias("week"))
+    )
+    usual = new.groupBy("location", "bedrooms").agg(F.avg("level").alias("usual"))
+    same = F.col("new.location").eqNullSafe(F.col("usual.location")) & (F.col("new.bedrooms") == F.col("usual.bedrooms"))
+    off = new.alias("new").join(usual.alias("usual"), same).select("new.location", "week", (F.col("level") - F.col("usual")).alias("off"))
+    weekly = off.groupBy("location", "week").agg(F.count("*").alias("n"), F.sum("off").alias("s"), F.sum(F.col("off") ** 2).alias("q"))
+    overall = weekly.groupBy("week").agg(*[F.sum(c).alias(c) for c in "nsq"])
+    series = weekly.withColumn("whole", F.lit(False)).unionByName(overall.withColumns({"location": F.lit(None).cast("string"), "whole": F.lit(True)}))
+
+    def periods(weeks: pd.DataFrame) -> pd.DataFrame:
+        weeks = weeks.sort_values("week")
+        found = split_periods(*(weeks[c].to_numpy(dtype=float) for c in "nsq"))
+        parts = [weeks.iloc[first : last + 1] for first, last in found]
+        return pd.DataFrame({
+            "location": [p["location"].iloc[0] for p in parts],
+            "first_week": [p["week"].iloc[0] for p in parts],
+            "last_week": [p["week"].iloc[-1] for p in parts],
+            "observations": [int(p["n"].sum()) for p in parts],
+            "price_index": [float(100 * np.exp(p["s"].sum() / p["n"].sum())) for p in parts],
+        })
+
+    kinds = "location string, first_week date, last_week date, observations bigint, price_index double"
+    return series.groupBy("whole", "location").applyInPandas(periods, kinds)

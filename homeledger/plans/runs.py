@@ -97,8 +97,6 @@ def daily_run(
     rejects = read_latest_attempts(spark, quarantine_root).filter(F.col("run_date") == F.lit(day).cast("date"))
     tables = {"snapshot": snap, "history": history, "serving": spark.table(serving_table), "staging": spark.table(staging_table)}
     reports = {name: RunReport.of(df) for name, df in tables.items()}
-    # Everything returned is read back from storage, so the parsed pages can go.
-    crawled.release()
     return DailyRun(inserted, snap, rejects, staging_error, reports, probe)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.schema import TABLE_SCHEMAS
+from homeledger.session import fresh_path
 
 
 class SchemaMismatchError(ValueError):
@@ -119,3 +120,10 @@ def read_page_files(spark: SparkSession, path: str, key_pattern: str) -> DataFra
         "html",
         F.col("fetched_at").cast("timestamp").alias("fetched_at"),
     )
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read to a new folder under the shared root, and read it back."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
