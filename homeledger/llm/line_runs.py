@@ -1,32 +1,35 @@
-"""Removal of line runs that repeat across a collection.
-
-Each document is a sequence of line ids.  Prefix doubling names every run of
-1, 2, 4, 8 ... lines from the names of its two halves, so that equal names mean
-equal runs, within a document and across all of them.  All suffixes that start
-with the same name form one interval of the collection's suffix array, whose
-longest common prefix is at least that run.  Only intervals that reach the
-wanted number of words matter, and only whether a suffix comes later than the
-interval's first one.  Runs that overlap join to maximal repeated runs.
+"""Removal of line runs that repeat across a collection, by its suffix array.
+
+The documents are sequences of line ids.  Distributed prefix doubling ranks
+every suffix by its first 1, 2, 4, 8 ... lines: the rank over 2n lines is the
+place of a pair of ranks over n lines in the sorted order of all such pairs.
+Suffixes that differ from all others drop out on the way.  Runs of n lines are
+equal where the ranks over their first and their last lines are, so each such
+group of suffixes is an interval of the suffix array whose longest common prefix
+is n lines or more.  As every line that counts holds a word, the order over as
+many lines as a run must have words tells all that matters.  Runs that overlap
+join to maximal repeated runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .hashing import mix, slices, span_hashes, text_bytes, word_spans
+from .hashing import slices, text_bytes, word_spans
 from .storage import stored
 
-_RUNS = "doc long, version long, name long, first int, last int, again boolean"
-_LEFT, _RIGHT = np.uint64(0x9FB21C651E98DF25), np.uint64(0xA0761D6478BD642F)
+_LINES = "doc long, version long, at int, line binary, runs array<struct<start:int,length:int,first:int,last:int>>"
 
 
-def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, number of words, text and number within its text of every line that holds a word."""
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """SHA-256, number of words, text and number within its text of every line that holds a word."""
     texts = len(offsets) - 1
     breaks = np.flatnonzero(data == 10)
     owner = np.searchsorted(offsets, breaks, "right") - 1
@@ -41,21 +44,8 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     words = np.searchsorted(begin, ends) - np.searchsorted(begin, starts)
     number = np.arange(len(text)) - np.searchsorted(text, text)
     keep = words > 0
-    return span_hashes(data, starts[keep], ends[keep]), words[keep], text[keep], number[keep]
-
-
-def _run_names(lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Names of the runs from line ``first`` to ``last``, by prefix doubling."""
-    length = last - first + 1
-    level = np.frexp(length.astype(float))[1] - 1
-    out = np.zeros(len(first), dtype=np.uint64)
-    names = lines
-    for k in range(int(level.max(initial=0)) + 1):
-        own = level == k
-        tail = names[last[own] + 1 - (1 << k)]
-        out[own] = mix(names[first[own]] * _LEFT + tail * _RIGHT + length[own].astype(np.uint64))
-        names = mix(names * _RIGHT + np.concatenate((names[1 << k :], np.zeros(min(1 << k, len(names)), dtype=np.uint64))) * _LEFT)
-    return out
+    digests = [sha256(data[a:b]).digest() for a, b in zip(starts[keep], ends[keep])]
+    return digests, words[keep], text[keep], number[keep]
 
 
 def _shortest_runs(words: np.ndarray, text: np.ndarray, texts: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +61,34 @@ def _shortest_runs(words: np.ndarray, text: np.ndarray, texts: int, least: int)
     return pairs[:, 0], pairs[:, 1]
 
 
+def _ranked(keys: DataFrame, *by: str) -> DataFrame:
+    """Ranks, in sorted order, of the keys that occur more than once."""
+    repeated = keys.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1")
+    return repeated.orderBy(*by).select(*by, F.monotonically_increasing_id().alias("rank"))
+
+
+def suffix_ranks(lines: DataFrame, depth: int) -> DataFrame:
+    """Rank every suffix of the documents by its first 1, 2, 4 ... lines, up to ``depth`` lines.
+
+    ``lines`` has one row per ``doc``, ``version`` and place ``at`` with the
+    ``line``.  Returned are ``doc``, ``version``, ``at``, ``level`` (the rank is over 2**level
+    lines) and ``rank``, without the suffixes that differ from all others there.
+    """
+    place = ["doc", "version", "at"]
+    ranks = stored(lines.join(_ranked(lines, "line"), "line").select(*place, F.lit(0).alias("level"), "rank"), "suffix-ranks")
+    levels = [ranks]
+    while 1 << len(levels) <= depth:
+        ahead = 1 << (len(levels) - 1)
+        # The window holds the one row that lies this many lines ahead.
+        tail = F.max("rank").over(Window.partitionBy("doc", "version").orderBy("at").rangeBetween(ahead, ahead))
+        pairs = ranks.select(*place, F.col("rank").alias("head"), tail.alias("tail")).where("tail is not null")
+        pairs = stored(pairs, "suffix-pairs")
+        ranks = pairs.join(_ranked(pairs, "head", "tail"), ["head", "tail"]).select(*place, F.lit(len(levels)).alias("level"), "rank")
+        ranks = stored(ranks, "suffix-ranks")
+        levels.append(ranks)
+    return reduce(DataFrame.union, levels)
+
+
 def remove_repeated_runs(
     documents: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -90,24 +108,36 @@ def remove_repeated_runs(
     """
     docs = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             lines, words, text, number = _lines(*text_bytes(batch.column("text")))
             first, last = _shortest_runs(words, text, batch.num_rows, min_words)
-            names = _run_names(lines, first, last)
-            order = np.lexsort((first, names, text[first]))
-            again = np.zeros(len(names), dtype=bool)
-            again[order[1:]] = (names[order[1:]] == names[order[:-1]]) & (text[first[order[1:]]] == text[first[order[:-1]]])
+            at = (np.arange(len(text)) - np.searchsorted(text, text)).astype(np.int32)
+            whole = [at[first], (last - first + 1).astype(np.int32), number[first].astype(np.int32), number[last].astype(np.int32)]
+            ends = np.searchsorted(first, np.arange(len(text) + 1)).astype(np.int32)
+            runs = pa.StructArray.from_arrays([pa.array(x) for x in whole], ["start", "length", "first", "last"])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(text[first])) for c in ("doc", "version")), pa.array(names.view(np.int64)),
-                 pa.array(number[first].astype(np.int32)), pa.array(number[last].astype(np.int32)), pa.array(again)],
-                ["doc", "version", "name", "first", "last", "again"],
+                [*(batch.column(c).take(pa.array(text)) for c in ("doc", "version")), pa.array(at),
+                 pa.array(lines, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), runs)],
+                ["doc", "version", "at", "line", "runs"],
             )
 
-    found = stored(docs.mapInArrow(runs, _RUNS), "line-runs")
-    repeated = found.groupBy("name").agg(F.min("doc").alias("source"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(repeated, "name").where("again or doc > source")
-    spans = later.groupBy("doc", "version").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    # Rows that are repeated as a whole count once.
+    lines = stored(docs.mapInArrow(cut, _LINES).dropDuplicates(["doc", "version", "at"]), "lines")
+    ranks = suffix_ranks(lines.select("doc", "version", "at", "line"), min_words)
+    level = F.length(F.bin("length")) - 1
+    runs = lines.select("doc", "version", F.explode("runs").alias("run")).select("doc", "version", "run.*").withColumn("level", level)
+    runs = runs.withColumn("rest", F.expr("start + length - shiftleft(1, level)"))
+    own = ["doc", "version", "level"]
+    named = runs.join(ranks.select(*own, F.col("at").alias("start"), F.col("rank").alias("head")), [*own, "start"])
+    named = named.join(ranks.select(*own, F.col("at").alias("rest"), F.col("rank").alias("tail")), [*own, "rest"])
+    # An interval's suffixes, those of one text together; these are no more than the text has lines.
+    interval = ["length", "head", "tail"]
+    found = stored(named.groupBy(*interval, "doc", "version").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans")), "line-runs")
+    sources = found.groupBy(*interval).agg(F.min("doc").alias("source"))
+    copies = F.when(F.col("doc") > F.col("source"), F.col("spans")).otherwise(F.slice("spans", 2, F.greatest(F.size("spans") - 1, F.lit(0))))
+    later = found.join(sources, interval).select("doc", "version", F.explode(copies).alias("span"))
+    spans = later.groupBy("doc", "version").agg(F.collect_set("span").alias("spans"))
     none = F.array().cast("array<struct<first:int,last:int>>")
     merged = F.aggregate(
         F.array_sort("spans"),

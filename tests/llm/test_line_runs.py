@@ -2,7 +2,7 @@
 
 import random
 
-from homeledger.llm.line_runs import remove_repeated_runs
+from homeledger.llm.line_runs import remove_repeated_runs, suffix_ranks
 
 
 def _expected(docs, least):
@@ -47,3 +47,33 @@ def test_rows_with_one_id_lose_only_their_own_lines(spark):
     rows = [(1, long), (2, long + "\nend"), (2, "unique first line\nunique second line")]
     out = remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in out) == [(1, long), (2, "end"), (2, "unique first line\nunique second line")]
+
+
+def test_ranks_follow_the_sorted_suffixes(spark):
+    """Ranks over 1, 2, 4 and 8 lines against a sorted list of made-up suffixes; those without an equal have no rank."""
+    rng = random.Random(5)
+    docs = {i: [rng.choice("abc") for _ in range(rng.randrange(14))] for i in range(30)}
+    docs[40] = docs[41] = list("abcabcabcabc")
+    rows = [(i, i * 7, at, line.encode()) for i, lines in docs.items() for at, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "doc long, version long, at int, line binary").repartition(4)
+    found = {}
+    for r in suffix_ranks(table, 8).collect():
+        found.setdefault(r.level, {})[r.doc, r.at] = r.rank
+    assert sorted(found) == [0, 1, 2, 3]
+    for level, ranks in found.items():
+        size = 1 << level
+        starts = {(i, at): tuple(lines[at : at + size]) for i, lines in docs.items() for at in range(len(lines) - size + 1)}
+        texts = list(starts.values())
+        equal = {k: v for k, v in starts.items() if texts.count(v) > 1}
+        assert ranks.keys() == equal.keys()
+        order = sorted({(equal[k], rank) for k, rank in ranks.items()})
+        assert len(order) == len(set(equal.values())) and [rank for _, rank in order] == sorted({rank for _, rank in order})
+
+
+def test_runs_of_a_long_document_and_its_copies(spark):
+    """Made-up lines of one word each, so that a run needs as many lines as words."""
+    lines = [f"l{n}" for n in range(3_000)]
+    rows = [(1, "\n".join(lines)), (2, "new\n" + "\n".join(lines[100:2_900]) + "\nend"), (3, "\n".join(lines[:49]))]
+    out = {r.doc_id: r for r in remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (out[1].text, out[2].text, out[3].text) == (rows[0][1], "new\nend", rows[2][1])
+    assert [tuple(x) for x in out[2].removed_runs] == [(1, 2_800)]
