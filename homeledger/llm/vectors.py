@@ -9,6 +9,7 @@ exactly; a pair that meets in several counts in the first of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from .components import connected_components
 from .hashing import mix
 from .storage import stored
 
-TABLES = 8
 HASHES = 3
 #: Buckets of each table that a vector enters: its own and the nearest others.
 PROBES = 4
@@ -28,24 +28,39 @@ BLOCK_ROWS = 1024
 _FLIPS = ((), (0,), (1,), (0, 1))
 
 
+def _width(size: int) -> int:
+    """Length to which vectors are padded: a power of two."""
+    return 1 << max(1, (size - 1).bit_length())
+
+
+def hash_tables(size: int) -> int:
+    """Tables of hashes for vectors of this length: two more for each doubling, as wide vectors meet less often."""
+    return max(8, 2 * _width(size).bit_length() - 6)
+
+
+@lru_cache
+def _signs(size: int) -> np.ndarray:
+    """The Hadamard matrix of this size."""
+    return np.ones((1, 1)) if size == 1 else np.kron([[1.0, 1.0], [1.0, -1.0]], _signs(size // 2))
+
+
 def _hadamard(rows: np.ndarray) -> np.ndarray:
-    step = 1
-    while step < rows.shape[1]:
-        pairs = rows.reshape(len(rows), -1, 2, step)
-        rows = np.concatenate((pairs[:, :, :1] + pairs[:, :, 1:], pairs[:, :, :1] - pairs[:, :, 1:]), 2).reshape(len(rows), -1)
-        step *= 2
-    return rows / np.sqrt(rows.shape[1])
+    """Hadamard transform of every row, as one of its columns and one of its rows when laid out as a rectangle."""
+    width = rows.shape[1]
+    high = 1 << (width.bit_length() - 1) // 2
+    turned = (rows.reshape(-1, width // high) @ _signs(width // high)).reshape(-1, high, width // high)
+    return (_signs(high) @ turned).reshape(-1, width) / np.sqrt(width)
 
 
 def bucket_keys(vectors: np.ndarray) -> np.ndarray:
-    """The buckets of each vector: ``PROBES`` keys for each of ``TABLES`` tables."""
+    """The buckets of each vector: ``PROBES`` keys for each table."""
     count, size = vectors.shape
-    width = 1 << max(1, (size - 1).bit_length())
+    width, tables = _width(size), hash_tables(size)
     padded = np.zeros((count, width))
     padded[:, :size] = vectors
-    signs = np.random.default_rng(size).choice([-1.0, 1.0], (TABLES, HASHES, 3, width))
-    rows, out = np.arange(count), np.zeros((count, TABLES, PROBES), dtype=np.uint64)
-    for table in range(TABLES):
+    signs = np.random.default_rng(size).choice([-1.0, 1.0], (tables, HASHES, 3, width))
+    rows, out = np.arange(count), np.zeros((count, tables, PROBES), dtype=np.uint64)
+    for table in range(tables):
         axes, gaps = np.zeros((count, HASHES, 2), dtype=np.int64), np.zeros((count, HASHES))
         for h in range(HASHES):
             turned = padded
@@ -120,7 +135,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     Returned per row: the id, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links, its own included) and
     ``kept``, whether that is the row's own id.  All links returned are exact;
-    at a cosine of 0.9 about 99 of 100 pairs are found, above it more.
+    at a cosine of 0.9 about 98 of 100 pairs are found, above it more.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number,
     link with nothing, and so do rows without an id, whose component is null.
@@ -139,12 +154,14 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
             for lo in range(0, whole.num_rows, 2048):
                 batch = whole.slice(lo, 2048)
                 values, offsets = _unit(batch.column("v"))
-                sizes, keys = np.diff(offsets), np.zeros((batch.num_rows, TABLES * PROBES), dtype=np.int64)
+                sizes = np.diff(offsets)
+                ends = np.concatenate(([0], np.cumsum([hash_tables(int(size)) * PROBES for size in sizes]))).astype(np.int32)
+                keys = np.zeros(ends[-1], dtype=np.int64)
                 for size in np.unique(sizes):
                     own = np.flatnonzero(sizes == size)
-                    keys[own] = bucket_keys(values[offsets[own][:, None] + np.arange(size)])
-                ends = pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(keys.ravel()))], ["v", "rep", "copies", "keys"])
+                    found = bucket_keys(values[offsets[own][:, None] + np.arange(size)])
+                    keys[ends[own][:, None] + np.arange(found.shape[1])] = found
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))], ["v", "rep", "copies", "keys"])
 
     kind = vectors.schema[vector_col].dataType.simpleString()
     known = stored(classes.mapInArrow(hashed, f"v {kind}, rep long, copies long, keys array<long>"), "vector-classes")
@@ -169,11 +186,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
             a, b = np.nonzero(near)
             if not len(a):
                 continue
-            keys = np.asarray(group.column("keys").chunk(0).flatten()).reshape(len(sizes), TABLES, PROBES)
+            keys = np.asarray(group.column("keys").chunk(0).flatten()).reshape(len(sizes), -1, PROBES)
             earlier = np.zeros(len(a), dtype=bool)
             for lo in range(0, len(a), 65_536):
                 own = slice(lo, lo + 65_536)
-                for table in range(TABLES):
+                for table in range(keys.shape[1]):
                     x, y = keys[a[own], table], keys[b[own], table]
                     for p in range(PROBES):
                         earlier[own] |= ((x[:, p : p + 1] == y) & (y < first["key"])).any(1)

@@ -1,6 +1,7 @@
 """Linked vectors against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 
 from homeledger.llm import vectors
 
@@ -33,3 +34,16 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert [(got[i].n_links, got[i].component_id, got[i].kept) for i in (1, 2, 3, 4, 9001, 9004)] == [(0, i, True) for i in (1, 2, 3, 4, 9001, 9004)]
     assert got[9003].component_id == 9002 and got[None].component_id is None and not got[None].kept
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 384, 768, 1024])
+def test_pairs_at_the_threshold_meet_at_every_width(size):
+    """Random pairs with a cosine of exactly 0.9."""
+    rng = np.random.default_rng(size)
+    a, b = rng.normal(size=(2, 600, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.81) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    x, y = (vectors.bucket_keys(v) for v in (a, b))
+    met = np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(x, y)])
+    assert met >= 0.95
