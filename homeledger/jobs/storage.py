@@ -182,6 +182,31 @@ FROM d LEFT JOIN f USING (run_date) CROSS JOIN h
 """
 
 
+def gated_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the run dates with complete batches into a copy of the history; say which dates were held back and why."""
+    return runs.gated_merges(_batches(spark, folder), _seed_history(spark, folder), fresh_path(spark, "held-dates"))
+
+
+_NUMBERS = ("price", "bedrooms", "bathrooms", "livingrooms")
+_FILLED = {c: f"{c} <> 0" if c in _NUMBERS else f"{c} NOT IN ('', '[]')" for c in sorted(_RECORD.split(", "))}
+
+GATED_HISTORY_MERGE_SQL = f"""
+WITH c AS (
+  SELECT run_date, count(*) AS rows, {", ".join(f"count(*) FILTER (WHERE {filled}) AS {c}" for c, filled in _FILLED.items())}
+  FROM listing_batches GROUP BY run_date
+), m AS (
+  SELECT run_date, rows, [{", ".join(f"CASE WHEN 2 * {c} < median({c}) OVER w THEN '{c}' END" for c in _FILLED)}] AS marks
+  FROM c WINDOW w AS (ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+), g AS (SELECT run_date, rows, [m for m in marks if m IS NOT NULL] AS low FROM m), u AS (
+  SELECT run_date, id || CAST(price AS VARCHAR) AS finger_print FROM listing_batches
+  WHERE {_VALID} AND run_date IN (SELECT run_date FROM g WHERE len(low) = 0)
+    AND id || CAST(price AS VARCHAR) NOT IN (SELECT finger_print FROM listing_history WHERE finger_print IS NOT NULL)
+), f AS (SELECT finger_print, min(run_date) AS first FROM u GROUP BY finger_print),
+i AS (SELECT run_date, count(*) AS inserted FROM u JOIN f ON u.finger_print = f.finger_print AND u.run_date = f.first GROUP BY run_date)
+SELECT run_date, rows, len(low) > 0 AS held, low AS low_columns, coalesce(inserted, 0) AS inserted_rows FROM g LEFT JOIN i USING (run_date)
+"""
+
+
 def dedupe_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a copy of the history without exact repeated rows; return the new version."""
     return runs.dedupe_history(spark, _seed_history(spark, folder))
@@ -206,6 +231,20 @@ def load_staging_table(spark: SparkSession, folder: str) -> DataFrame:
     return serving.load_staging(history, _table_name("staging"), fresh_path(spark, "staging"))
 
 
+def publish_serving_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the whole history to a serving table, each listing price once and long texts cut to 255 characters."""
+    history = hist.read_history(spark, table_path(folder, "listing_history"))
+    return serving.publish_history(history, _table_name("serving"), fresh_path(spark, "serving"))
+
+
+PUBLISH_SERVING_TABLE_SQL = f"""
+SELECT id, {", ".join(f"left({c}, 255) AS {c}" for c in ("listing_title", "description", "listed_date", "address"))},
+  price, bedrooms, bathrooms, livingrooms, left(terms, 255) AS terms, finger_print
+FROM listing_history WHERE coalesce(length(id), 0) <= 255 AND coalesce(length(finger_print), 0) <= 255
+QUALIFY row_number() OVER (PARTITION BY id, price ORDER BY {", ".join(f"listing_history.{c} DESC NULLS LAST" for c in LISTING_COLUMNS)}) = 1
+"""
+
+
 def probe_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a serving table holding the history exists, whether it is empty, and up to five of its ids."""
     name = _table_name("probe")

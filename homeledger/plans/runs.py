@@ -21,6 +21,7 @@ from homeledger.schema import LISTING_COLUMNS, POSITION_COLUMNS
 from homeledger.sources import history as hist
 from homeledger.sources import serving, snapshots
 from homeledger.sources.attempts import read_latest_attempts, write_attempt
+from homeledger.sources.commits import commit
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +118,26 @@ def replay_merges(batches: DataFrame, history_root: str) -> DataFrame:
     return hist.read_history(spark, history_root)
 
 
+def gated_merges(batches: DataFrame, history_root: str, review_root: str) -> DataFrame:
+    """Merge the run dates whose batches look complete; set the thin ones aside for review.
+
+    See ``quality.thin_dates`` for what counts as thin.  The rows of all held
+    dates are stored at ``review_root``, in place of those of an earlier call
+    (``read_latest_attempts`` reads them).  Dates already merged are skipped,
+    so a restart merges none twice.  Returns the judged dates with
+    ``inserted_rows``, what each has added to the history.
+    """
+    spark = batches.sparkSession
+    dates = quality.thin_dates(batches).collect()  # one row per run date
+    held = F.col("run_date").isin([d.run_date for d in dates if d.held])
+    commit(batches.where(held), review_root, replaces_all=True)
+    replay_merges(batches.where(~held), history_root)
+    merged = hist.versions(spark, history_root).select(F.explode("labels").alias("label"), "stored_rows")
+    added = {r.label: r.stored_rows for r in merged.collect()}
+    rows = [(*d, added.get(f"run-{d.run_date}", 0)) for d in dates]
+    return spark.createDataFrame(rows, "run_date date, rows bigint, held boolean, low_columns array<string>, inserted_rows bigint")
+
+
 def dedupe_history(spark: SparkSession, history_root: str) -> DataFrame:
     """Put the history's distinct whole rows in its place; return them."""
     return hist.rewrite_history(spark, history_root, quality.dedupe_rows)

@@ -15,6 +15,7 @@ from homeledger.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from homeledger.sources import history as hist
 from homeledger.sources import commits as commits_module
 from homeledger.sources import serving, snapshots
+from homeledger.sources.attempts import read_latest_attempts
 from homeledger.sources.tables import SchemaMismatchError, TableNotFoundError, read_declared
 
 
@@ -160,6 +161,21 @@ def test_replay_resumes(spark, scratch_dir, stop_before_commit):
     assert again == expected
 
 
+def test_thin_dates_are_held_for_review(spark, scratch_dir):
+    root, review = os.path.join(scratch_dir, "h"), os.path.join(scratch_dir, "review")
+    hist.create_history(frame(spark, [rec("b", 2)]), root)
+    whole = _batch_rows(spark).filter("run_date = '2026-03-03'")
+    days = [whole.withColumn("run_date", F.lit(dt.date(2026, 3, d))).withColumn("id", F.concat("id", F.lit(f"-{d}"))) for d in (3, 4, 5)]
+    days[1] = days[1].withColumn("address", F.when(F.col("id") == "a-4", "a").otherwise(""))
+    batches = days[0].union(days[1]).union(days[2])
+    expected = [(3, 3, False, [], 3), (4, 3, True, ["address"], 0), (5, 3, False, [], 3)]
+    for _ in range(2):  # the second call merges nothing again
+        out = runs.gated_merges(batches, root, review).orderBy("run_date").collect()
+        assert [(r.run_date.day, r.rows, r.held, r.low_columns, r.inserted_rows) for r in out] == expected
+        assert hist.read_history(spark, root).count() == 7
+        assert sorted(r.id for r in read_latest_attempts(spark, review).collect()) == ["a-4", "c-4", "c-4"]
+
+
 def test_every_version_stays_readable(spark, scratch_dir, stop_before_commit):
     root = os.path.join(scratch_dir, "h")
     hist.create_history(frame(spark, [rec("b", 2)]), root)
@@ -217,6 +233,18 @@ def test_staging_load(spark, scratch_dir):
     assert serving.probe_table(spark, name).first().is_empty is False
 
 
+def test_publishing_replaces_the_serving_table(spark, scratch_dir):
+    name, root = f"serving_{uuid.uuid4().hex[:8]}", os.path.join(scratch_dir, "serving")
+    rows = [rec("a", 1, desc="x" * 300), rec("a", 1, desc=None), rec("a", 11), rec("a1", 1), rec("i" * 256, 5), rec("\U0001f3e0" * 254, 7)]
+    for _ in range(2):
+        out = serving.publish_history(frame(spark, rows), name, root).collect()
+        assert sorted((r.id[:2], r.price, len(r.description)) for r in out) == [("a", 1, 255), ("a", 11, 1), ("a1", 1, 1), ("\U0001f3e0" * 2, 7, 1)]
+    assert [r.price for r in spark.read.parquet(f"{root}/set-aside/*").collect()] == [5, 5]
+    before = spark.table(name)
+    assert serving.publish_history(frame(spark, rows[3:4]), name, root).count() == 1
+    assert before.count() == 4 and spark.table(name).count() == 1
+
+
 def test_declared_schema_is_enforced(spark, scratch_dir):
     path = os.path.join(scratch_dir, "pages")
     spark.createDataFrame([(1, "1", "u", "h", dt.datetime(2026, 1, 1))], "search_id bigint, page_no string, url string, html string, fetched_at timestamp").write.parquet(path)
