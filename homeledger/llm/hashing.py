@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once; longer spans are joined from their parts.
-PIECE = 1 << 20
+PIECE = 1 << 17
 #: Text bytes that one step of a task works on (a longer single text is taken alone).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
