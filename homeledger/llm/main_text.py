@@ -57,7 +57,10 @@ _PARTS = _AROUND | frozenset(
 # Containers that hold a piece of an article rather than something beside it.
 _PIECES = frozenset("section table tbody tr td ul ol dl blockquote details figure center".split())
 _ARTICLE_CLASSES = frozenset("article post post-# entry hentry story".split())
-_KEPT = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_KEPT = _HEADINGS | frozenset("html body main article".split())
+# How an article's own header is skipped: all but its headings.
+_BUT_HEADINGS = "but headings"
 
 
 def _part_words(tag: str, names: list[tuple[str, str]]) -> set[str]:
@@ -106,7 +109,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     inside: list[tuple[int, ...]] = []
     around: list[tuple[str, bool]] = []
     titles: set[int] = set()
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    stack: list[tuple[str, str, bool | str, tuple[int, ...]]] = [("", "", False, ())]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -162,15 +165,18 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                     break
         _, path, skipped, within = stack[-1]
         named = {"form"} if tag == "form" else set()
-        if not skipped and attributes:
+        if skipped == _BUT_HEADINGS and tag in _HEADINGS:
+            skipped = False
+        if skipped is not True and attributes:
             names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
             named |= _part_words(tag, names)
-            skipped = bool(_HIDDEN.search(attributes))
+            skipped = bool(_HIDDEN.search(attributes)) or skipped
             label = ".".join([tag, *sorted(_DIGITS.sub("#", next((v for k, v in names if k == "class"), "")).split())])
         else:
             label = tag
-        skipped = skipped or tag in _BOILERPLATE
-        if named and not skipped:
+        if tag in _BOILERPLATE:
+            skipped = _BUT_HEADINGS if tag == "header" and not skipped and ">article" in path else True
+        if named and skipped is not True:
             within = (*within, len(around))
             around.append((path, not _REPLIES.isdisjoint(named)))
         stack.append((tag, f"{path}>{label}" if tag in _CONTAINERS else path, skipped, within))

@@ -74,6 +74,13 @@ def test_names_do_not_hide_the_article(spark):
     assert _texts(spark, pages) == [f"{want}\nRelated work\nOthers did it.\nA policy.", want]
 
 
+def test_an_articles_header_keeps_its_title(spark):
+    header = "<header><nav><h3>Menu</h3></nav><div hidden><h2>Draft</h2></div><div class='share'><h4>Share this</h4></div><h1>The title</h1><p>By someone</p></header>"
+    text = "<p>" + "All of the article's own text. " * 5 + "</p>"
+    page = f"<body><header><h1>The site</h1></header><article>{header}{text}</article></body>"
+    assert _texts(spark, [page]) == ["The title\n" + ("All of the article's own text. " * 5).strip()]
+
+
 def test_whole_article_around_its_largest_part(spark):
     long = "A sentence of the article. " * 8
     start, end = "<h1>Title</h1><p>Intro</p>", "<p>End</p>"
