@@ -1,7 +1,7 @@
 """Page extraction: one Python pass over stored HTML pages, everything else in Spark.
 
-``parse_result_pages`` runs the tree builder once per page inside
-``mapInArrow`` and returns compact, typed page records: whether the
+``parse_result_pages`` runs the tree builder once per page in a Python
+function and returns compact, typed page records: whether the
 listings section and pager were found, the pager's item count and next-link
 flag, and an array of raw card fields.  The page-level jobs are projections
 of that one pass; the card-level jobs explode its array.  The HTML column is
@@ -74,28 +74,6 @@ PAGE_FIELDS = [
     T.StructField("cards", T.ArrayType(CARD_TYPE)),
 ]
 
-_CARD_ARROW = pa.struct(
-    [
-        ("id", pa.string()),
-        ("listing_title", pa.string()),
-        ("description", pa.string()),
-        ("address", pa.string()),
-        ("date_text", pa.string()),
-        ("price_text", pa.string()),
-        ("term_texts", pa.list_(pa.string())),
-        ("room_texts", pa.list_(pa.string())),
-    ]
-)
-_PAGE_ARROW = {
-    "section_found": pa.bool_(),
-    "section_text": pa.string(),
-    "pager_found": pa.bool_(),
-    "page_count": pa.int64(),
-    "next_found": pa.bool_(),
-    "has_next": pa.bool_(),
-    "cards": pa.list_(_CARD_ARROW),
-}
-
 
 def read_listing_page(html: str | None, sel: ListingPageSelectors, with_text: bool, with_cards: bool) -> dict:
     """Everything the jobs need from one result page, from a single parse."""
@@ -140,27 +118,17 @@ def parse_result_pages(
 ) -> DataFrame:
     """One compact record per stored page: ``keep`` columns plus the parsed page fields.
 
-    The HTML is parsed once, in Arrow batches on the executors; the output
-    carries no HTML.  Pass ``with_text`` for the listings section's text and
-    ``with_cards=False`` when only page-level flags are needed.
+    The HTML is parsed once, on the executors; the output carries no HTML
+    unless ``keep`` names it.  Few pages reach Python at once, so a worker's
+    memory does not grow with a task's pages.  Pass ``with_text`` for the
+    listings section's text and ``with_cards=False`` when only page-level
+    flags are needed.
     """
     keep = tuple(keep)
-    source = pages.select(*keep, *([] if "html" in keep else ["html"]))
-    key_fields = [source.schema[c] for c in keep]
-    out_schema = T.StructType(key_fields + PAGE_FIELDS)
-
-    def run(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, PARSE_SLICE_ROWS):
-                batch = whole.slice(start, PARSE_SLICE_ROWS)
-                htmls = batch.column("html").to_pylist()
-                records = [read_listing_page(h, selectors, with_text, with_cards) for h in htmls]
-                arrays = [batch.column(c) for c in keep]
-                for name, typ in _PAGE_ARROW.items():
-                    arrays.append(pa.array([r[name] for r in records], type=typ))
-                yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + list(_PAGE_ARROW))
-
-    return source.mapInArrow(run, out_schema)
+    read = F.udf(lambda html: read_listing_page(html, selectors, with_text, with_cards), T.StructType(PAGE_FIELDS), useArrow=False)
+    # Called nondeterministic so that Spark never parses a page once per field or filter.
+    page = read.asNondeterministic()("html")
+    return pages.select(*keep, page.alias("parsed_page")).select(*keep, "parsed_page.*")
 
 
 def page_error(pages: DataFrame) -> F.Column:

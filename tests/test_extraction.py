@@ -248,3 +248,17 @@ def test_page_files_with_unknown_names_fail(spark, scratch_dir):
             f.write("<p>x</p>")
     with pytest.raises(PySparkException):
         read_page_files(spark, folder, r"search-(\d+)-page-(\d+)\.html$").collect()
+
+
+def test_a_worker_holds_few_pages_at_once(spark, monkeypatch):
+    """Its memory hardly grows over a task of 200 MB of pages."""
+    def resident(html, *_):
+        with open("/proc/self/statm") as sizes:
+            return dict.fromkeys([f.name for f in fields]) | {"page_count": int(sizes.read().split()[1]) * 4096 >> 20}
+
+    fields = X.PAGE_FIELDS
+    monkeypatch.setattr(X, "read_listing_page", resident)
+    html = F.repeat(F.lit("page "), 10_000)
+    pages = spark.range(0, 4000, 1, 1).select(F.col("id").alias("search_id"), F.col("id").alias("page_no"), html.alias("html"))
+    sizes = [r.page_count for r in X.parse_result_pages(pages, keep=("search_id", "page_no")).collect()]
+    assert len(sizes) == 4000 and max(sizes) - sizes[0] < 40
