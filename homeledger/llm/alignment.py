@@ -91,6 +91,8 @@ class _Aligned:
         parts_b = [bytes([int(name(i)[3:5], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())]
         self.parts = parts_a, parts_b
         self.lengths = [np.array([len(x) for x in parts]) for parts in self.parts]
+        # Each id with each sign that can follow it.
+        self.texts = [b"%d%c" % (i, sign) for i in range(max(map(len, self.parts))) for sign in b",|;"]
         self.known: dict[str, int] = {}
         self.changed: set[int] = set()
         self.groups: list[bytes] = []
@@ -99,7 +101,9 @@ class _Aligned:
     def forget(self, kept: int) -> None:
         """Keep only the first chunks learnt."""
         if len(self.groups) > kept:
-            self.known = {c: i for c, i in self.known.items() if i < kept}
+            # The last ones learnt come out first.
+            while len(self.known) > kept:
+                self.known.popitem()
             self.changed = {i for i in self.changed if i < kept}
             del self.groups[kept:]
             self.ends, self.numbers = self.ends[:kept], self.numbers[:kept]
@@ -107,12 +111,12 @@ class _Aligned:
 
     def learn(self, chunks: set[str]) -> None:
         """Tokenize and align all chunks that are not known."""
-        new = [c for c in chunks if c not in self.known]
+        new = chunks.difference(self.known)
         # Chunks that end in white space would run into the next one.
-        self._add([c for c in new if not c[-1].isspace()])
-        for chunk in new:
-            if chunk[-1].isspace():
-                self._add([chunk])
+        spaced = [c for c in new if c[-1].isspace()]
+        self._add(list(new.difference(spaced)))
+        for chunk in spaced:
+            self._add([chunk])
 
     def _add(self, chunks: list[str]) -> None:
         """Tokenize chunks as one text, as no token reaches from one into the next, and align them in one merge."""
@@ -147,7 +151,7 @@ class _Aligned:
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
         last = np.concatenate([np.isin(ends_a, common), np.isin(ends_b, common)])[order]
         signs = np.where(~last, 0, np.where(order < len(a), 1, 2))
-        texts = [b"%d%c" % x for x in zip(np.concatenate([a, b])[order].tolist(), np.frombuffer(b",|;", np.uint8)[signs].tolist())]
+        texts = list(map(self.texts.__getitem__, (3 * np.concatenate([a, b])[order] + signs).tolist()))
         in_text = np.searchsorted(bounds, np.concatenate([ends_a, ends_b])[order])
         cuts = np.searchsorted(in_text, np.arange(len(bounds) + 1)).tolist()
         groups = [b"".join(texts[lo:hi])[:-1] for lo, hi in zip(cuts[:-1], cuts[1:])]
