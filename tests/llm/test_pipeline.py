@@ -44,3 +44,20 @@ def test_a_column_named_like_the_row_key_is_kept(spark, sf001):
     for stage in (pipeline.drop_near_copies, pipeline.drop_benchmark_leaks):
         docs = pipeline.stored(stage(spark, docs, sf001), "test")
     assert sorted((r.doc_id, r.row_key) for r in docs.collect()) == [(1, 10), (3, 30)]
+
+
+def test_texts_are_not_shuffled_to_leave_out_a_few_copies(spark, sf001, capsys):
+    """Made-up documents, too many for a broadcast of their keys; only one is a near copy and one a repeated row."""
+    schema = spark.read.parquet(f"{sf001}/documents.parquet").schema
+    texts = [" ".join(f"d{i}w{k}" for k in range(12)) for i in range(3000)]
+    rows = [*enumerate(texts), (3000, texts[5].upper()), (7, texts[7])]
+    docs = pipeline.stored(spark.createDataFrame([(i, t, None, None, None) for i, t in rows], schema), "test")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
+    try:
+        out = pipeline.drop_near_copies(spark, docs, sf001)
+        out.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted((r.doc_id, r.text) for r in out.collect()) == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
